@@ -15,7 +15,7 @@ KNOWN_ENVELOPE_KEYS = (
 
 # Statuses in the order they are tested; the first that applies wins.
 STATUSES = ("bad_json", "unknown_field", "missing_raw", "not_edit", "bad_size", "ok")
-# Statuses that would stop the original job; they are quarantined or fail.
+# Error statuses: such messages are quarantined, or stop a fail-fast job.
 ERROR_STATUSES = ("bad_json", "unknown_field", "missing_raw", "bad_size")
 
 CORRUPT_FIELD = "_corrupt_record"

@@ -14,8 +14,8 @@ from editstream.plans.tables import line_messages
 from editstream.session import work_dir
 from editstream.sources.publish import publish_text, read_published_text
 
-# The echo prefix, and the constant line the original job prints because its
-# template was never interpolated.
+# The echo prefix, and the literal line printed when the template is not
+# interpolated (the placeholder stays as written).
 ECHO_PREFIX = "Kafka and Flink say: "
 ECHO_LITERAL = "Kafka and Flink say: $s"
 

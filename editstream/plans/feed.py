@@ -52,7 +52,7 @@ def _flags(spark: SparkSession, tables_dir: str, talk_from: str) -> DataFrame:
 
 
 def edit_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flags of every ok edit, with the talk test on the flag text as the source has it."""
+    """Flags of every ok edit, with the talk test on the flag text (the compatible form)."""
     return _flags(spark, tables_dir, "flag_text")
 
 
@@ -68,7 +68,7 @@ def feed_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that would stop the original job, with their reason and text."""
+    """Messages with an error status, with their reason and text, set aside instead of stopping the feed."""
     quarantined = feed_edits(
         feed_messages(spark, tables_dir), ["partition", "offset", "timestamp", "status", "text"], statuses=ERROR_STATUSES
     )
