@@ -11,9 +11,10 @@ def edit_flags(flag_text: Column, title: Column, talk_from: str = "flag_text") -
 
     Minor, new, unpatrolled and bot test the flag text for ``M``, ``N``, ``!``
     and ``B``; special tests whether the title starts with ``Special:``. Talk
-    tests whether the *flag text* starts with ``Talk:``, as the original feed
-    job does; ``talk_from="title"`` tests the title instead, which is what the
-    flag means. All tests are case-sensitive and on the exact text.
+    tests whether the *flag text* starts with ``Talk:`` by default, for
+    compatibility with existing outputs; ``talk_from="title"`` tests the title
+    instead, which is what the flag means. All tests are case-sensitive and on
+    the exact text.
     """
     if talk_from not in ("flag_text", "title"):
         raise ValueError("talk_from must be 'flag_text' or 'title'")
