@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The edit line pattern, searched (not anchored) with Java regex semantics:
@@ -21,22 +21,63 @@ _SEP = "\uffff"
 _WHOLE_LINE = r"^[\s\S]*?" + EDIT_LINE_PATTERN + r"[\s\S]*"
 _GROUPS = _SEP + _SEP.join(f"${i}" for i in range(1, 7))
 
+# Characters that can end a group or the match before the summary: the
+# delimiters ']', '*' and ')' and the line breaks that '.' does not cross.
+_LINE_BREAK = r"[\n\r\u0085\u2028\u2029]"
+_QUIET_TAIL = r"^[^*\])\n\r\u0085\u2028\u2029]*"
+
+
+def _by_group(raw: Column) -> Column:
+    return F.when(
+        raw.rlike(EDIT_LINE_PATTERN),
+        F.array(*[F.regexp_extract(raw, EDIT_LINE_PATTERN, i) for i in range(1, 7)]),
+    )
+
 
 def edit_line_groups(raw: Column) -> Column:
     """The six groups of an edit line as an array, or null when it is not one.
 
-    Equal to ``regexp_extract(raw, EDIT_LINE_PATTERN, i)`` for i = 1..6 on
-    lines that match, but the line is matched once instead of six times.
+    Equal to ``regexp_extract(raw, EDIT_LINE_PATTERN, i)`` for i = 1..6. For
+    per-row work on large tables use :func:`with_edit_line_groups`, which
+    also shortens long summaries before matching.
     """
     replaced = F.regexp_replace(raw, _WHOLE_LINE, _GROUPS)
     one_pass = F.when(
         replaced.startswith(_SEP), F.split(F.substring(replaced, 2, 1 << 30), _SEP, -1)
     )
-    by_group = F.when(
-        raw.rlike(EDIT_LINE_PATTERN),
-        F.array(*[F.regexp_extract(raw, EDIT_LINE_PATTERN, i) for i in range(1, 7)]),
+    return F.when(raw.contains(_SEP), _by_group(raw)).otherwise(one_pass)
+
+
+def with_edit_line_groups(df: DataFrame, raw: str = "raw", out: str = "_g") -> DataFrame:
+    """Add ``out``: the six groups of the edit line in ``raw`` (null when not an edit).
+
+    Greedy groups make the search backtrack over the whole summary, which
+    costs time quadratic in its length. The quiet tail of a line (the
+    longest suffix without ``]``, ``*``, ``)`` or a line break) cannot hold
+    the end of any group but the summary, because each of the first five
+    groups must be followed by one of those delimiters. So a line without line
+    breaks is matched with its quiet tail cut to one character, and the rest of
+    the tail is appended to the summary: the groups are exactly those of the
+    full line. Each step is its own projection, so every regex runs once.
+    """
+    col = F.col(raw)
+    rev_tail = F.regexp_extract(F.reverse(col), _QUIET_TAIL, 0)
+    step = df.select("*", F.length(rev_tail).alias("_tail"), col.rlike(_LINE_BREAK).alias("_breaks"))
+    cut = (~F.col("_breaks")) & (F.col("_tail") > 1)
+    keep = F.length(col) - F.col("_tail") + 1
+    step = step.select(
+        "*",
+        F.when(cut, F.substring(col, 1, keep)).otherwise(col).alias("_short"),
+        F.when(cut, F.substring(col, keep + 1, 1 << 30)).otherwise(F.lit("")).alias("_rest"),
+    )
+    step = step.select("*", F.regexp_replace("_short", _WHOLE_LINE, _GROUPS).alias("_rep"))
+    parts = F.split(F.substring("_rep", 2, 1 << 30), _SEP, -1)
+    fast = F.when(
+        F.col("_rep").startswith(_SEP),
+        F.concat(F.slice(parts, 1, 5), F.array(F.concat(parts[5], F.col("_rest")))),
     )
-    return F.when(raw.contains(_SEP), by_group).otherwise(one_pass)
+    groups = F.when(col.contains(_SEP), _by_group(col)).otherwise(fast)
+    return step.select("*", groups.alias(out)).drop("_tail", "_breaks", "_short", "_rest", "_rep")
 
 
 def size_value(size_text: Column) -> Column:

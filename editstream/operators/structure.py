@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editstream.functions.edit_line import edit_line_groups, size_value
+from editstream.functions.edit_line import size_value, with_edit_line_groups
 from editstream.functions.envelope import (
     ERROR_STATUSES,
     STATUSES,
@@ -62,7 +62,7 @@ def parse_feed(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
             "time_ms"
         ),
     )
-    step = step.select("*", edit_line_groups(F.col("raw")).alias("_g"))
+    step = with_edit_line_groups(step, "raw", "_g")
     step = step.select(
         "*",
         F.col("_g").isNotNull().alias("_edit"),
