@@ -45,8 +45,13 @@ def window_counts(
     grouped = edits.groupBy(tumbling_start(F.col(clock), seconds).alias("window_start"), F.col(key))
     aggs = [F.count(F.lit(1)).alias("edits"), *extra_aggs]
     if first_of is not None:
-        ordering = F.struct(*[F.col(c) for c in order])
-        aggs.insert(0, F.min_by(F.col(first_of), ordering).alias(first_of))
+        # The least (order..., value) struct carries the value of the earliest
+        # edit; order columns identify an edit, so the value never breaks a tie.
+        earliest = F.min(F.struct(*[F.col(c) for c in order], F.col(first_of).alias("_value")))
+        aggs.insert(0, earliest.alias("_earliest"))
+        counted = grouped.agg(*aggs)
+        rest = [c for c in counted.columns if c != "_earliest"]
+        return counted.select(*rest[:2], F.col("_earliest._value").alias(first_of), *rest[2:])
     return grouped.agg(*aggs)
 
 
