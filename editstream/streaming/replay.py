@@ -58,10 +58,9 @@ def write_topic_replay(
     staged = spark.read.parquet(staged_path)
     stream_path = f"{folder.rstrip('/')}/messages"
     for k in range(segments):
-        part = staged.where(F.col("_segment") == k).select(*cols).sortWithinPartitions("topic", "partition", "offset")
-        part.repartition(files_per_segment).sortWithinPartitions("topic", "partition", "offset").write.mode(
-            "append"
-        ).parquet(stream_path)
+        # Segments are written in order, so their files' modification times rise.
+        part = staged.where(F.col("_segment") == k).select(*cols)
+        part.coalesce(files_per_segment).write.mode("append").parquet(stream_path)
     if heartbeat_after_seconds is not None:
         last = messages.agg(F.max("timestamp").alias("t"), F.first("topic", ignorenulls=True).alias("topic"))
         beat = last.select(

@@ -53,3 +53,54 @@ def test_fan_out_gives_both_sinks_the_same_lines(spark, tiny_dir, flagship):
     for sink in ("console", "topic"):
         lines = ordered(out[out["sink"] == sink])["line"].tolist()
         assert lines == flagship["line"].tolist()
+
+
+KILLED_RUN = """
+import sys
+from editstream.session import build_session
+from editstream.sources.topic import read_topic_stream
+from editstream.streaming.jobs import StreamPaths, start_edit_running_total
+from editstream.streaming.sinks import ConsoleSink
+
+replay, checkpoint, output, checkpoint_dir = sys.argv[1:5]
+spark = build_session("local[4]", shuffle_partitions=8)
+spark.sparkContext.setCheckpointDir(checkpoint_dir)
+source = read_topic_stream(spark, replay, max_files_per_trigger=1)
+start_edit_running_total(source, StreamPaths(checkpoint, output), console=ConsoleSink(enabled=False)).awaitTermination()
+"""
+
+
+def test_stream_survives_a_killed_process(spark, sf001_dir, tmp_path):
+    import os
+    import signal
+    import subprocess
+    import sys
+    import time
+
+    from editstream.plans.tables import feed_messages
+    from editstream.sources.topic import read_topic_stream
+    from editstream.streaming.batch_state import read_committed
+    from editstream.streaming.jobs import StreamPaths, start_edit_running_total
+    from editstream.streaming.replay import replay_stream_path, write_topic_replay
+    from editstream.streaming.sinks import ConsoleSink
+
+    write_topic_replay(feed_messages(spark, sf001_dir), str(tmp_path / "replay"), segments=8)
+    paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]))
+    child = subprocess.Popen(
+        [sys.executable, "-c", KILLED_RUN, replay_stream_path(str(tmp_path / "replay")), paths.checkpoint,
+         paths.output, str(tmp_path / "ckpt")],
+        env=env, stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL,
+    )
+    deadline = time.time() + 240
+    while time.time() < deadline and len(paths.totals.saved_batches(spark)) < 2 and child.poll() is None:
+        time.sleep(0.5)
+    child.send_signal(signal.SIGKILL)
+    child.wait()
+    assert len(paths.totals.saved_batches(spark)) >= 2
+
+    source = read_topic_stream(spark, replay_stream_path(str(tmp_path / "replay")), max_files_per_trigger=1)
+    start_edit_running_total(source, paths, console=ConsoleSink(enabled=False)).awaitTermination()
+    streamed = ordered(read_committed(spark, paths.output, paths.totals).drop("batch_id").toPandas())
+    batch = ordered(feed.edit_running_total(spark, sf001_dir).toPandas())
+    assert streamed.equals(batch[streamed.columns])
