@@ -32,7 +32,8 @@ def offset_bucket(offset: Column, bits: int = 16) -> Column:
     return F.shiftright(offset, bits)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null, keeping one copy of each key column."""
     if not keys:
         raise ValueError("a bucket join needs at least one key")
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -40,7 +41,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def running_total(
@@ -70,11 +71,11 @@ def running_total(
         *parts, "_b0", (F.sum("_s0").over(w0) - F.col("_s0")).alias("_o0")
     )
     w1 = Window.partitionBy(*parts, "_b0").orderBy("_b1").rowsBetween(*upto)
-    fine_offsets = _join_null_safe(fine_totals, coarse_offsets, parts + ["_b0"]).select(
+    fine_offsets = join_null_safe(fine_totals, coarse_offsets, parts + ["_b0"]).select(
         *parts, "_b0", "_b1", (F.col("_o0") + F.sum("_s1").over(w1) - F.col("_s1")).alias("_o1")
     )
     w2 = Window.partitionBy(*parts, "_b0", "_b1").orderBy(*order).rowsBetween(*upto)
-    joined = _join_null_safe(rows, fine_offsets, parts + ["_b0", "_b1"])
+    joined = join_null_safe(rows, fine_offsets, parts + ["_b0", "_b1"])
     result = joined.withColumn(out, (F.col("_o1") + F.sum(value).over(w2)).cast("bigint"))
     return result.drop("_b0", "_b1", "_o1")
 

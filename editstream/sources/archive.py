@@ -16,10 +16,12 @@ def archive_edits(archive: DataFrame, columns: list[str] | None = None) -> DataF
     """One row per distinct (partition, offset) edit of the archive.
 
     The archive is written at least once, so an edit can appear more than
-    once with equal values. ``columns`` narrows the rows before the copies
+    once, always with equal values. ``columns`` narrows the rows before the copies
     are removed, so the shuffle carries only what the job reads.
     """
     if columns is not None:
         keep = list(dict.fromkeys(ARCHIVE_KEY + columns))
         archive = archive.select(*keep)
-    return archive.dropDuplicates(ARCHIVE_KEY)
+    # Copies are equal in every column, so a distinct over the projection keeps
+    # one row per key; it plans as a hash aggregate with a map-side combine.
+    return archive.distinct()
