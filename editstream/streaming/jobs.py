@@ -95,6 +95,13 @@ class RunningTotalWriter:
     topic: TopicSink | None = None
     threshold: int | None = None
     failure: FailurePlan | None = None
+    durable: bool = True
+    _memory: int = 0
+
+    def _carry(self, spark, batch_id: int) -> int:
+        # An unsaved counter keeps its total in memory only: a restarted job
+        # starts again from zero, as a counter without saved state does.
+        return self.paths.totals.carry(spark, batch_id) if self.durable else self._memory
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -107,7 +114,7 @@ class RunningTotalWriter:
         try:
             if self.failure:
                 self.failure.check(batch_id, "before_write")
-            carry = self.paths.totals.carry(spark, batch_id)
+            carry = self._carry(spark, batch_id)
             numbered = window_user_running_total(rows)
             out = numbered.select(
                 "window_start", "user_name", "channel", "edits",
@@ -123,6 +130,7 @@ class RunningTotalWriter:
                 self.failure.check(batch_id, "after_output")
             added = rows.agg(F.sum("edits").alias("n")).first()["n"] or 0
             self.paths.totals.save(spark, batch_id, carry + int(added))
+            self._memory = carry + int(added)
             out.unpersist()
             if self.failure:
                 self.failure.check(batch_id, "after_total")
@@ -140,16 +148,18 @@ def start_edit_running_total(
     lateness: str = "35 minutes",
     trigger: dict | None = None,
     failure: FailurePlan | None = None,
+    durable: bool = True,
 ) -> StreamingQuery:
     """Start the flagship stream: per-user window counts and one durable running total.
 
     ``messages`` is a streaming DataFrame of topic messages (see
     :func:`editstream.sources.topic.read_topic_stream`). ``threshold`` keeps
     only bursts (windows with more edits than it) before the total.
-    ``trigger`` defaults to ``availableNow``.
+    ``durable=False`` keeps the total in memory only, so it starts again from
+    zero when the job restarts. ``trigger`` defaults to ``availableNow``.
     """
     windows = windowed_user_counts(messages, lateness)
-    writer = RunningTotalWriter(paths, console or ConsoleSink(), topic, threshold, failure)
+    writer = RunningTotalWriter(paths, console or ConsoleSink(), topic, threshold, failure, durable)
     return (
         windows.writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)

@@ -104,3 +104,31 @@ def test_stream_survives_a_killed_process(spark, sf001_dir, tmp_path):
     streamed = ordered(read_committed(spark, paths.output, paths.totals).drop("batch_id").toPandas())
     batch = ordered(feed.edit_running_total(spark, sf001_dir).toPandas())
     assert streamed.equals(batch[streamed.columns])
+
+
+def test_unsaved_stream_total_starts_again_after_restart(spark, tiny_dir, tmp_path):
+    from editstream.plans.tables import feed_messages
+    from editstream.sources.topic import read_topic_stream
+    from editstream.streaming.batch_state import read_committed
+    from editstream.streaming.jobs import FailurePlan, StreamPaths, start_edit_running_total
+    from editstream.streaming.replay import replay_stream_path, write_topic_replay
+    from editstream.streaming.sinks import ConsoleSink
+
+    write_topic_replay(feed_messages(spark, tiny_dir), str(tmp_path / "replay"))
+    paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+
+    def run(failure):
+        source = read_topic_stream(spark, replay_stream_path(str(tmp_path / "replay")), max_files_per_trigger=1)
+        return start_edit_running_total(source, paths, console=ConsoleSink(enabled=False), failure=failure, durable=False)
+
+    with pytest.raises(Exception):
+        run(FailurePlan(3, "before_write")).awaitTermination()
+    run(None).awaitTermination()
+    out = read_committed(spark, paths.output, paths.totals).toPandas()
+    before = ordered(out[out["batch_id"] < 3])
+    after = ordered(out[out["batch_id"] >= 3])
+    assert len(before) and len(after)
+    assert after["running_total"].iloc[0] == after["edits"].iloc[0]
+    flagship = ordered(feed.edit_running_total(spark, tiny_dir).toPandas())
+    assert len(before) + len(after) == len(flagship)
+    assert after["running_total"].max() < flagship["running_total"].max()
