@@ -85,3 +85,41 @@ def bot_edit_classifier(spark: SparkSession, tables_dir: str, model_path: str |
     model = PipelineModel.load(saved)
     scored = score_bot_edits(model, _featured_feed(spark, tables_dir))
     return scored.select("partition", "offset", "bot_score", "predicted")
+
+
+def archive_feed_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, where the archive ends and the live feed begins.
+
+    ``unseen_offsets`` counts offsets strictly between the archive's last and
+    the feed's first offset (negative when the two ranges overlap);
+    ``shared_offsets`` counts offsets present in both; ``handover_ms`` is the
+    time from the last archived message to the first feed message. Either
+    side may be missing for a partition.
+    """
+    archive = archive_edits(edit_archive(spark, tables_dir), ["timestamp"])
+    feed = feed_messages(spark, tables_dir).select("partition", "offset", "timestamp").distinct()
+    archive_ends = archive.groupBy("partition").agg(
+        F.max("offset").alias("archive_last_offset"), F.max("timestamp").alias("archive_last_timestamp")
+    )
+    feed_starts = feed.groupBy("partition").agg(
+        F.min("offset").alias("feed_first_offset"), F.min("timestamp").alias("feed_first_timestamp")
+    )
+    shared = (
+        archive.select("partition", "offset")
+        .join(feed.select("partition", "offset").distinct(), ["partition", "offset"], "left_semi")
+        .groupBy("partition")
+        .agg(F.count(F.lit(1)).alias("shared_offsets"))
+    )
+    ends = archive_ends.join(feed_starts, "partition", "full").join(shared, "partition", "left")
+    return ends.select(
+        "partition",
+        "archive_last_offset",
+        "feed_first_offset",
+        (F.col("feed_first_offset") - F.col("archive_last_offset") - 1).alias("unseen_offsets"),
+        F.coalesce("shared_offsets", F.lit(0).cast("bigint")).alias("shared_offsets"),
+        "archive_last_timestamp",
+        "feed_first_timestamp",
+        F.floor(
+            (F.unix_micros("feed_first_timestamp") - F.unix_micros("archive_last_timestamp")) / 1000
+        ).cast("bigint").alias("handover_ms"),
+    )
