@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editstream.session import checkpoint_root
+
 
 def text_prefix(col: Column, nbytes: int = 2) -> Column:
     """The first ``nbytes`` UTF-8 bytes of a string, ordered like the string.
@@ -53,6 +55,7 @@ def running_total(
     fine: Column,
     out: str = "running_total",
     partition_by: Sequence[str] = (),
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over this row and all earlier rows.
 
@@ -60,8 +63,16 @@ def running_total(
     distinct ``partition_by``. ``coarse`` and ``fine`` must follow the order:
     sorting by ``(coarse, fine)`` never puts a later row before an earlier
     one. Ties in ``order`` are broken arbitrarily, as in SQL.
+
+    The input is read three times (fine totals, coarse totals, rows), so with
+    ``materialize`` it is checkpointed once to the shared checkpoint folder
+    and the work that produced it runs once. Pass ``False`` for an input that
+    is already persisted or cheap to read.
     """
     parts = list(partition_by)
+    if materialize and not df.isStreaming:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     rows = df.withColumn("_b0", coarse).withColumn("_b1", fine)
     fine_totals = rows.groupBy(*parts, "_b0", "_b1").agg(F.sum(value).alias("_s1"))
     coarse_totals = fine_totals.groupBy(*parts, "_b0").agg(F.sum("_s1").alias("_s0"))
@@ -81,7 +92,7 @@ def running_total(
 
 
 def window_user_running_total(counts: DataFrame, *, value: str = "edits", out: str = "running_total",
-                              partition_by: Sequence[str] = ()) -> DataFrame:
+                              partition_by: Sequence[str] = (), materialize: bool = True) -> DataFrame:
     """Running total over rows ordered by ``(window_start, user_name)``."""
     return running_total(
         counts,
@@ -91,4 +102,5 @@ def window_user_running_total(counts: DataFrame, *, value: str = "edits", out: s
         fine=text_prefix(F.col("user_name")),
         out=out,
         partition_by=partition_by,
+        materialize=materialize,
     )

@@ -115,7 +115,7 @@ class RunningTotalWriter:
             if self.failure:
                 self.failure.check(batch_id, "before_write")
             carry = self._carry(spark, batch_id)
-            numbered = window_user_running_total(rows)
+            numbered = window_user_running_total(rows, materialize=False)
             out = numbered.select(
                 "window_start", "user_name", "channel", "edits",
                 (F.col("running_total") + F.lit(carry)).alias("running_total"),
@@ -186,7 +186,7 @@ class MessageCounterWriter:
             carry = self.paths.totals.carry(spark, batch_id)
             numbered = running_total(
                 rows, value="_one", order=["partition", "offset"], coarse=F.col("partition"),
-                fine=offset_bucket(F.col("offset")), out="count_n",
+                fine=offset_bucket(F.col("offset")), out="count_n", materialize=False,
             )
             out = numbered.select((F.col("count_n") + F.lit(carry)).alias("count_n")).withColumn(
                 "line", count_line(F.col("count_n"))
