@@ -47,13 +47,17 @@ def is_json_object(text: Column, envelope: Column) -> Column:
     """True when ``text`` is one JSON object in strict syntax.
 
     The parser stops after the first value, so the text must also begin with
-    ``{`` and end with ``}`` once JSON white space is stripped.
+    ``{`` and end with ``}`` once JSON white space is stripped, and, wrapped in
+    brackets, be an array of exactly one element: two objects back to back or
+    separated by a comma are not one object.
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return (
         text.isNotNull()
         & envelope.isNotNull()
         & envelope[CORRUPT_FIELD].isNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
+        & F.coalesce(single, F.lit(False))
     )

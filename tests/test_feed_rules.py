@@ -190,3 +190,37 @@ def test_topic_echo_keeps_every_row(spark, odd_dir):
     assert_same_rows(spark_pandas(delimited.topic_echo(spark, odd_dir)), expected)
     literal = spark_pandas(delimited.topic_echo(spark, odd_dir, interpolate=False))
     assert set(literal["line"]) == {"Kafka and Flink say: $s"} and len(literal) == len(table)
+
+
+def test_strict_json_edge_cases(spark):
+    from pyspark.sql import functions as F
+
+    from editstream.operators.structure import parse_feed
+
+    line = "[[Oak]] M http://x/1 * Ann * (+12) typo"
+    # Made-up message values: glued objects, trailing text, a comma-separated
+    # pair, single quotes, NaN, a raw control character and duplicate keys.
+    cases = {
+        f'{{"raw":"{line}"}}': "ok",
+        f'  {{"raw":"{line}"}}\n': "ok",
+        f'{{"raw":"{line}"}}{{"b":1}}': "bad_json",
+        f'{{"raw":"{line}"}} x': "bad_json",
+        f'{{"raw":"{line}"}},{{"raw":"{line}"}}': "bad_json",
+        f"{{'raw':'{line}'}}": "bad_json",
+        f'{{"raw":"{line}","time":NaN}}': "bad_json",
+        '{"raw":"a\tb"}': "bad_json",
+        f'{{"raw":"{line}","time":"12"}}': "ok",
+        '{"channel":"#en"}': "missing_raw",
+        f'{{"raw":"{line}","extra":1}}': "unknown_field",
+        '{"raw":"hello"}': "not_edit",
+        "null": "bad_json",
+        "[]": "bad_json",
+        "": "bad_json",
+    }
+    rows = [("edits-raw", 0, i, None, 0, None, text.encode("utf-8")) for i, text in enumerate(cases)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, "
+                                     "timestamp_type int, key binary, value binary")
+    got = {r["offset"]: r["status"] for r in parse_feed(df).select("offset", "status").collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+    times = parse_feed(df).where(F.col("offset") == 8).select("time_ms").first()
+    assert times["time_ms"] == 12
