@@ -224,3 +224,20 @@ def test_strict_json_edge_cases(spark):
     assert [got[i] for i in range(len(cases))] == list(cases.values())
     times = parse_feed(df).where(F.col("offset") == 8).select("time_ms").first()
     assert times["time_ms"] == 12
+
+
+def test_user_window_counts_and_bursts(spark, odd_dir, rows):
+    groups = {}
+    for e in _edits(rows):
+        groups.setdefault((e[0] - e[0] % 5_000_000, e[3]), []).append(e)
+    expected = [(w, w + 5_000_000, u, min(es, key=lambda e: (e[0], e[1], e[2]))[4], len(es)) for (w, u), es in groups.items()]
+    cols = ["window_start", "window_end", "user_name", "channel", "edits"]
+    actual = spark_pandas(feed.user_window_counts(spark, odd_dir))
+    for c in ("window_start", "window_end"):
+        actual[c] = actual[c].map(lambda t: t.value // 1000)
+    assert_same_rows(actual, frame(expected, cols))
+    assert actual["edits"].sum() == len(_edits(rows))
+    bursts = spark_pandas(feed.window_bursts(spark, odd_dir))
+    for c in ("window_start", "window_end"):
+        bursts[c] = bursts[c].map(lambda t: t.value // 1000)
+    assert_same_rows(bursts, frame([r for r in expected if r[4] > 2], cols))

@@ -132,3 +132,14 @@ def test_unsaved_stream_total_starts_again_after_restart(spark, tiny_dir, tmp_pa
     flagship = ordered(feed.edit_running_total(spark, tiny_dir).toPandas())
     assert len(before) + len(after) == len(flagship)
     assert after["running_total"].max() < flagship["running_total"].max()
+
+
+def test_window_count_stream_drops_only_late_rows(spark, tiny_dir):
+    batch = ordered(feed.user_window_counts(spark, tiny_dir).toPandas())
+    generous = ordered(streams.user_window_counts_stream(spark, tiny_dir, lateness="40 minutes").toPandas())
+    assert generous.equals(batch[generous.columns])
+    short = streams.user_window_counts_stream(spark, tiny_dir).toPandas()
+    assert short["edits"].sum() <= batch["edits"].sum()
+    assert set(map(tuple, short[["window_start", "user_name"]].values.tolist())) <= set(
+        map(tuple, batch[["window_start", "user_name"]].values.tolist())
+    )
