@@ -31,9 +31,9 @@ from editstream.streaming.replay import replay_stream_path, write_topic_replay
 from editstream.streaming.sinks import ConsoleSink, TopicSink
 
 
-def _replay(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, int]:
+def _replay(spark: SparkSession, tables_dir: str, job: str, segments: int = 6) -> tuple[str, int]:
     folder = work_dir(spark, job)
-    files = write_topic_replay(feed_messages(spark, tables_dir), f"{folder}/replay")
+    files = write_topic_replay(feed_messages(spark, tables_dir), f"{folder}/replay", segments=segments)
     return folder, files
 
 
@@ -55,8 +55,8 @@ def _run_until_done(start, failure: FailurePlan | None) -> None:
             failure = None
 
 
-def _flagship(spark, tables_dir, job, *, threshold=None, failure=None, console_log=False, topic=False):
-    folder, files = _replay(spark, tables_dir, job)
+def _flagship(spark, tables_dir, job, *, threshold=None, failure=None, console_log=False, topic=False, segments=6):
+    folder, files = _replay(spark, tables_dir, job, segments)
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/output")
     console = ConsoleSink(enabled=True, log=f"{folder}/console" if console_log else None)
     topic_sink = TopicSink(f"{folder}/topic") if topic else None
@@ -71,26 +71,31 @@ def _flagship(spark, tables_dir, job, *, threshold=None, failure=None, console_l
     return folder, committed.select(*WINDOW_COLUMNS)
 
 
-def edit_running_total_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edit_running_total_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """The flagship job as a checkpointed stream; returns the committed folder output."""
-    return _flagship(spark, tables_dir, "edit-running-total-stream", topic=True)[1]
+    return _flagship(spark, tables_dir, "edit-running-total-stream", topic=True, segments=segments)[1]
 
 
-def edit_total_after_restart(spark: SparkSession, tables_dir: str, stop_batch: int = 2, stop_step: str = "after_output") -> DataFrame:
+def edit_total_after_restart(
+    spark: SparkSession, tables_dir: str, stop_batch: int = 2, stop_step: str = "after_output", segments: int = 6
+) -> DataFrame:
     """Stop the flagship stream between writing a batch and saving its total, restart, finish."""
     failure = FailurePlan(stop_batch, stop_step)
-    return _flagship(spark, tables_dir, "edit-total-after-restart", failure=failure, topic=True)[1]
+    return _flagship(spark, tables_dir, "edit-total-after-restart", failure=failure, topic=True, segments=segments)[1]
 
 
-def burst_running_total_stream(spark: SparkSession, tables_dir: str, threshold: int = 2) -> DataFrame:
+def burst_running_total_stream(spark: SparkSession, tables_dir: str, threshold: int = 2, segments: int = 6) -> DataFrame:
     """Running total of burst windows as a checkpointed stream, with one stop and restart."""
-    failure = FailurePlan(3, "before_write")
-    return _flagship(spark, tables_dir, "burst-running-total-stream", threshold=threshold, failure=failure, topic=True)[1]
+    failure = FailurePlan(min(3, segments - 1), "before_write")
+    return _flagship(
+        spark, tables_dir, "burst-running-total-stream", threshold=threshold, failure=failure, topic=True,
+        segments=segments,
+    )[1]
 
 
-def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fan_out(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """One running-total computation delivered to the console and to a topic folder."""
-    folder, _ = _flagship(spark, tables_dir, "stream-fan-out", console_log=True, topic=True)
+    folder, _ = _flagship(spark, tables_dir, "stream-fan-out", console_log=True, topic=True, segments=segments)
     console = spark.read.parquet(f"{folder}/console").select(
         F.lit("console").alias("sink"), "window_start", "user_name", "line"
     )
@@ -108,8 +113,8 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return console.unionByName(topic)
 
 
-def _counter(spark, tables_dir, job, failure=None):
-    folder, files = _replay(spark, tables_dir, job)
+def _counter(spark, tables_dir, job, failure=None, segments=6):
+    folder, files = _replay(spark, tables_dir, job, segments)
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/output")
     topic = TopicSink(f"{folder}/topic")
 
@@ -120,23 +125,25 @@ def _counter(spark, tables_dir, job, failure=None):
     return read_committed(spark, paths.output, paths.totals).select("count_n", "line")
 
 
-def message_counter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def message_counter_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """The message counter as a checkpointed stream: one ``Count: k`` per distinct message."""
-    return _counter(spark, tables_dir, "message-counter-stream")
+    return _counter(spark, tables_dir, "message-counter-stream", segments=segments)
 
 
-def message_count_after_restart(spark: SparkSession, tables_dir: str, stop_batch: int = 2) -> DataFrame:
+def message_count_after_restart(spark: SparkSession, tables_dir: str, stop_batch: int = 2, segments: int = 6) -> DataFrame:
     """Stop the message counter between writing a batch's lines and saving its count, restart, finish."""
-    return _counter(spark, tables_dir, "message-count-after-restart", FailurePlan(stop_batch, "after_output"))
+    return _counter(
+        spark, tables_dir, "message-count-after-restart", FailurePlan(stop_batch, "after_output"), segments=segments
+    )
 
 
-def feed_status_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_status_counts_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """The feed check as a stream: status counts of distinct messages, errors quarantined.
 
     The stream is stopped after half of the replay and started again on its
     checkpoint, which must change no count.
     """
-    folder, files = _replay(spark, tables_dir, "feed-status-counts-stream")
+    folder, files = _replay(spark, tables_dir, "feed-status-counts-stream", segments)
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/counts")
     for trigger in ({"availableNow": True},):
         source = _source(spark, folder, files)
@@ -148,9 +155,11 @@ def feed_status_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(paths.output)
 
 
-def user_window_counts_stream(spark: SparkSession, tables_dir: str, lateness: str = "10 seconds") -> DataFrame:
+def user_window_counts_stream(
+    spark: SparkSession, tables_dir: str, lateness: str = "10 seconds", segments: int = 6
+) -> DataFrame:
     """Per-user window counts as a stream with a short lateness allowance; late rows are dropped."""
-    folder, files = _replay(spark, tables_dir, "user-window-counts-stream")
+    folder, files = _replay(spark, tables_dir, "user-window-counts-stream", segments)
     query = start_window_counts(_source(spark, folder, files), f"{folder}/output", f"{folder}/checkpoint", lateness=lateness)
     query.awaitTermination()
     dropped = rows_dropped_as_late(query)

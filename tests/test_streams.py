@@ -17,39 +17,39 @@ def flagship(spark, tiny_dir):
 
 
 def test_stream_equals_batch(spark, tiny_dir, flagship):
-    streamed = ordered(streams.edit_running_total_stream(spark, tiny_dir).toPandas())
+    streamed = ordered(streams.edit_running_total_stream(spark, tiny_dir, segments=3).toPandas())
     assert streamed.equals(flagship[streamed.columns])
 
 
 @pytest.mark.parametrize("step", ["before_write", "after_output", "after_total"])
 def test_stream_after_restart_equals_clean_run(spark, tiny_dir, flagship, step):
-    streamed = ordered(streams.edit_total_after_restart(spark, tiny_dir, stop_batch=2, stop_step=step).toPandas())
+    streamed = ordered(streams.edit_total_after_restart(spark, tiny_dir, stop_batch=2, stop_step=step, segments=3).toPandas())
     assert streamed.equals(flagship[streamed.columns])
     assert streamed["running_total"].is_monotonic_increasing
 
 
 def test_burst_stream_equals_batch(spark, tiny_dir):
     batch = ordered(feed.burst_running_total(spark, tiny_dir).toPandas())
-    streamed = ordered(streams.burst_running_total_stream(spark, tiny_dir).toPandas())
+    streamed = ordered(streams.burst_running_total_stream(spark, tiny_dir, segments=3).toPandas())
     assert streamed.equals(batch[streamed.columns])
 
 
 def test_message_counter_numbers_each_message_once(spark, tiny_dir):
     distinct = feed.feed_dedup(spark, tiny_dir).count()
     for job in (streams.message_counter_stream, streams.message_count_after_restart):
-        counts = job(spark, tiny_dir).toPandas()
+        counts = job(spark, tiny_dir, segments=3).toPandas()
         assert sorted(counts["count_n"]) == list(range(1, distinct + 1))
         assert all(line == f"Count: {n}" for n, line in zip(counts["count_n"], counts["line"]))
 
 
 def test_status_count_stream_equals_batch(spark, tiny_dir):
     batch = feed.feed_status_counts(spark, tiny_dir).toPandas().sort_values("status").reset_index(drop=True)
-    streamed = streams.feed_status_counts_stream(spark, tiny_dir).toPandas().sort_values("status").reset_index(drop=True)
+    streamed = streams.feed_status_counts_stream(spark, tiny_dir, segments=3).toPandas().sort_values("status").reset_index(drop=True)
     assert streamed.equals(batch[streamed.columns])
 
 
 def test_fan_out_gives_both_sinks_the_same_lines(spark, tiny_dir, flagship):
-    out = streams.stream_fan_out(spark, tiny_dir).toPandas()
+    out = streams.stream_fan_out(spark, tiny_dir, segments=3).toPandas()
     for sink in ("console", "topic"):
         lines = ordered(out[out["sink"] == sink])["line"].tolist()
         assert lines == flagship["line"].tolist()
@@ -114,7 +114,7 @@ def test_unsaved_stream_total_starts_again_after_restart(spark, tiny_dir, tmp_pa
     from editstream.streaming.replay import replay_stream_path, write_topic_replay
     from editstream.streaming.sinks import ConsoleSink
 
-    write_topic_replay(feed_messages(spark, tiny_dir), str(tmp_path / "replay"))
+    write_topic_replay(feed_messages(spark, tiny_dir), str(tmp_path / "replay"), segments=4)
     paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
 
     def run(failure):
@@ -136,9 +136,9 @@ def test_unsaved_stream_total_starts_again_after_restart(spark, tiny_dir, tmp_pa
 
 def test_window_count_stream_drops_only_late_rows(spark, tiny_dir):
     batch = ordered(feed.user_window_counts(spark, tiny_dir).toPandas())
-    generous = ordered(streams.user_window_counts_stream(spark, tiny_dir, lateness="40 minutes").toPandas())
+    generous = ordered(streams.user_window_counts_stream(spark, tiny_dir, lateness="40 minutes", segments=3).toPandas())
     assert generous.equals(batch[generous.columns])
-    short = streams.user_window_counts_stream(spark, tiny_dir).toPandas()
+    short = streams.user_window_counts_stream(spark, tiny_dir, segments=3).toPandas()
     assert short["edits"].sum() <= batch["edits"].sum()
     assert set(map(tuple, short[["window_start", "user_name"]].values.tolist())) <= set(
         map(tuple, batch[["window_start", "user_name"]].values.tolist())
