@@ -96,14 +96,13 @@ def burst_running_total_stream(spark: SparkSession, tables_dir: str, threshold:
 def stream_fan_out(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """One running-total computation delivered to the console and to a topic folder."""
     folder, _ = _flagship(spark, tables_dir, "stream-fan-out", console_log=True, topic=True, segments=segments)
-    console = spark.read.parquet(f"{folder}/console").select(
+    committed = StreamPaths(f"{folder}/checkpoint", f"{folder}/output").totals.committed(spark)
+    console = spark.read.parquet(f"{folder}/console").join(committed, "batch_id", "left_semi").select(
         F.lit("console").alias("sink"), "window_start", "user_name", "line"
     )
-    published = spark.read.parquet(f"{folder}/topic")
-    committed_batches = [r["batch_id"] for r in spark.read.parquet(f"{folder}/checkpoint/_totals").select("batch_id").distinct().collect()]
+    published = spark.read.parquet(f"{folder}/topic").join(committed, "batch_id", "left_semi")
     topic = (
-        published.where(F.col("batch_id").isin(committed_batches))
-        .select(F.decode("value", "UTF-8").alias("line"), "batch_id")
+        published.select(F.decode("value", "UTF-8").alias("line"), "batch_id")
         .join(
             spark.read.parquet(f"{folder}/output").select("line", "window_start", "user_name", "batch_id"),
             ["line", "batch_id"],

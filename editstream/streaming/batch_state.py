@@ -39,7 +39,7 @@ class BatchTotals:
         )
 
     def saved_batches(self, spark: SparkSession) -> list[int]:
-        """Batch ids whose total is saved (a short list: one per micro-batch)."""
+        """Batch ids whose total is saved, for inspecting a run."""
         try:
             ids = spark.read.parquet(self.folder).select("batch_id").distinct().collect()
         except Exception:
@@ -47,13 +47,16 @@ class BatchTotals:
         return sorted(int(r["batch_id"]) for r in ids)
 
 
-def read_committed(spark: SparkSession, output: str, totals: BatchTotals) -> DataFrame | None:
-    """Rows of the batches in ``output`` whose totals are saved, or None before any."""
-    done = totals.saved_batches(spark)
-    if not done:
-        return None
-    try:
-        rows = spark.read.parquet(output)
-    except Exception:
-        return None
-    return rows.where(F.col("batch_id").isin(done))
+    def committed(self, spark: SparkSession) -> DataFrame:
+        """The ids of batches whose total is saved, as a frame."""
+        return spark.read.parquet(self.folder).select("batch_id").distinct()
+
+
+def read_committed(spark: SparkSession, output: str, totals: BatchTotals) -> DataFrame:
+    """Rows of the batches in ``output`` whose totals are saved.
+
+    A semi join against the saved totals, so the list of batches never comes
+    to the driver however long the stream has run.
+    """
+    rows = spark.read.parquet(output)
+    return rows.join(totals.committed(spark), "batch_id", "left_semi")
