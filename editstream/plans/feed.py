@@ -31,8 +31,12 @@ def message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic with repeated reads removed; producer retries stay."""
-    return feed_messages(spark, tables_dir).dropDuplicates(MESSAGE_KEY)
+    """The topic with repeated reads removed; producer retries stay.
+
+    Copies of a message are equal in every column, so ``distinct`` keeps one
+    row per (topic, partition, offset) through a hash aggregate.
+    """
+    return feed_messages(spark, tables_dir).distinct()
 
 
 def json_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
