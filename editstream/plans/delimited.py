@@ -56,12 +56,12 @@ def topic_echo(spark: SparkSession, tables_dir: str, interpolate: bool = True) -
 def text_publish_roundtrip(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish the topic's text lines as UTF-8 values without a key, and read them back.
 
-    ``target`` is the folder to publish to; by default a fresh folder below
-    the shared checkpoint root.
+    ``target`` is the folder to publish to (it must not exist yet); by
+    default a fresh folder below the shared checkpoint root.
     """
     lines = line_messages(spark, tables_dir).where(F.col("value").isNotNull()).select(
         decode_utf8("value").alias("line")
     )
     target = target or work_dir(spark, "published-text")
-    publish_text(lines, target, mode="overwrite")
+    publish_text(lines, target, mode="errorifexists")
     return read_published_text(spark, target)

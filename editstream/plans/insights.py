@@ -43,8 +43,10 @@ def coeditor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_archive_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the feed's ok edits into the archive, keyed by (partition, offset).
 
-    The merged archive is written as a table to ``target`` (by default a fresh
-    folder below the shared checkpoint root) and returned as read back.
+    The merged archive is written as a new table to ``target``, which must not
+    exist yet (by default a fresh folder below the shared checkpoint root), and
+    returned as read back. Merging that table again with the same feed gives
+    the same rows.
     """
     archive = archive_edits(edit_archive(spark, tables_dir)).select(*ARCHIVE_COLUMNS)
     incoming = with_flags(
@@ -56,7 +58,7 @@ def edit_archive_merge(spark: SparkSession, tables_dir: str, target: str | None
     ).drop("topic")
     merged = upsert(archive, incoming, ARCHIVE_KEY)
     target = target or work_dir(spark, "edit-archive")
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -162,5 +162,5 @@ def user_window_counts_stream(
     query = start_window_counts(_source(spark, folder, files), f"{folder}/output", f"{folder}/checkpoint", lateness=lateness)
     query.awaitTermination()
     dropped = rows_dropped_as_late(query)
-    spark.createDataFrame([(dropped,)], "rows_dropped_as_late bigint").write.mode("overwrite").parquet(f"{folder}/metrics")
+    spark.createDataFrame([(dropped,)], "rows_dropped_as_late bigint").write.mode("errorifexists").parquet(f"{folder}/metrics")
     return spark.read.parquet(f"{folder}/output")

@@ -86,7 +86,8 @@ class RunningTotalWriter:
     """``foreachBatch`` body of the flagship: running total with a saved carry.
 
     For batch ``b``: read the total of ``b - 1``, number the closed windows
-    in ``(window_start, user_name)`` order, overwrite the output of ``b``,
+    in ``(window_start, user_name)`` order, write the output of ``b``
+    (replacing what an interrupted earlier attempt of the same batch left),
     publish, then save the total of ``b``.
     """
 

@@ -37,6 +37,8 @@ def write_topic_replay(
 ) -> int:
     """Write ``messages`` to ``folder`` as ``segments`` offset-ordered segments.
 
+    ``folder`` must be new: the writer adds files and never replaces any.
+
     Returns the number of files per segment, which is the
     ``maxFilesPerTrigger`` that replays one segment per micro-batch. With
     ``heartbeat_after_seconds`` set, a heartbeat timestamped that long after
@@ -54,7 +56,7 @@ def write_topic_replay(
     ).cast("int")
     staged_path = f"{folder.rstrip('/')}/_staged"
     tagged = messages.join(bounds, ["topic", "partition"]).withColumn("_segment", segment)
-    tagged.drop("_lo", "_hi").write.mode("overwrite").partitionBy("_segment").parquet(staged_path)
+    tagged.drop("_lo", "_hi").write.mode("errorifexists").partitionBy("_segment").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     stream_path = f"{folder.rstrip('/')}/messages"
     for k in range(segments):
