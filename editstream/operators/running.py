@@ -1,12 +1,12 @@
 """Exact running totals over a global order, without one task holding all rows.
 
 ``sum(x) OVER (ORDER BY ...)`` with no partition moves every row to a single
-partition. Here the order is cut into buckets that follow it: a coarse bucket
-(for example the window start) and a fine bucket inside it (for example a byte
-prefix of the user name). Bucket totals are small tables; their exclusive
-running sums are the offsets, and each row adds its offset to a running sum
-inside its own fine bucket. Only the coarse bucket totals pass through one
-task, and every row-level window is partitioned by its bucket.
+partition. Here the order is cut into nested buckets that follow it, for
+example the hour, then the 5-second window, then a byte prefix of the user
+name. Bucket totals are small tables; their exclusive running sums are the
+offsets, each level partitioned by the level above, and each row adds its
+offset to a running sum inside its own finest bucket. Only the coarsest
+bucket totals (one row per hour) pass through one task.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ def text_prefix(col: Column, nbytes: int = 2) -> Column:
     return F.coalesce(F.substring(F.encode(col, "UTF-8"), 1, nbytes), F.lit(b"").cast("binary"))
 
 
+def hour_of(ts: Column) -> Column:
+    """The epoch-aligned hour holding a timestamp, as microseconds."""
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(3_600_000_000))
+
+
 def offset_bucket(offset: Column, bits: int = 16) -> Column:
     """Fixed-size ranges of consecutive offsets."""
     return F.shiftright(offset, bits)
@@ -51,8 +57,7 @@ def running_total(
     *,
     value: str,
     order: Sequence[str],
-    coarse: Column,
-    fine: Column,
+    buckets: Sequence[Column],
     out: str = "running_total",
     partition_by: Sequence[str] = (),
     materialize: bool = True,
@@ -60,35 +65,42 @@ def running_total(
     """Add ``out``: the sum of ``value`` over this row and all earlier rows.
 
     Rows are ordered by ``order`` (ascending); the total restarts for each
-    distinct ``partition_by``. ``coarse`` and ``fine`` must follow the order:
-    sorting by ``(coarse, fine)`` never puts a later row before an earlier
-    one. Ties in ``order`` are broken arbitrarily, as in SQL.
-
-    The input is read three times (fine totals, coarse totals, rows), so with
-    ``materialize`` it is checkpointed once to the shared checkpoint folder
-    and the work that produced it runs once. Pass ``False`` for an input that
-    is already persisted or cheap to read.
+    distinct ``partition_by``. ``buckets`` go from coarse to fine and must
+    follow the order: sorting by the buckets never puts a later row before an
+    earlier one. Totals are taken per bucket at every level; the coarsest
+    level's running sum is the only step without a partition, and each finer
+    level is partitioned by the level above it. Ties in ``order`` are broken
+    arbitrarily, as in SQL.
+
+    The input is read more than once, so with ``materialize`` it is
+    checkpointed once to the shared checkpoint folder and the work that
+    produced it runs once. Pass ``False`` for an input that is already
+    persisted or cheap to read.
     """
+    if not buckets:
+        raise ValueError("a running total needs at least one bucket level")
     parts = list(partition_by)
     if materialize and not df.isStreaming:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    rows = df.withColumn("_b0", coarse).withColumn("_b1", fine)
-    fine_totals = rows.groupBy(*parts, "_b0", "_b1").agg(F.sum(value).alias("_s1"))
-    coarse_totals = fine_totals.groupBy(*parts, "_b0").agg(F.sum("_s1").alias("_s0"))
+    names = [f"_b{i}" for i in range(len(buckets))]
+    rows = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
+    totals = [rows.groupBy(*parts, *names).agg(F.sum(value).alias("_s"))]
+    for level in range(len(names) - 1, 0, -1):
+        totals.insert(0, totals[0].groupBy(*parts, *names[:level]).agg(F.sum("_s").alias("_s")))
     upto = (Window.unboundedPreceding, Window.currentRow)
-    w0 = Window.partitionBy(*parts).orderBy("_b0").rowsBetween(*upto)
-    coarse_offsets = coarse_totals.select(
-        *parts, "_b0", (F.sum("_s0").over(w0) - F.col("_s0")).alias("_o0")
-    )
-    w1 = Window.partitionBy(*parts, "_b0").orderBy("_b1").rowsBetween(*upto)
-    fine_offsets = join_null_safe(fine_totals, coarse_offsets, parts + ["_b0"]).select(
-        *parts, "_b0", "_b1", (F.col("_o0") + F.sum("_s1").over(w1) - F.col("_s1")).alias("_o1")
-    )
-    w2 = Window.partitionBy(*parts, "_b0", "_b1").orderBy(*order).rowsBetween(*upto)
-    joined = join_null_safe(rows, fine_offsets, parts + ["_b0", "_b1"])
-    result = joined.withColumn(out, (F.col("_o1") + F.sum(value).over(w2)).cast("bigint"))
-    return result.drop("_b0", "_b1", "_o1")
+    w0 = Window.partitionBy(*parts).orderBy(names[0]).rowsBetween(*upto)
+    offsets = totals[0].select(*parts, names[0], (F.sum("_s").over(w0) - F.col("_s")).alias("_o"))
+    for level in range(1, len(names)):
+        w = Window.partitionBy(*parts, *names[:level]).orderBy(names[level]).rowsBetween(*upto)
+        above = offsets.withColumnRenamed("_o", "_up")
+        offsets = join_null_safe(totals[level], above, parts + names[:level]).select(
+            *parts, *names[: level + 1], (F.col("_up") + F.sum("_s").over(w) - F.col("_s")).alias("_o")
+        )
+    w_rows = Window.partitionBy(*parts, *names).orderBy(*order).rowsBetween(*upto)
+    joined = join_null_safe(rows, offsets, parts + names)
+    result = joined.withColumn(out, (F.col("_o") + F.sum(value).over(w_rows)).cast("bigint"))
+    return result.drop(*names, "_o")
 
 
 def window_user_running_total(counts: DataFrame, *, value: str = "edits", out: str = "running_total",
@@ -98,8 +110,7 @@ def window_user_running_total(counts: DataFrame, *, value: str = "edits", out: s
         counts,
         value=value,
         order=["window_start", "user_name"],
-        coarse=F.col("window_start"),
-        fine=text_prefix(F.col("user_name")),
+        buckets=[hour_of(F.col("window_start")), F.col("window_start"), text_prefix(F.col("user_name"))],
         out=out,
         partition_by=partition_by,
         materialize=materialize,

@@ -112,8 +112,7 @@ def message_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         messages.withColumn("_one", F.lit(1).cast("bigint")),
         value="_one",
         order=["partition", "offset"],
-        coarse=F.col("partition"),
-        fine=offset_bucket(F.col("offset")),
+        buckets=[F.col("partition"), offset_bucket(F.col("offset"))],
         out="count_n",
     )
     return numbered.select("partition", "offset", "count_n", count_line(F.col("count_n")).alias("line"))

@@ -186,8 +186,8 @@ class MessageCounterWriter:
                 self.failure.check(batch_id, "before_write")
             carry = self.paths.totals.carry(spark, batch_id)
             numbered = running_total(
-                rows, value="_one", order=["partition", "offset"], coarse=F.col("partition"),
-                fine=offset_bucket(F.col("offset")), out="count_n", materialize=False,
+                rows, value="_one", order=["partition", "offset"],
+                buckets=[F.col("partition"), offset_bucket(F.col("offset"))], out="count_n", materialize=False,
             )
             out = numbered.select((F.col("count_n") + F.lit(carry)).alias("count_n")).withColumn(
                 "line", count_line(F.col("count_n"))

@@ -61,7 +61,7 @@ def test_running_total_matches_a_sorted_cumsum(spark):
         window = 0 if i % 3 == 0 else random.randint(1, 50)
         rows.append((window, f"{random.choice(names)}#{i}", random.randint(1, 5)))
     df = spark.createDataFrame(rows, "w long, user_name string, edits long")
-    out = running_total(df, value="edits", order=["w", "user_name"], coarse=F.col("w"), fine=text_prefix(F.col("user_name")))
+    out = running_total(df, value="edits", order=["w", "user_name"], buckets=[F.floor(F.col("w") / 7), F.col("w"), text_prefix(F.col("user_name"))])
     got = sorted((r["w"], r["user_name"].encode(), r["running_total"]) for r in out.collect())
     total, expected = 0, []
     for w, u, e in sorted(rows, key=lambda r: (r[0], r[1].encode())):
@@ -73,8 +73,9 @@ def test_running_total_matches_a_sorted_cumsum(spark):
 def test_running_total_restarts_per_partition(spark):
     rows = [(seg, w, f"u{w}", 1) for seg in (0, 1) for w in range(10)]
     df = spark.createDataFrame(rows, "seg int, w long, user_name string, edits long")
-    out = running_total(df, value="edits", order=["w", "user_name"], coarse=F.col("w"),
-                        fine=text_prefix(F.col("user_name")), partition_by=["seg"])
+    out = running_total(df, value="edits", order=["w", "user_name"],
+                        buckets=[F.floor(F.col("w") / 4), F.col("w"), text_prefix(F.col("user_name"))],
+                        partition_by=["seg"])
     got = sorted((r["seg"], r["w"], r["running_total"]) for r in out.collect())
     assert got == [(seg, w, w + 1) for seg in (0, 1) for w in range(10)]
 
