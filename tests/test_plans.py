@@ -16,7 +16,7 @@ def test_flagship_plan_stays_in_the_jvm(spark, sf001_dir):
     plan = plan_text(df)
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
-    # Only the per-window bucket totals pass through a single partition.
+    # Only the coarsest bucket totals (per hour) pass through a single partition.
     lines = plan.splitlines()
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert singles
