@@ -12,7 +12,6 @@ from editstream.operators.structure import (
     EDIT_COLUMNS,
     fail_on_errors,
     feed_edits,
-    parse_feed,
     with_flags,
 )
 from editstream.operators.windows import millis_clock, window_counts

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editstream.functions.render import COUNT_PREFIX
 from editstream.functions.text import decode_utf8
 from editstream.operators.audit import max_before, previous_value
 from editstream.operators.windows import tumbling_start
@@ -94,5 +93,3 @@ def counter_output_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("repeats", F.lit(0).cast("bigint")).alias("repeats"),
     )
 
-
-__all__ = ["COUNT_PREFIX", "counter_output_audit", "late_messages", "partition_offset_audit"]

@@ -10,7 +10,6 @@ offsets of their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editstream.functions.text import decode_utf8

@@ -11,7 +11,6 @@ twice. Readers take only batches whose total is saved.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class BatchTotals:
