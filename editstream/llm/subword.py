@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 MARK, NO_CHARACTER = 0x2581, 0x110000
 CHUNKS = re.compile(r" ?[^ \t\n\v\f\r]+|[ \t\n\v\f\r]")
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE, _LOW = np.uint64(0x9E3779B97F4A7C15), np.uint64((1 << 20) - 1)
 
 
 class Pieces:
@@ -60,6 +59,9 @@ class Pieces:
         self.keys, self.ids = hashes[sort], np.array(order)[sort]
         assert (self.keys[1:] != self.keys[:-1]).all(), "two pieces have one hash"
         self.scores = np.array([scores[i] for i in order])[sort]
+        #: By the hash's low bits: whether any piece has them. Most substrings need no search.
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.keys & _LOW] = True
         self.floor = float(self.scores.min()) - 10.0
         self.text = {i: t.replace(chr(MARK), " ").encode() for i, t in texts.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
 
@@ -67,8 +69,13 @@ class Pieces:
         """Of all substrings that end at ``end``: their place in ``keys``, whether they are pieces, and the first start."""
         first = max(0, end - self.longest)
         wanted = hashes[:, end:end + 1] - hashes[:, first:end] * _powers(self.longest)[end - first - 1::-1][: end - first]
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return at, self.keys[at] == wanted, first
+        known = self.maybe[wanted & _LOW]
+        hits = wanted[known]
+        found = np.minimum(np.searchsorted(self.keys, hits), len(self.keys) - 1)
+        at = np.zeros(wanted.shape, np.int64)
+        at[known] = found
+        known[known] = self.keys[found] == hits
+        return at, known, first
 
 
 @cache
@@ -102,9 +109,9 @@ def prefix_hashes(codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def segment(words: list[str], pieces: Pieces) -> list[list[int]]:
-    """The best pieces of every word; of equal scores, the longest last piece wins."""
-    out: list[list[int]] = [[] for _ in words]
+def segment(words: list[str], pieces: Pieces) -> list[bytes]:
+    """The ids of every word's best pieces, packed; of equal scores, the longest last piece wins."""
+    out = [b""] * len(words)
     for at, codes in by_length(words):
         count, length = codes.shape
         hashes, rows = prefix_hashes(codes), np.arange(count)
@@ -126,10 +133,14 @@ def segment(words: list[str], pieces: Pieces) -> list[list[int]]:
             if not place.any():
                 break
         # Found pieces fill a row's end; its number of pieces says where they start.
-        sizes = _path_lengths(start)
-        for i, row, size in zip(at.tolist(), found.T.tolist(), sizes.tolist(), strict=True):
-            row = row[length - size:]
-            out[i] = row if min(row, default=0) >= 0 else list(chain.from_iterable([p] if p >= 0 else _bytes(-1 - p, pieces) for p in row))
+        starts = length - _path_lengths(start)
+        packed = np.ascontiguousarray(found.T, np.int32)
+        raw, odd = packed.tobytes(), packed.min(axis=1) < 0
+        for row, (i, first) in enumerate(zip(at.tolist(), starts.tolist(), strict=True)):
+            out[i] = raw[4 * (row * length + first):4 * (row + 1) * length]
+        for row in np.flatnonzero(odd):
+            ids = packed[row, starts[row]:].tolist()
+            out[at[row]] = np.array(list(chain.from_iterable([p] if p >= 0 else _bytes(-1 - p, pieces) for p in ids)), np.int32).tobytes()
     return out
 
 
@@ -145,24 +156,23 @@ def _bytes(code: int, pieces: Pieces) -> list[int]:
     return [pieces.bytes[b] for b in chr(MARK if code == NO_CHARACTER else code).encode()]
 
 
-def encode(text: Column, vocabulary: str, cached: int = 300_000) -> Column:
+def encode(text: Column, vocabulary: str, cached: int = 500_000) -> Column:
     """Array of piece ids. Each task keeps the pieces of up to ``cached`` chunks."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, known = load_pieces(vocabulary), {}
         for texts in batches:
-            flat, ends = array("i"), [0]
-            for at in range(0, len(texts), 500):
-                chunks = [CHUNKS.findall(t) if t else [] for t in texts[at:at + 500].to_pylist()]
+            for at in range(0, len(texts), 500):  # small batches of lists go back at once
+                part = texts[at:at + 500]
+                chunks = [CHUNKS.findall(t) if t else [] for t in part.to_pylist()]
                 new = list(set(chain.from_iterable(chunks)) - known.keys())
                 if len(known) + len(new) > cached:
                     known, new = {}, list(set(chain.from_iterable(chunks)))
                 known.update(zip(new, segment(new, pieces), strict=True))
-                for row in chunks:
-                    flat.extend(chain.from_iterable(map(known.__getitem__, row)))
-                    ends.append(len(flat))
-            offsets = pa.array(np.array(ends, np.int32), mask=np.append(np.asarray(texts.is_null()), False))
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(flat, np.int32)))
+                rows = [b"".join(map(known.__getitem__, row)) for row in chunks]
+                ends = np.cumsum([0] + [len(r) // 4 for r in rows], dtype=np.int32)
+                offsets = pa.array(ends, mask=np.append(np.asarray(part.is_null()), False))
+                yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return F.arrow_udf(_typed(run), "array<int>").asNondeterministic()(text)
 

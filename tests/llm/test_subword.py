@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -25,7 +26,7 @@ def test_scores_equal_an_independent_viterbi():
     words = [" " * rng.randint(0, 1) + "".join(rng.choice(["th", "er", "on", "ing", "a", "z", "X", "é"]) for _ in range(rng.randint(1, 7))) for _ in range(500)]
     for word, ids in zip(words, segment(words, pieces), strict=True):
         expected = sum(score[t] for t in other.encode(word.replace(" ", "▁")).tokens)
-        assert abs(sum(score[pieces.text[i].decode().replace(" ", "▁")] for i in ids) - expected) < 1e-6
+        assert abs(sum(score[pieces.text[i].decode().replace(" ", "▁")] for i in np.frombuffer(ids, np.int32)) - expected) < 1e-6
 
 
 def test_round_trip(spark):
