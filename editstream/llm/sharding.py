@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,19 +63,20 @@ def shuffle_to_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: int
     matrix = communication_matrix(np.array(list(sizes.values()), np.int64), capacity, seed)
     plan = df.sparkSession.sparkContext.broadcast(dict(zip(sizes, matrix, strict=True)))
 
-    @F.pandas_udf("int")
-    def deal(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("int")
+    def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         held, order = None, np.empty(0, np.int32)
-        for parts, at in batches:
+        for batch in batches:
+            parts, at = (column.to_numpy() for column in batch)
             out = np.empty(len(parts), np.int32)
             for number in np.unique(parts):
                 if number != held:
                     counts = plan.value[number]
                     order = np.random.default_rng([seed, number]).permutation(np.repeat(np.arange(len(counts), dtype=np.int32), counts))
                     held = number
-                mine = (parts == number).to_numpy()
+                mine = parts == number
                 out[mine] = order[at[mine]]
-            yield pd.Series(out)
+            yield pa.array(out)
 
     block = fresh_name(df, "block_")
     # Sorting by a hash of the row's number permutes a block alike on every attempt.
@@ -91,6 +93,6 @@ def shard_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's shard among forty and its slot there, by an exact uniform shuffle."""
     text = F.coalesce("text", F.lit(""))
     docs = spark.read.parquet(f"{tables}/documents.parquet").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return shuffle_to_shards(docs, 40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
