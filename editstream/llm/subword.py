@@ -156,7 +156,7 @@ def _bytes(code: int, pieces: Pieces) -> list[int]:
     return [pieces.bytes[b] for b in chr(MARK if code == NO_CHARACTER else code).encode()]
 
 
-def encode(text: Column, vocabulary: str, cached: int = 500_000) -> Column:
+def encode(text: Column, vocabulary: str, cached: int = 150_000) -> Column:
     """Array of piece ids. Each task keeps the pieces of up to ``cached`` chunks."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
