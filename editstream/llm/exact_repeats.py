@@ -3,6 +3,7 @@
 A byte goes when a 50-byte string that covers it also starts in a document with a
 smaller id. Strings are judged on the texts as given; matches never cross documents.
 
+0. Texts equal to one with a smaller id go as a whole; only the first is looked into.
 1. Each 50-byte window is named by the least hash of the 20-byte strings in it. Equal
    windows have equal names, and neighbours mostly share one, so a text has one name
    per 16 bytes or so. Only names that occur under two ids can belong to repeats.
@@ -29,7 +30,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editstream.llm.common import text_key
+from editstream.llm.common import text_key, written
 from editstream.llm.run_index import RunIndex
 
 LENGTH, PART, MOST_WINDOWS = 50, 20, 32
@@ -53,7 +54,8 @@ def window_names(text: bytes) -> np.ndarray:
     mixed = words[:count] * np.uint64(0x9E3779B97F4A7C15)
     for at in (8, PART - 8):
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[at:at + count] * np.uint64(0x94D049BB133111EB)
-    return _slide(mixed ^ (mixed >> np.uint64(32)), LENGTH - PART + 1).view(np.int64)
+    # 48 bits are enough: two strings of one name only cost a comparison, and short names travel lighter.
+    return (_slide(mixed ^ (mixed >> np.uint64(32)), LENGTH - PART + 1) >> np.uint64(16)).view(np.int64)
 
 
 def named_runs(text: bytes, wanted: np.ndarray) -> list[tuple[int, int, bytes]]:
@@ -66,11 +68,26 @@ def named_runs(text: bytes, wanted: np.ndarray) -> list[tuple[int, int, bytes]]:
             for start, end in zip(starts[pick].tolist(), ends[pick].tolist(), strict=True) for at in range(start, end, MOST_WINDOWS)]
 
 
+def _shared_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose name has several ids, from rows in order of name and id; some come twice."""
+    held = np.empty((2, 0), np.int64)  # the last name with its first id
+    for batch in batches:
+        rows = np.concatenate((held, np.stack([batch["name"].to_numpy(), batch["id"].to_numpy()])), axis=1)
+        if not rows.shape[1]:
+            continue
+        starts = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
+        first = np.repeat(rows[1, starts], np.diff(np.append(starts, rows.shape[1])))
+        later = rows[1] != first
+        later[starts] = np.logical_or.reduceat(later, starts)
+        held = rows[:, starts[-1:]]
+        yield pa.RecordBatch.from_arrays([pa.array(rows[1, later]), pa.array(rows[0, later])], ["id", "name"])
+
+
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
-            rows = batch.slice(first, 500).to_pylist()
+            rows = [r for r in batch.slice(first, 500).to_pylist() if r["names"]]
             found = [(r["id"], r["text_key"], *run) for r in rows for run in named_runs(unpack(r["packed"]), np.array(r["names"], np.int64))]
             columns = list(zip(*found, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()), strict=True)], ["id", "text_key", "at", "name", "run"])
@@ -112,21 +129,31 @@ def _packed(text: Column) -> Column:
     return F.arrow_udf(pack, "binary").asNondeterministic()(text)
 
 
+def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("id"), text_key(F.col(text)).alias("text_key"), _packed(F.col(text)).alias("packed"))
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document with repeats: ``id, text_key`` and ``spans``, the byte ranges to remove."""
+    """Per document id: ``spans``, structs of text key and the byte range to remove."""
     texts = docs.where(F.col(doc_id).isNotNull() & (F.octet_length(text) >= LENGTH)).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    keys = texts.select("id", text_key(F.col("text")).alias("text_key"), F.xxhash64(F.lit("second"), "text").alias("second"), F.octet_length("text").alias("size"))
+    keys = written(keys.distinct(), "repeats-keys")
+    firsts = written(keys.groupBy("text_key", "second", "size").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"), "repeats-copies")
+    copies = written(keys.join(firsts, ["text_key", "second", "size"]).where("id > first").select("id", "text_key", F.lit(0).alias("start"), F.col("size").alias("end")), "repeats-whole")
 
     def names(values: pa.Array) -> pa.Array:
         return pa.array([np.unique(window_names(t.as_py())) for t in values.cast(pa.binary())], pa.list_(pa.int64()))
 
-    # One shuffle serves both the count of ids and the way back to the documents.
-    named = texts.select("id", F.explode(F.arrow_udf(names, "array<bigint>")("text")).alias("name")).repartition("name")
-    shared = named.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("name")
-    wanted = named.join(shared, "name", "left_semi").groupBy("id").agg(F.collect_set("name").alias("names"))
-    runs = texts.select("id", text_key(F.col("text")).alias("text_key"), _packed(F.col("text")).alias("packed")).join(wanted, "id").mapInArrow(
-        _cut_runs, "id bigint, text_key bigint, at int, name bigint, run binary")
+    named = texts.select("id", F.explode(F.arrow_udf(names, "array<bigint>").asNondeterministic()("text")).alias("name"))
+    shared = named.repartition("name").sortWithinPartitions("name", "id").mapInArrow(_shared_names, "id bigint, name bigint")
+    wanted = shared.groupBy("id").agg(F.collect_set("name").alias("names"))
+    # An id has one text as a rule; where it has more, only an id that is a copy in full is left out.
+    whole = copies.groupBy("id").agg(F.countDistinct("text_key").alias("n")).join(keys.groupBy("id").agg(F.countDistinct("text_key").alias("n")), ["id", "n"]).select("id")
+    wanted = wanted.join(whole, "id", "left_anti")
+    # A left join, so that this shuffle of the texts is the one that the removal uses again.
+    runs = _texts(docs, doc_id, text).join(wanted, "id", "left").mapInArrow(_cut_runs, "id bigint, text_key bigint, at int, name bigint, run binary")
     spans = runs.repartition("name").sortWithinPartitions("name", "id").mapInArrow(_judge, "id bigint, text_key bigint, start int, end int")
-    return spans.groupBy("id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return spans.union(copies).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "text_key"))).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -134,8 +161,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     A cut may fall inside a character, so ``kept`` is binary.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_key(F.col(text)).alias("own_key"), _packed(F.col(text)).alias("packed"))
-    marked = rows.join(repeated_spans(docs, doc_id, text), (F.col("doc_id") == F.col("id")) & (F.col("own_key") == F.col("text_key")), "left")
+    marked = _texts(docs, doc_id, text).join(repeated_spans(docs, doc_id, text), "id", "left")
+    own = F.filter("spans", lambda span: span["text_key"] == F.col("text_key"))
 
     def cut(packed: pa.Array, spans: pa.Array) -> pa.Array:
         unpack, out = zstandard.ZstdDecompressor().decompress, []
@@ -152,7 +179,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     run = F.arrow_udf(cut, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>").asNondeterministic()
-    return marked.select("doc_id", run("packed", "spans").alias("cut")).select("doc_id", "cut.*")
+    return marked.select(F.col("id").alias("doc_id"), run("packed", own).alias("cut")).select("doc_id", "cut.*")
 
 
 def repeats_report(spark: SparkSession, tables: str) -> DataFrame:
