@@ -16,7 +16,7 @@ _UP = bytes((b + 1) % 256 for b in range(256))
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ordered = keys[order]
     rank = np.empty(len(keys), np.int64)
     rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
