@@ -21,10 +21,15 @@ _SEP = "\uffff"
 _WHOLE_LINE = r"^[\s\S]*?" + EDIT_LINE_PATTERN + r"[\s\S]*"
 _GROUPS = _SEP + _SEP.join(f"${i}" for i in range(1, 7))
 
-# Characters that can end a group or the match before the summary: the
-# delimiters ']', '*' and ')' and the line breaks that '.' does not cross.
+# The same grammar read from right to left, on the reversed line. Every part then
+# ends at the first place it can, so the match never goes back over the text and
+# takes time linear in its length. The groups, each reversed, are summary, size,
+# a plus before the size, user, url, flags and title.
+REVERSED_LINE = (
+    r"^(?>(.*?)\s\)(\d*.)(\+?)\(\s\*\s)(?>(.*?)\s\*\s)(?>(.*?)\s)(?>(.*?)\s\]\])(.*)\[\[.*$"
+)
+_REVERSED_GROUPS = _SEP + _SEP.join(f"${i}" for i in range(1, 8))
 _LINE_BREAK = r"[\n\r\u0085\u2028\u2029]"
-_QUIET_TAIL = r"^[^*\])\n\r\u0085\u2028\u2029]*"
 
 
 def _by_group(raw: Column) -> Column:
@@ -39,7 +44,7 @@ def edit_line_groups(raw: Column) -> Column:
 
     Equal to ``regexp_extract(raw, EDIT_LINE_PATTERN, i)`` for i = 1..6. For
     per-row work on large tables use :func:`with_edit_line_groups`, which
-    also shortens long summaries before matching.
+    takes linear time.
     """
     replaced = F.regexp_replace(raw, _WHOLE_LINE, _GROUPS)
     one_pass = F.when(
@@ -51,33 +56,21 @@ def edit_line_groups(raw: Column) -> Column:
 def with_edit_line_groups(df: DataFrame, raw: str = "raw", out: str = "_g") -> DataFrame:
     """Add ``out``: the six groups of the edit line in ``raw`` (null when not an edit).
 
-    Greedy groups make the search backtrack over the whole summary, which
-    costs time quadratic in its length. The quiet tail of a line (the
-    longest suffix without ``]``, ``*``, ``)`` or a line break) cannot hold
-    the end of any group but the summary, because each of the first five
-    groups must be followed by one of those delimiters. So a line without line
-    breaks is matched with its quiet tail cut to one character, and the rest of
-    the tail is appended to the summary: the groups are exactly those of the
-    full line. Each step is its own projection, so every regex runs once.
+    Lines are matched from right to left (see :data:`REVERSED_LINE`); the few with
+    line breaks, which end a group, take the search from the left instead. Each step
+    is its own projection, so every regex runs once.
     """
     col = F.col(raw)
-    rev_tail = F.regexp_extract(F.reverse(col), _QUIET_TAIL, 0)
-    step = df.select("*", F.length(rev_tail).alias("_tail"), col.rlike(_LINE_BREAK).alias("_breaks"))
-    cut = (~F.col("_breaks")) & (F.col("_tail") > 1)
-    keep = F.length(col) - F.col("_tail") + 1
-    step = step.select(
-        "*",
-        F.when(cut, F.substring(col, 1, keep)).otherwise(col).alias("_short"),
-        F.when(cut, F.substring(col, keep + 1, 1 << 30)).otherwise(F.lit("")).alias("_rest"),
-    )
-    step = step.select("*", F.regexp_replace("_short", _WHOLE_LINE, _GROUPS).alias("_rep"))
-    parts = F.split(F.substring("_rep", 2, 1 << 30), _SEP, -1)
-    fast = F.when(
-        F.col("_rep").startswith(_SEP),
-        F.concat(F.slice(parts, 1, 5), F.array(F.concat(parts[5], F.col("_rest")))),
-    )
-    groups = F.when(col.contains(_SEP), _by_group(col)).otherwise(fast)
-    return step.select("*", groups.alias(out)).drop("_tail", "_breaks", "_short", "_rest", "_rep")
+    plain = ~(col.contains(_SEP) | col.rlike(_LINE_BREAK))
+    step = df.select("*", F.when(plain, F.regexp_replace(F.reverse(col), REVERSED_LINE, _REVERSED_GROUPS)).alias("_rep"))
+    # Reversed as a whole, the groups read forward again, the title first.
+    step = step.select("*", F.when(F.col("_rep").startswith(_SEP), F.split(F.reverse("_rep"), _SEP, -1)).alias("_parts"))
+    p = F.col("_parts")
+    # The plus before a size isn't part of it, unless it is all there is.
+    size = F.when((p[4] == "") & p[5].startswith("+") & (F.length(p[5]) > 1), F.substring(p[5], 2, 1 << 30)).otherwise(p[5])
+    fast = F.when(p.isNotNull(), F.array(p[0], p[1], p[2], p[3], size, p[6]))
+    groups = F.when(F.col("_rep").isNull() & col.isNotNull(), edit_line_groups(col)).otherwise(fast)
+    return step.select("*", groups.alias(out)).drop("_rep", "_parts")
 
 
 def size_value(size_text: Column) -> Column:

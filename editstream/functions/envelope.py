@@ -47,12 +47,14 @@ def is_json_object(text: Column, envelope: Column) -> Column:
     """True when ``text`` is one JSON object in strict syntax.
 
     The parser stops after the first value, so the text must also begin with
-    ``{`` and end with ``}`` once JSON white space is stripped, and, wrapped in
-    brackets, be an array of exactly one element: two objects back to back or
-    separated by a comma are not one object.
+    ``{`` and end with ``}`` once JSON white space is stripped. Wrapped in
+    brackets it must be an array of exactly one element, and as the value of a
+    key it must leave an object of exactly that key: nothing may follow the
+    object, be it a second one, a closing bracket or both.
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
     return (
         text.isNotNull()
         & envelope.isNotNull()
@@ -60,4 +62,5 @@ def is_json_object(text: Column, envelope: Column) -> Column:
         & trimmed.startswith("{")
         & trimmed.endswith("}")
         & F.coalesce(single, F.lit(False))
+        & F.coalesce(alone, F.lit(False))
     )

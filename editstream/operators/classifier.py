@@ -92,7 +92,10 @@ def edit_features(edits: DataFrame) -> DataFrame:
             "user_mean_abs_log_bytes",
         )
     )
-    featured = base.join(users, "user_name", "left").join(per_window, ["user_name", "_window"], "left")
+    # Users meet their windows first: the edits are then joined once, by user and
+    # window, so that a user with very many edits is spread over the tasks.
+    windows = per_window.join(users, "user_name")
+    featured = base.join(windows, ["user_name", "_window"], "left")
     return featured.withColumn("diff_bytes", F.col("diff_bytes_d")).withColumn(
         "same_window_edits", F.col("same_window_edits").cast("double")
     ).drop("diff_bytes_d", "_window")

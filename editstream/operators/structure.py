@@ -23,7 +23,7 @@ from editstream.functions.envelope import (
 )
 from editstream.functions.flags import edit_flags
 from editstream.functions.text import decode_utf8
-from editstream.sources.topic import MESSAGE_KEY, spread_narrow_scan
+from editstream.sources.topic import MESSAGE_KEY
 
 ENVELOPE_COLUMNS = ["status", "channel", "raw", "time_ms", "source"]
 _GROUP_NAMES = ["title", "flag_text", "diff_url", "user_name", "_size", "summary"]
@@ -34,7 +34,8 @@ def parse_feed(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Envelope, edit fields and status for every message row.
 
     Output: the message key and ``timestamp``, the columns in ``keep`` (from
-    the message), the decoded ``text``, then ``status``, ``channel``, ``raw``, ``time_ms``,
+    the message), the decoded ``text``, ``error_text`` (the same for messages with an
+    error status only), then ``status``, ``channel``, ``raw``, ``time_ms``,
     ``source``, ``title``, ``flag_text``, ``diff_url``, ``user_name``,
     ``diff_bytes``, ``summary`` and ``unknown_keys``. Copies are not removed
     here (see :func:`feed_edits`).
@@ -44,7 +45,7 @@ def parse_feed(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     base = MESSAGE_KEY + ["timestamp"] + [c for c in (keep or []) if c not in MESSAGE_KEY + ["timestamp"]]
     carried = [F.col(c) for c in base]
-    step = spread_narrow_scan(messages).select(*carried, decode_utf8("value").alias("_text"))
+    step = messages.select(*carried, decode_utf8("value").alias("_text"))
     carried.append(F.col("_text"))
     step = step.select(
         *carried,
@@ -82,6 +83,7 @@ def parse_feed(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return step.select(
         *carried[:-1],
         F.col("_text").alias("text"),
+        F.when(F.col("status").isin(*ERROR_STATUSES), F.col("_text")).alias("error_text"),
         "status",
         "channel",
         "raw",
@@ -111,7 +113,9 @@ def status_code(status: Column) -> Column:
     return expr
 
 
-def feed_edits(messages: DataFrame, columns: list[str], statuses: tuple[str, ...] | None = ("ok",)) -> DataFrame:
+def feed_edits(
+    messages: DataFrame, columns: list[str], statuses: tuple[str, ...] | None = ("ok",), strict: bool = False
+) -> DataFrame:
     """Parsed messages, one row per distinct message, narrowed to ``columns``.
 
     ``statuses`` keeps only messages with those statuses (``None`` keeps all).
@@ -119,11 +123,15 @@ def feed_edits(messages: DataFrame, columns: list[str], statuses: tuple[str, ...
     them carries only the requested columns. The status travels as an
     aggregate value (its code) rather than a grouping key, so the status test
     stays above the aggregate: pushed into the scan it would evaluate the
-    whole parse a second time.
+    whole parse a second time. With ``strict`` the first message with an error
+    status stops the job while it is parsed, before anything is shuffled.
     """
     wanted = list(dict.fromkeys(MESSAGE_KEY + columns))
     grouping = [c for c in wanted if c != "status"]
-    parsed = parse_feed(messages).select(*grouping, status_code(F.col("status")).alias("_code"))
+    code = status_code(F.col("status"))
+    if strict:
+        code = F.when(F.col("status").isin(*ERROR_STATUSES), malformed_message().cast("int")).otherwise(code)
+    parsed = parse_feed(messages).select(*grouping, code.alias("_code"))
     # Every copy has the same code, so max picks it; the buffer is one int.
     deduped = parsed.groupBy(*grouping).agg(F.max("_code").alias("_code"))
     if statuses is not None:
@@ -137,22 +145,15 @@ def with_flags(edits: DataFrame, talk_from: str = "flag_text") -> DataFrame:
     return edits.withColumn("flags", edit_flags(F.col("flag_text"), F.col("title"), talk_from))
 
 
-def fail_on_errors(parsed: DataFrame) -> DataFrame:
-    """Stop the job on the first message with an error status.
-
-    The error names the status and the message; ``not_edit`` messages never
-    fail. Built on ``raise_error`` so the check runs inside the tasks.
-    """
-    is_error = F.col("status").isin(*ERROR_STATUSES)
-    message = F.concat(
-        F.lit("malformed message: status "),
-        F.col("status"),
-        F.lit(" at partition "),
-        F.col("partition").cast("string"),
-        F.lit(" offset "),
-        F.col("offset").cast("string"),
+def malformed_message() -> Column:
+    """Stops the job with an error that names the message and its status."""
+    return F.raise_error(
+        F.concat(
+            F.lit("malformed message: status "), F.col("status"),
+            F.lit(" at partition "), F.col("partition").cast("string"),
+            F.lit(" offset "), F.col("offset").cast("string"),
+        )
     )
-    return parsed.where(F.when(is_error, F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def delimited_fields(text: Column) -> tuple[Column, Column, Column]:
@@ -168,22 +169,20 @@ def delimited_fields(text: Column) -> tuple[Column, Column, Column]:
     return kept, F.when(kept, parts.getItem(0)), F.when(kept, parts.getItem(1))
 
 
-def delimited_lines(messages: DataFrame) -> DataFrame:
-    """Classified ``channel,user`` lines, one row per distinct message.
+def classify_lines(messages: DataFrame) -> DataFrame:
+    """Classified ``channel,user`` lines, one row per message row.
 
     ``outcome`` is ``null_value``, ``kept`` or ``wrong_field_count``; kept
     lines carry ``channel`` and ``user_name`` exactly as written.
     """
-    step = spread_narrow_scan(messages).select(*MESSAGE_KEY, "timestamp", decode_utf8("value").alias("text"))
+    step = messages.select(*MESSAGE_KEY, "timestamp", decode_utf8("value").alias("text"))
     kept, channel, user = delimited_fields(F.col("text"))
-    step = step.select(
-        *MESSAGE_KEY,
-        "timestamp",
-        F.when(F.col("text").isNull(), "null_value")
-        .when(kept, "kept")
-        .otherwise("wrong_field_count")
-        .alias("outcome"),
-        channel.alias("channel"),
-        user.alias("user_name"),
+    outcome = F.when(F.col("text").isNull(), "null_value").when(kept, "kept").otherwise("wrong_field_count")
+    return step.select(
+        *MESSAGE_KEY, "timestamp", outcome.alias("outcome"), channel.alias("channel"), user.alias("user_name")
     )
-    return distinct_rows(step)
+
+
+def delimited_lines(messages: DataFrame) -> DataFrame:
+    """Classified lines as in :func:`classify_lines`, one row per distinct message."""
+    return distinct_rows(classify_lines(messages))

@@ -21,8 +21,8 @@ def tumbling_start(clock: Column, seconds: int) -> Column:
 
 
 def millis_clock(time_ms: Column) -> Column:
-    """A timestamp clock from epoch milliseconds."""
-    return F.timestamp_millis(time_ms)
+    """A timestamp clock from epoch milliseconds; null beyond what a timestamp can hold."""
+    return F.when(F.abs(time_ms) < F.lit(9_000_000_000_000_000), F.timestamp_millis(time_ms))
 
 
 def window_counts(

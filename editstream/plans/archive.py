@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from editstream.functions.addresses import is_ip_address
 from editstream.functions.render import count_line
 from editstream.operators.ranking import top_k, top_k_per_group
-from editstream.operators.running import window_user_running_total
+from editstream.operators.running import hour_of, running_total, window_user_running_total
 from editstream.operators.sessions import gap_sessions
 from editstream.operators.windows import sliding_counts, tumbling_start, window_counts
+from editstream.plans.delivery import stored
 from editstream.plans.tables import edit_archive
 from editstream.sources.archive import archive_edits
 
@@ -34,14 +35,15 @@ def _bytes_removed() -> F.Column:
     return F.sum(F.when(d < 0, -d).otherwise(0))
 
 
-def archive_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill of the flagship: per-user window counts and the global total over the archive."""
+def archive_running_total(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Backfill of the flagship: window counts and the global total over the archive, written to ``target``."""
     edits = _edits(spark, tables_dir, ["timestamp", "user_name", "channel"])
     totals = window_user_running_total(window_counts(edits))
-    return totals.select(
+    lines = totals.select(
         "window_start", "user_name", "channel", "edits", "running_total",
         count_line(F.col("running_total")).alias("line"),
     )
+    return stored(lines, "archive-running-total", target)
 
 
 def channel_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,16 +58,21 @@ def user_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user window counts with a running total kept per user."""
     edits = _edits(spark, tables_dir, ["timestamp", "user_name"])
     counts = window_counts(edits, first_of=None)
-    w = Window.partitionBy("user_name").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.select("window_start", "user_name", "edits", F.sum("edits").over(w).alias("user_total"))
+    totals = running_total(
+        counts, value="edits", order=["window_start"], buckets=[hour_of(F.col("window_start"))],
+        out="user_total", partition_by=["user_name"],
+    )
+    return totals.select("window_start", "user_name", "edits", "user_total")
 
 
 def channel_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-channel window counts with a running total kept per channel."""
     edits = _edits(spark, tables_dir, ["timestamp", "channel"])
     counts = window_counts(edits, key="channel", first_of=None)
-    w = Window.partitionBy("channel").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    totals = counts.withColumn("channel_total", F.sum("edits").over(w))
+    totals = running_total(
+        counts, value="edits", order=["window_start"], buckets=[hour_of(F.col("window_start"))],
+        out="channel_total", partition_by=["channel"],
+    )
     return totals.select(
         "window_start", "channel", "edits", "channel_total", count_line(F.col("channel_total")).alias("line")
     )
@@ -212,3 +219,24 @@ def approx_diff_bytes_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
         F.col("_q")[1].cast("int").alias("p90"),
         F.col("_q")[2].cast("int").alias("p99"),
     )
+
+
+def revert_network(spark: SparkSession, tables_dir: str, terms: tuple[str, ...] = ("revert", "undo")) -> DataFrame:
+    """Who reverts whom, how often, and whether the other does so too.
+
+    A revert is an edit whose summary holds a term; it undoes the edit before it on
+    the page. Reverts of one's own edits and pages without title or channel are left out.
+    """
+    edits = _edits(spark, tables_dir, ["timestamp", "channel", "title", "user_name", "summary"])
+    page = Window.partitionBy("channel", "title").orderBy("timestamp", "partition", "offset")
+    summary = F.lower(F.coalesce("summary", F.lit("")))
+    reverts = F.array_max(F.array(*[summary.contains(term.lower()) for term in terms]))
+    before = edits.where(F.col("channel").isNotNull() & F.col("title").isNotNull()).select(
+        "user_name", reverts.alias("reverts"), F.lag("user_name").over(page).alias("reverted_user")
+    )
+    pairs = before.where(F.col("reverts") & (F.col("user_name") != F.col("reverted_user")))
+    pairs = pairs.groupBy("user_name", "reverted_user").agg(F.count(F.lit(1)).alias("reverts"))
+    back = pairs.select(F.col("reverted_user").alias("user_name"), F.col("user_name").alias("reverted_user"), F.lit(True).alias("back"))
+    return pairs.join(back, ["user_name", "reverted_user"], "left").select(
+        "user_name", "reverted_user", "reverts", F.coalesce("back", F.lit(False)).alias("mutual")
+    )

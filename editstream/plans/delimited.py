@@ -10,9 +10,11 @@ from editstream.functions.text import decode_utf8
 from editstream.operators.running import window_user_running_total
 from editstream.operators.structure import delimited_lines
 from editstream.operators.windows import window_counts
+from editstream.plans.delivery import printed
 from editstream.plans.tables import line_messages
 from editstream.session import work_dir
 from editstream.sources.publish import publish_text, read_published_text
+from editstream.streaming.sinks import ConsoleSink
 
 # The echo prefix, and the literal line printed when the template is not
 # interpolated (the placeholder stays as written).
@@ -43,14 +45,17 @@ def delimited_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def topic_echo(spark: SparkSession, tables_dir: str, interpolate: bool = True) -> DataFrame:
-    """Every message of the text topic, labelled with a fixed prefix."""
-    messages = line_messages(spark, tables_dir)
-    if interpolate:
-        line = F.concat(F.lit(ECHO_PREFIX), F.coalesce(decode_utf8("value"), F.lit("null")))
-    else:
-        line = F.lit(ECHO_LITERAL)
-    return messages.select("partition", "offset", line.alias("line"))
+def echo_lines(messages: DataFrame, interpolate: bool = True) -> DataFrame:
+    """``partition, offset, line``: every message's text behind a fixed prefix."""
+    text = F.concat(F.lit(ECHO_PREFIX), F.coalesce(decode_utf8("value"), F.lit("null")))
+    return messages.select("partition", "offset", (text if interpolate else F.lit(ECHO_LITERAL)).alias("line"))
+
+
+def topic_echo(
+    spark: SparkSession, tables_dir: str, interpolate: bool = True, console: ConsoleSink | None = None
+) -> DataFrame:
+    """Every message of the text topic, labelled with a fixed prefix and printed."""
+    return printed(echo_lines(line_messages(spark, tables_dir), interpolate), "topic-echo", console)
 
 
 def text_publish_roundtrip(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

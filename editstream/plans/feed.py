@@ -10,14 +10,16 @@ from editstream.functions.render import count_line, edit_text_line
 from editstream.operators.running import offset_bucket, running_total, window_user_running_total
 from editstream.operators.structure import (
     EDIT_COLUMNS,
-    fail_on_errors,
     feed_edits,
     with_flags,
 )
 from editstream.operators.windows import millis_clock, window_counts
-from editstream.plans.tables import feed_messages
+from editstream.plans.delivery import delivered, printed, stored
+from editstream.plans.tables import edit_archive, feed_messages
+from editstream.sources.archive import archive_edits
 from editstream.sources.topic import MESSAGE_KEY
 from editstream.sources.topic import message_text as decode_messages
+from editstream.streaming.sinks import ConsoleSink, TopicSink
 
 FIELD_COLUMNS = ["partition", "offset", "channel", "time_ms", "source", *EDIT_COLUMNS]
 FLAG_NAMES = ["is_minor", "is_new", "is_unpatrolled", "is_bot_edit", "is_special", "is_talk"]
@@ -29,13 +31,13 @@ def message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(feed_messages(spark, tables_dir))
 
 
-def feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic with repeated reads removed; producer retries stay.
+def feed_dedup(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The topic with repeated reads removed, written to ``target``; producer retries stay.
 
     Copies of a message are equal in every column, so ``distinct`` keeps one
     row per (topic, partition, offset) through a hash aggregate.
     """
-    return feed_messages(spark, tables_dir).distinct()
+    return stored(feed_messages(spark, tables_dir).distinct(), "feed-dedup", target)
 
 
 def json_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,37 +66,59 @@ def edit_flags_talk_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flags(spark, tables_dir, "title")
 
 
-def feed_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct messages per parse status."""
-    parsed = feed_edits(feed_messages(spark, tables_dir), ["status"], statuses=None)
+def checked_feed(
+    spark: SparkSession, tables_dir: str, columns: list[str], quarantine: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The feed parsed once, without the messages that have an error status.
+
+    Those are set aside in the folder ``quarantine`` with their reason and text;
+    with ``strict`` the first of them stops the job instead.
+    """
+    wanted = list(dict.fromkeys(["status", "timestamp", "error_text", *columns]))
+    parsed = stored(feed_edits(feed_messages(spark, tables_dir), wanted, statuses=None, strict=strict), "checked-feed")
+    if not strict:
+        stored(_errors(parsed), "quarantine", quarantine)
+    return parsed
+
+
+def _errors(parsed: DataFrame) -> DataFrame:
+    errors = parsed.where(F.col("status").isin(*ERROR_STATUSES))
+    return errors.select("partition", "offset", "timestamp", "status", F.col("error_text").alias("text"))
+
+
+def feed_status_counts(
+    spark: SparkSession, tables_dir: str, quarantine: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Distinct messages per parse status; errors go to ``quarantine`` or, with ``strict``, stop the job."""
+    parsed = checked_feed(spark, tables_dir, [], quarantine, strict)
     return parsed.groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages with an error status, with their reason and text, set aside instead of stopping the feed."""
-    quarantined = feed_edits(
-        feed_messages(spark, tables_dir), ["partition", "offset", "timestamp", "status", "text"], statuses=ERROR_STATUSES
-    )
-    return quarantined.select("partition", "offset", "timestamp", "status", "text")
+def feed_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Messages with an error status, with their reason and text, in a folder of their own."""
+    columns = ["timestamp", "status", "error_text"]
+    return stored(_errors(feed_edits(feed_messages(spark, tables_dir), columns, statuses=ERROR_STATUSES)), "quarantine", target)
 
 
 def strict_edit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ok edits, but the job fails on the first malformed message."""
-    parsed = feed_edits(feed_messages(spark, tables_dir), FIELD_COLUMNS + ["status"], statuses=None)
-    return fail_on_errors(parsed).where(F.col("status") == "ok").select(*FIELD_COLUMNS)
+    return feed_edits(feed_messages(spark, tables_dir), FIELD_COLUMNS, strict=True).select(*FIELD_COLUMNS)
 
 
-def structured_edit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each ok edit in its fixed ``Edit{...}`` text form."""
-    edits = with_flags(
-        feed_edits(feed_messages(spark, tables_dir), FIELD_COLUMNS + ["raw"]), "flag_text"
-    )
+def edit_lines(edits: DataFrame) -> DataFrame:
+    """``partition, offset, line``: each edit in its fixed ``Edit{...}`` text form."""
     c = F.col
     line = edit_text_line(
         c("channel"), c("raw"), c("time_ms"), c("source"), c("title"), c("user_name"),
         c("flag_text"), c("diff_bytes"), c("diff_url"), c("summary"), c("flags"),
     )
-    return edits.select("partition", "offset", line.alias("line"))
+    return with_flags(edits, "flag_text").select("partition", "offset", line.alias("line"))
+
+
+def structured_edit_feed(spark: SparkSession, tables_dir: str, console: ConsoleSink | None = None) -> DataFrame:
+    """Each ok edit in its fixed text form, printed line by line."""
+    edits = feed_edits(feed_messages(spark, tables_dir), FIELD_COLUMNS + ["raw"])
+    return printed(edit_lines(edits), "structured-edit-feed", console)
 
 
 def unknown_envelope_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,21 +196,36 @@ def _with_lines(totals: DataFrame) -> DataFrame:
     return totals.select(*RUNNING_COLUMNS[:-1], count_line(F.col("running_total")).alias("line"))
 
 
-def user_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user window counts with one running total over all users."""
-    counts = window_counts(ok_window_edits(spark, tables_dir))
-    return _with_lines(window_user_running_total(counts))
+def _window_totals(
+    spark: SparkSession, tables_dir: str, job: str, threshold: int, output: str | None, topic: TopicSink | None,
+    console: ConsoleSink | None, quarantine: str | None,
+) -> DataFrame:
+    """Window counts above ``threshold`` with one running total, delivered to all sinks."""
+    parsed = checked_feed(spark, tables_dir, ["user_name", "channel"], quarantine)
+    counts = window_counts(parsed.where(F.col("status") == "ok")).where(F.col("edits") > threshold)
+    totals = _with_lines(window_user_running_total(counts))
+    return delivered(totals, job, order=["window_start", "user_name"], output=output, topic=topic, console=console)
 
 
-def edit_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship: per-user 5-second window counts and one global running total as ``Count: N``."""
-    return user_window_totals(spark, tables_dir)
+def edit_running_total(
+    spark: SparkSession, tables_dir: str, *, output: str | None = None, topic: TopicSink | None = None,
+    console: ConsoleSink | None = None, quarantine: str | None = None,
+) -> DataFrame:
+    """Flagship: per-user 5-second window counts and one global running total as ``Count: N``.
+
+    The lines are published to ``topic`` and printed, the rows kept in the folder
+    ``output``, and malformed messages set aside in ``quarantine``. Sinks that
+    aren't given are new folders below the shared checkpoint root.
+    """
+    return _window_totals(spark, tables_dir, "edit-running-total", 0, output, topic, console, quarantine)
 
 
-def burst_running_total(spark: SparkSession, tables_dir: str, threshold: int = 2) -> DataFrame:
+def burst_running_total(
+    spark: SparkSession, tables_dir: str, threshold: int = 2, *, output: str | None = None,
+    topic: TopicSink | None = None, console: ConsoleSink | None = None, quarantine: str | None = None,
+) -> DataFrame:
     """The flagship total over burst windows only (more than ``threshold`` edits)."""
-    counts = window_counts(ok_window_edits(spark, tables_dir)).where(F.col("edits") > threshold)
-    return _with_lines(window_user_running_total(counts))
+    return _window_totals(spark, tables_dir, "burst-running-total", threshold, output, topic, console, quarantine)
 
 
 def edit_total_since_restart(spark: SparkSession, tables_dir: str, restart_at: str | None = None) -> DataFrame:
@@ -194,7 +233,8 @@ def edit_total_since_restart(spark: SparkSession, tables_dir: str, restart_at: s
 
     Without ``restart_at`` the restart is put at the middle window of the feed.
     """
-    counts = window_counts(ok_window_edits(spark, tables_dir))
+    # Counted once: the default restart point and the totals both read the counts.
+    counts = stored(window_counts(ok_window_edits(spark, tables_dir)), "restart-counts")
     if restart_at is None:
         # One aggregate row: the middle of the feed's window range.
         bounds = counts.agg(
@@ -266,3 +306,14 @@ def flag_counts_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
         n("is_special").alias("special"),
         n("is_talk").alias("talk"),
     )
+
+
+def new_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editors of the live feed whom the archive has never seen, with their first edit."""
+    edits = feed_edits(feed_messages(spark, tables_dir), ["timestamp", "user_name", "channel", "title"])
+    place = F.struct("timestamp", "partition", "offset", "channel", "title")
+    users = edits.groupBy("user_name").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("edits"))
+    known = archive_edits(edit_archive(spark, tables_dir), ["user_name"]).select("user_name").distinct()
+    return users.join(known, "user_name", "left_anti").select(
+        "user_name", F.col("first.timestamp").alias("first_timestamp"), "first.channel", "first.title", "edits"
+    )

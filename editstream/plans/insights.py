@@ -10,6 +10,7 @@ from editstream.operators.classifier import edit_features, score_bot_edits, trai
 from editstream.operators.components import bipartite_components
 from editstream.operators.merge import upsert
 from editstream.operators.structure import feed_edits, with_flags
+from editstream.plans.delivery import stored
 from editstream.plans.tables import edit_archive, feed_messages
 from editstream.session import work_dir
 from editstream.sources.archive import ARCHIVE_KEY, archive_edits
@@ -21,15 +22,18 @@ ARCHIVE_COLUMNS = [
 
 
 def heavy_hitter_users(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """Users who make at least ``share`` of all ok edits in the feed, with their edit counts.
+    """Users who make at least ``share`` of all ok edits in the feed, with estimated edit counts.
 
-    One pass over the edits: counts per user are combined on the map side,
-    and the threshold comes from the sum of those counts.
+    One pass and one aggregate: a sketch of the most frequent users beside the number
+    of edits. The sketch never estimates too low, so no user is missed, and its error
+    stays far below a thousandth of all edits.
     """
     edits = feed_edits(feed_messages(spark, tables_dir), ["user_name"])
-    per_user = edits.groupBy("user_name").agg(F.count(F.lit(1)).alias("estimated_edits"))
-    total = per_user.agg(F.sum("estimated_edits").alias("n")).first()["n"] or 0
-    return per_user.where(F.col("estimated_edits") >= F.lit(share * total))
+    top = F.expr(f"approx_top_k(user_name, {int(2 / share)}, {max(10_000, int(100 / share))})")
+    found = edits.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.explode("top").alias("user"))
+    return found.where(F.col("user.count") >= share * F.col("n")).select(
+        F.col("user.item").alias("user_name"), F.col("user.count").alias("estimated_edits")
+    )
 
 
 def coeditor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,33 +44,29 @@ def coeditor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.join(sizes, "component").select("user_name", "component", "component_size")
 
 
-def edit_archive_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def edit_archive_merge(
+    spark: SparkSession, tables_dir: str, target: str | None = None, base: str | None = None
+) -> DataFrame:
     """Upsert the feed's ok edits into the archive, keyed by (partition, offset).
 
-    The merged archive is written as a new table to ``target``, which must not
-    exist yet (by default a fresh folder below the shared checkpoint root), and
-    returned as read back. Merging that table again with the same feed gives
-    the same rows.
+    The result is a new version of the archive in the folder ``target``, which must not
+    exist yet (by default a fresh one below the shared checkpoint root). ``base`` is an
+    earlier version to go on from; without it the captured archive is. Merging the same
+    feed into its own result changes no row.
     """
-    archive = archive_edits(edit_archive(spark, tables_dir)).select(*ARCHIVE_COLUMNS)
-    incoming = with_flags(
-        feed_edits(
-            feed_messages(spark, tables_dir),
-            ["timestamp", "channel", "raw", "time_ms", "source", "title", "user_name", "flag_text", "diff_bytes",
-             "diff_url", "summary"],
-        )
-    ).drop("topic")
-    merged = upsert(archive, incoming, ARCHIVE_KEY)
-    target = target or work_dir(spark, "edit-archive")
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    archive = spark.read.parquet(base) if base else archive_edits(edit_archive(spark, tables_dir))
+    columns = [c for c in ARCHIVE_COLUMNS if c not in ("partition", "offset", "flags")]
+    # Parsed once: the merge reads the incoming edits for their keys and for their rows.
+    incoming = stored(with_flags(feed_edits(feed_messages(spark, tables_dir), columns)).drop("topic"), "incoming-edits")
+    return stored(upsert(archive.select(*ARCHIVE_COLUMNS), incoming, ARCHIVE_KEY), "edit-archive", target)
 
 
 def _featured_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     edits = feed_edits(
         feed_messages(spark, tables_dir), ["timestamp", "user_name", "title", "summary", "diff_bytes"]
     )
-    return edit_features(edits)
+    # Parsed once: the features read the edits several times.
+    return edit_features(stored(edits, "classifier-edits"))
 
 
 def train_archive_bot_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> tuple[PipelineModel, str]:

@@ -1,6 +1,6 @@
 """Streaming jobs run over a replay of the captured topic.
 
-Each job replays ``feed_messages`` as a file stream (offset order per
+Each job replays a captured topic as a file stream (offset order per
 partition, one segment per micro-batch, a heartbeat at the end), runs the
 checkpointed stream to the end of the input and returns what its durable
 sink holds. The replay, checkpoint and output live in a fresh folder below
@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
-from editstream.plans.tables import feed_messages
+from editstream.operators.structure import classify_lines, parse_feed
+from editstream.plans.delimited import echo_lines
+from editstream.plans.feed import edit_lines
+from editstream.plans.tables import feed_messages, line_messages
 from editstream.session import work_dir
 from editstream.sources.topic import read_topic_stream
 from editstream.streaming.batch_state import read_committed
@@ -21,20 +24,23 @@ from editstream.streaming.jobs import (
     WINDOW_COLUMNS,
     FailurePlan,
     StreamPaths,
-    rows_dropped_as_late,
+    edit_clock,
     start_edit_running_total,
+    start_lines,
     start_message_counter,
     start_status_counts,
     start_window_counts,
+    status_totals,
 )
 from editstream.streaming.replay import replay_stream_path, write_topic_replay
 from editstream.streaming.sinks import ConsoleSink, TopicSink
 
 
-def _replay(spark: SparkSession, tables_dir: str, job: str, segments: int = 6) -> tuple[str, int]:
+def _replay(
+    spark: SparkSession, messages: DataFrame, job: str, segments: int = 6, lateness: str = "35 minutes"
+) -> tuple[str, int]:
     folder = work_dir(spark, job)
-    files = write_topic_replay(feed_messages(spark, tables_dir), f"{folder}/replay", segments=segments)
-    return folder, files
+    return folder, write_topic_replay(messages, f"{folder}/replay", segments=segments, heartbeat_after=lateness)
 
 
 def _source(spark: SparkSession, folder: str, files: int) -> DataFrame:
@@ -55,15 +61,19 @@ def _run_until_done(start, failure: FailurePlan | None) -> None:
             failure = None
 
 
-def _flagship(spark, tables_dir, job, *, threshold=None, failure=None, console_log=False, topic=False, segments=6):
-    folder, files = _replay(spark, tables_dir, job, segments)
+def _flagship(
+    spark, messages, job, *, threshold=None, failure=None, console_log=False, topic=False, segments=6,
+    lateness="35 minutes", **reading,
+):
+    folder, files = _replay(spark, messages, job, segments, lateness)
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/output")
     console = ConsoleSink(enabled=True, log=f"{folder}/console" if console_log else None)
     topic_sink = TopicSink(f"{folder}/topic") if topic else None
 
     def start(plan):
         return start_edit_running_total(
-            _source(spark, folder, files), paths, console=console, topic=topic_sink, threshold=threshold, failure=plan
+            _source(spark, folder, files), paths, console=console, topic=topic_sink, threshold=threshold, failure=plan,
+            lateness=lateness, **reading,
         )
 
     _run_until_done(start, failure)
@@ -73,7 +83,7 @@ def _flagship(spark, tables_dir, job, *, threshold=None, failure=None, console_l
 
 def edit_running_total_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """The flagship job as a checkpointed stream; returns the committed folder output."""
-    return _flagship(spark, tables_dir, "edit-running-total-stream", topic=True, segments=segments)[1]
+    return _flagship(spark, feed_messages(spark, tables_dir), "edit-running-total-stream", topic=True, segments=segments)[1]
 
 
 def edit_total_after_restart(
@@ -81,21 +91,21 @@ def edit_total_after_restart(
 ) -> DataFrame:
     """Stop the flagship stream between writing a batch and saving its total, restart, finish."""
     failure = FailurePlan(stop_batch, stop_step)
-    return _flagship(spark, tables_dir, "edit-total-after-restart", failure=failure, topic=True, segments=segments)[1]
+    return _flagship(spark, feed_messages(spark, tables_dir), "edit-total-after-restart", failure=failure, topic=True, segments=segments)[1]
 
 
 def burst_running_total_stream(spark: SparkSession, tables_dir: str, threshold: int = 2, segments: int = 6) -> DataFrame:
     """Running total of burst windows as a checkpointed stream, with one stop and restart."""
     failure = FailurePlan(min(3, segments - 1), "before_write")
     return _flagship(
-        spark, tables_dir, "burst-running-total-stream", threshold=threshold, failure=failure, topic=True,
+        spark, feed_messages(spark, tables_dir), "burst-running-total-stream", threshold=threshold, failure=failure, topic=True,
         segments=segments,
     )[1]
 
 
 def stream_fan_out(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """One running-total computation delivered to the console and to a topic folder."""
-    folder, _ = _flagship(spark, tables_dir, "stream-fan-out", console_log=True, topic=True, segments=segments)
+    folder, _ = _flagship(spark, feed_messages(spark, tables_dir), "stream-fan-out", console_log=True, topic=True, segments=segments)
     committed = StreamPaths(f"{folder}/checkpoint", f"{folder}/output").totals.committed(spark)
     console = spark.read.parquet(f"{folder}/console").join(committed, "batch_id", "left_semi").select(
         F.lit("console").alias("sink"), "window_start", "user_name", "line"
@@ -113,7 +123,7 @@ def stream_fan_out(spark: SparkSession, tables_dir: str, segments: int = 6) -> D
 
 
 def _counter(spark, tables_dir, job, failure=None, segments=6):
-    folder, files = _replay(spark, tables_dir, job, segments)
+    folder, files = _replay(spark, feed_messages(spark, tables_dir), job, segments)
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/output")
     topic = TopicSink(f"{folder}/topic")
 
@@ -139,28 +149,66 @@ def message_count_after_restart(spark: SparkSession, tables_dir: str, stop_batch
 def feed_status_counts_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """The feed check as a stream: status counts of distinct messages, errors quarantined.
 
-    The stream is stopped after half of the replay and started again on its
-    checkpoint, which must change no count.
+    The stream is stopped in the middle of the replay, after a batch has set its errors
+    aside and before it has counted, and started again on its checkpoint.
     """
-    folder, files = _replay(spark, tables_dir, "feed-status-counts-stream", segments)
+    folder, files = _replay(spark, feed_messages(spark, tables_dir), "feed-status-counts-stream", segments)
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/counts")
-    for trigger in ({"availableNow": True},):
-        source = _source(spark, folder, files)
-        for query in start_status_counts(source, paths, quarantine=f"{folder}/quarantine", trigger=trigger):
-            query.awaitTermination()
-    # A restart on the same checkpoint finds nothing new and keeps the counts.
-    for query in start_status_counts(_source(spark, folder, files), paths, quarantine=f"{folder}/quarantine"):
-        query.awaitTermination()
-    return spark.read.parquet(paths.output)
+
+    def start(plan):
+        return start_status_counts(_source(spark, folder, files), paths, quarantine=f"{folder}/quarantine", failure=plan)
+
+    _run_until_done(start, FailurePlan(segments // 2, "after_output"))
+    return status_totals(spark, paths.output)
 
 
 def user_window_counts_stream(
     spark: SparkSession, tables_dir: str, lateness: str = "10 seconds", segments: int = 6
 ) -> DataFrame:
-    """Per-user window counts as a stream with a short lateness allowance; late rows are dropped."""
-    folder, files = _replay(spark, tables_dir, "user-window-counts-stream", segments)
-    query = start_window_counts(_source(spark, folder, files), f"{folder}/output", f"{folder}/checkpoint", lateness=lateness)
-    query.awaitTermination()
-    dropped = rows_dropped_as_late(query)
-    spark.createDataFrame([(dropped,)], "rows_dropped_as_late bigint").write.mode("errorifexists").parquet(f"{folder}/metrics")
+    """Per-user window counts as a stream with a short lateness allowance; late rows are dropped and counted."""
+    folder, files = _replay(spark, feed_messages(spark, tables_dir), "user-window-counts-stream", segments, lateness)
+    start_window_counts(_source(spark, folder, files), f"{folder}/output", f"{folder}/checkpoint", lateness=lateness).awaitTermination()
     return spark.read.parquet(f"{folder}/output")
+
+
+def edit_running_total_edit_time_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
+    """The flagship stream on the edits' own clock, with the lateness that clock needs."""
+    return _flagship(
+        spark, feed_messages(spark, tables_dir), "edit-time-total-stream", topic=True, segments=segments,
+        lateness="55 minutes", clock=edit_clock(),
+    )[1]
+
+
+def delimited_running_total_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
+    """The flagship stream fed by the delimited topic, with one stop and restart."""
+    return _flagship(
+        spark, line_messages(spark, tables_dir), "delimited-total-stream", topic=True, segments=segments,
+        failure=FailurePlan(segments // 2, "after_output"), parse=classify_lines,
+    )[1]
+
+
+def _lines(spark: SparkSession, messages: DataFrame, job: str, to_lines, segments: int, once: bool = True) -> DataFrame:
+    folder = work_dir(spark, job)
+    # Lines need no window to close, so the replay ends without a heartbeat.
+    files = write_topic_replay(messages, f"{folder}/replay", segments=segments, heartbeat_after=None)
+    paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/lines")
+    start_lines(_source(spark, folder, files), paths, to_lines, once=once).awaitTermination()
+    return spark.read.parquet(paths.output).select("partition", "offset", "line")
+
+
+def structured_edit_feed_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
+    """The structured edit feed run live: each ok edit's line is printed as its message arrives."""
+
+    def to_lines(messages: DataFrame) -> DataFrame:
+        return edit_lines(parse_feed(messages).where(F.col("status") == "ok"))
+
+    return _lines(spark, feed_messages(spark, tables_dir), "structured-edit-feed-stream", to_lines, segments)
+
+
+def topic_echo_stream(spark: SparkSession, tables_dir: str, interpolate: bool = True, segments: int = 6) -> DataFrame:
+    """The topic echo run live: one labelled line per row read, repeats included."""
+
+    def to_lines(messages: DataFrame) -> DataFrame:
+        return echo_lines(messages, interpolate)
+
+    return _lines(spark, line_messages(spark, tables_dir), "topic-echo-stream", to_lines, segments, once=False)

@@ -82,21 +82,6 @@ def read_topic_stream(
     return reader.format(fmt).load(source)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that came out with fewer partitions than cores.
-
-    A large table arrives in many splits and is left alone; a table stored as
-    a few large row groups would otherwise be parsed by a few tasks while the
-    rest of the cluster waits. Streaming frames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 

@@ -9,16 +9,17 @@ checkpoint resumes with the same read position and the same total.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from editstream.functions.render import count_line
 from editstream.operators.running import offset_bucket, running_total, window_user_running_total
-from editstream.operators.structure import parse_feed, status_code
-from editstream.functions.envelope import ERROR_STATUSES, STATUSES
+from editstream.functions.envelope import ERROR_STATUSES
+from editstream.operators.structure import parse_feed
 from editstream.sources.topic import MESSAGE_KEY
 from editstream.streaming.batch_state import BatchTotals
 from editstream.streaming.replay import is_heartbeat
@@ -56,6 +57,11 @@ class StreamPaths:
     def totals(self) -> BatchTotals:
         return BatchTotals(f"{self.checkpoint.rstrip('/')}/_totals")
 
+    @property
+    def late_rows(self) -> str:
+        """Folder with the number of rows dropped as late, by batch; absent while there are none."""
+        return f"{self.checkpoint.rstrip('/')}/_late_rows"
+
 
 def deduplicated_messages(messages: DataFrame, lateness: str) -> DataFrame:
     """Stream messages with a watermark and repeated reads removed.
@@ -66,21 +72,85 @@ def deduplicated_messages(messages: DataFrame, lateness: str) -> DataFrame:
     return messages.withWatermark("timestamp", lateness).dropDuplicates([*MESSAGE_KEY, "timestamp"])
 
 
-def windowed_user_counts(messages: DataFrame, lateness: str = "35 minutes", seconds: int = 5) -> DataFrame:
+def arrived_once(messages: DataFrame, horizon: str = "2 hours") -> DataFrame:
+    """Stream messages with repeated reads removed, however old the messages are.
+
+    Repeats are told by when they arrive, not by the message timestamp, so no message
+    is left out for being late. A repeat that arrives more than ``horizon`` after the
+    first read counts as a new message.
+    """
+    arriving = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return arriving.dropDuplicatesWithinWatermark(MESSAGE_KEY).drop("_arrived")
+
+
+def edit_clock(within_ms: int = 600_000) -> Column:
+    """The edit's own time where it lies near the message timestamp, else the timestamp."""
+    stamp = F.floor(F.unix_micros("timestamp") / 1000)
+    near = (F.col("time_ms") != 0) & (F.abs(F.col("time_ms") - stamp) <= within_ms)
+    return F.when(near, F.timestamp_millis(F.col("time_ms"))).otherwise(F.col("timestamp"))
+
+
+def windowed_user_counts(
+    messages: DataFrame, lateness: str = "35 minutes", seconds: int = 5,
+    parse: Callable[[DataFrame], DataFrame] = parse_feed, clock: Column | None = None,
+) -> DataFrame:
     """Per-user tumbling-window counts of ok edits, emitted when a window closes.
 
-    Messages that are not ok edits have a null ``user_name`` and fall in a
-    group that is dropped when emitted, so no filter is needed before the
-    aggregate (a filter there would be pushed below the watermark, and the
-    end-of-input heartbeat would never move it).
+    ``parse`` turns messages into rows with ``channel`` and ``user_name``. Messages
+    that are not ok edits have a null ``user_name`` and fall in a group that is
+    dropped when emitted, so no filter is needed before the aggregate (a filter
+    there would be pushed below the watermark, and the end-of-input heartbeat would
+    never move it). ``clock`` is computed from the parsed row; by default it is the
+    message timestamp.
     """
-    parsed = parse_feed(deduplicated_messages(messages, lateness))
-    return parsed.groupBy(F.window("timestamp", f"{seconds} seconds"), "user_name").agg(
-        F.min_by("channel", F.struct("timestamp", "partition", "offset")).alias("channel"),
+    if clock is None:
+        parsed = parse(deduplicated_messages(messages, lateness)).withColumn("clock", F.col("timestamp"))
+    else:
+        parsed = parse(messages).withColumn("clock", clock).withWatermark("clock", lateness)
+        parsed = parsed.dropDuplicates([*MESSAGE_KEY, "clock"])
+    return parsed.groupBy(F.window("clock", f"{seconds} seconds"), "user_name").agg(
+        F.min_by("channel", F.struct("clock", "partition", "offset")).alias("channel"),
         F.count(F.lit(1)).alias("edits"),
     )
 
 
+class LateRows(StreamingQueryListener):
+    """Keeps, per batch, how many rows a stream dropped as late, in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.run = spark, folder.rstrip("/"), None
+
+    def watch(self, query: StreamingQuery) -> StreamingQuery:
+        self.run = str(query.runId)
+        return query
+
+    def save(self, batch_id: int, dropped: int) -> None:
+        rows = self.spark.createDataFrame([(dropped,)], "rows_dropped_as_late bigint")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        if dropped and str(progress.runId) == self.run:
+            self.save(progress.batchId, dropped)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self.run:
+            self.spark.streams.removeListener(self)
+
+
+def _started_with_late_rows(spark: SparkSession, folder: str, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    late = LateRows(spark, folder)
+    spark.streams.addListener(late)
+    return late.watch(start())
+
+
 @dataclass
 class RunningTotalWriter:
     """``foreachBatch`` body of the flagship: running total with a saved carry.
@@ -104,6 +174,19 @@ class RunningTotalWriter:
         # starts again from zero, as a counter without saved state does.
         return self.paths.totals.carry(spark, batch_id) if self.durable else self._memory
 
+    def _deliver(self, rows: DataFrame, carry: int, batch_id: int) -> None:
+        total = F.col("running_total") + F.lit(carry)
+        numbered = window_user_running_total(rows, materialize=False).withColumn("running_total", total)
+        out = numbered.select(*WINDOW_COLUMNS[:-1], count_line(F.col("running_total")).alias("line"))
+        out = out.orderBy("window_start", "user_name").persist()  # so that the lines rise
+        out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{self.paths.output.rstrip('/')}/batch_id={batch_id}"
+        )
+        self.console.write(out.select("line", *WINDOW_COLUMNS[:2]), batch_id)
+        if self.topic is not None:
+            self.topic.write(out, batch_id)
+        out.unpersist()
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(F.col("user_name").isNotNull()).select(
@@ -116,23 +199,14 @@ class RunningTotalWriter:
             if self.failure:
                 self.failure.check(batch_id, "before_write")
             carry = self._carry(spark, batch_id)
-            numbered = window_user_running_total(rows, materialize=False)
-            out = numbered.select(
-                "window_start", "user_name", "channel", "edits",
-                (F.col("running_total") + F.lit(carry)).alias("running_total"),
-            ).withColumn("line", count_line(F.col("running_total"))).persist()
-            out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{self.paths.output.rstrip('/')}/batch_id={batch_id}"
-            )
-            self.console.write(out.select("line", *WINDOW_COLUMNS[:2]), batch_id)
-            if self.topic is not None:
-                self.topic.write(out, batch_id)
+            added = int(rows.agg(F.sum("edits").alias("n")).first()["n"] or 0)
+            # A batch that closes no window has nothing to number or deliver.
+            if added or batch_id == 0:
+                self._deliver(rows, carry, batch_id)
             if self.failure:
                 self.failure.check(batch_id, "after_output")
-            added = rows.agg(F.sum("edits").alias("n")).first()["n"] or 0
-            self.paths.totals.save(spark, batch_id, carry + int(added))
-            self._memory = carry + int(added)
-            out.unpersist()
+            self.paths.totals.save(spark, batch_id, carry + added)
+            self._memory = carry + added
             if self.failure:
                 self.failure.check(batch_id, "after_total")
         finally:
@@ -150,6 +224,8 @@ def start_edit_running_total(
     trigger: dict | None = None,
     failure: FailurePlan | None = None,
     durable: bool = True,
+    parse: Callable[[DataFrame], DataFrame] = parse_feed,
+    clock: Column | None = None,
 ) -> StreamingQuery:
     """Start the flagship stream: per-user window counts and one durable running total.
 
@@ -157,17 +233,20 @@ def start_edit_running_total(
     :func:`editstream.sources.topic.read_topic_stream`). ``threshold`` keeps
     only bursts (windows with more edits than it) before the total.
     ``durable=False`` keeps the total in memory only, so it starts again from
-    zero when the job restarts. ``trigger`` defaults to ``availableNow``.
+    zero when the job restarts. ``trigger`` defaults to ``availableNow``. ``parse``
+    reads another feed (:func:`editstream.operators.structure.classify_lines` the
+    delimited one) and ``clock`` sets another clock (see :func:`edit_clock`). Rows
+    dropped as late are reported per batch in ``paths.late_rows``.
     """
-    windows = windowed_user_counts(messages, lateness)
+    windows = windowed_user_counts(messages, lateness, parse=parse, clock=clock)
     writer = RunningTotalWriter(paths, console or ConsoleSink(), topic, threshold, failure, durable)
-    return (
+    stream = (
         windows.writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(writer)
-        .start()
     )
+    return _started_with_late_rows(messages.sparkSession, paths.late_rows, stream.start)
 
 
 @dataclass
@@ -211,12 +290,16 @@ def start_message_counter(
     paths: StreamPaths,
     *,
     topic: TopicSink | None = None,
-    lateness: str = "35 minutes",
+    horizon: str = "2 hours",
     trigger: dict | None = None,
     failure: FailurePlan | None = None,
 ) -> StreamingQuery:
-    """Start the message counter: every distinct message gets the next ``Count: k``."""
-    distinct = deduplicated_messages(messages, lateness).select(*MESSAGE_KEY)
+    """Start the message counter: every distinct message gets the next ``Count: k``.
+
+    Any topic will do, the delimited one included. Late messages count too; see
+    :func:`arrived_once` for ``horizon``.
+    """
+    distinct = arrived_once(messages, horizon).select(*MESSAGE_KEY)
     return (
         distinct.writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
@@ -226,51 +309,93 @@ def start_message_counter(
     )
 
 
+@dataclass
+class StatusWriter:
+    """``foreachBatch`` body of the feed check: counts and errors of each batch."""
+
+    output: str
+    quarantine: str
+    failure: FailurePlan | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.failure:
+            self.failure.check(batch_id, "before_write")
+        rows = batch.where(~is_heartbeat()).persist()
+        try:
+            errors = rows.where(F.col("status").isin(*ERROR_STATUSES))
+            errors.select("partition", "offset", "timestamp", "status", F.col("error_text").alias("text")).write.mode(
+                "overwrite"
+            ).parquet(f"{self.quarantine.rstrip('/')}/batch_id={batch_id}")
+            if self.failure:
+                self.failure.check(batch_id, "after_output")
+            rows.groupBy("status").agg(F.count(F.lit(1)).alias("messages")).write.mode("overwrite").parquet(
+                f"{self.output.rstrip('/')}/batch_id={batch_id}"
+            )
+        finally:
+            rows.unpersist()
+
+
 def start_status_counts(
     messages: DataFrame,
     paths: StreamPaths,
     *,
-    quarantine: str | None = None,
-    lateness: str = "35 minutes",
+    quarantine: str,
+    horizon: str = "2 hours",
     trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Start the feed check: status counts kept up to date, errors set aside.
+    failure: FailurePlan | None = None,
+) -> StreamingQuery:
+    """Start the feed check: each message is parsed once, counted by status, and set aside if malformed.
 
-    Counts are aggregated state written whole after every batch (complete
-    mode, one small row per status). ``quarantine``, when given, is a folder
-    that receives the error messages through an exactly-once file sink.
+    Every batch writes its own counts and errors, replacing those of an interrupted
+    attempt; :func:`status_totals` sums them up. Late messages count too; see
+    :func:`arrived_once` for ``horizon``.
     """
-    parsed = parse_feed(deduplicated_messages(messages, lateness))
-    codes = parsed.select(status_code(F.col("status")).alias("_code"), F.col("partition"))
-    counts = codes.groupBy("_code").agg(F.count(F.when(~is_heartbeat(), 1)).alias("messages"))
-
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
-        names = F.element_at(F.array(*[F.lit(s) for s in STATUSES]), F.col("_code") + 1)
-        batch.where(F.col("messages") > 0).select(names.alias("status"), "messages").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(paths.output)
-
-    trig = trigger or {"availableNow": True}
-    queries = [
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{paths.checkpoint.rstrip('/')}/counts")
-        .trigger(**trig)
-        .foreachBatch(write_counts)
+    parsed = parse_feed(arrived_once(messages, horizon)).select("partition", "offset", "timestamp", "status", "error_text")
+    return (
+        parsed.writeStream.outputMode("append")
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .foreachBatch(StatusWriter(paths.output, quarantine, failure))
         .start()
-    ]
-    if quarantine:
-        errors = parsed.where(F.col("status").isin(*ERROR_STATUSES) & ~is_heartbeat()).select(
-            "partition", "offset", "timestamp", "status", "text"
-        )
-        queries.append(
-            errors.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", quarantine)
-            .option("checkpointLocation", f"{paths.checkpoint.rstrip('/')}/quarantine")
-            .trigger(**trig)
-            .start()
-        )
-    return queries
+    )
+
+
+def status_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Messages per status over all batches so far."""
+    return spark.read.parquet(output).groupBy("status").agg(F.sum("messages").alias("messages"))
+
+
+def start_lines(
+    messages: DataFrame,
+    paths: StreamPaths,
+    to_lines: Callable[[DataFrame], DataFrame],
+    *,
+    console: ConsoleSink | None = None,
+    once: bool = True,
+    horizon: str = "2 hours",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start a feed of text lines: each message is turned into its line and printed as it arrives.
+
+    ``to_lines`` gives ``partition, offset, line``. With ``once`` a range that is read
+    twice gives each line once (see :func:`arrived_once`). Lines are kept per batch
+    in ``paths.output``.
+    """
+    console = console or ConsoleSink()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{paths.output.rstrip('/')}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        console.write(batch.sparkSession.read.schema(batch.schema).parquet(folder), batch_id)
+
+    return (
+        to_lines(arrived_once(messages, horizon) if once else messages)
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .foreachBatch(write)
+        .start()
+    )
 
 
 def start_window_counts(
@@ -283,8 +408,8 @@ def start_window_counts(
 ) -> StreamingQuery:
     """Per-user window counts with a short lateness allowance, to a file sink.
 
-    Rows later than the allowance behind the watermark are dropped by Spark
-    and show up as ``numRowsDroppedByWatermark`` in the query progress.
+    Rows later than the allowance behind the watermark are dropped by Spark and
+    counted per batch (see :class:`LateRows`).
     """
     windows = windowed_user_counts(messages, lateness)
     rows = windows.where(F.col("user_name").isNotNull()).select(
@@ -294,21 +419,11 @@ def start_window_counts(
         "channel",
         "edits",
     )
-    return (
+    stream = (
         rows.writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
-
-
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped for lateness, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+    return _started_with_late_rows(messages.sparkSession, StreamPaths(checkpoint, output).late_rows, stream.start)

@@ -32,17 +32,18 @@ def write_topic_replay(
     folder: str,
     *,
     segments: int = 6,
-    files_per_segment: int = 1,
-    heartbeat_after_seconds: int | None = 3600,
+    files_per_segment: int = 8,
+    heartbeat_after: str | None = "35 minutes",
 ) -> int:
     """Write ``messages`` to ``folder`` as ``segments`` offset-ordered segments.
 
     ``folder`` must be new: the writer adds files and never replaces any.
 
     Returns the number of files per segment, which is the
-    ``maxFilesPerTrigger`` that replays one segment per micro-batch. With
-    ``heartbeat_after_seconds`` set, a heartbeat timestamped that long after
-    the last message is written last.
+    ``maxFilesPerTrigger`` that replays about one segment per micro-batch; large
+    captures need more files, as each is written and read by one task. With
+    ``heartbeat_after`` set to the lateness allowance of the stream, a heartbeat
+    timestamped an hour beyond it is written last, so every window closes.
     """
     spark = messages.sparkSession
     cols = [f.name for f in TOPIC_SCHEMA.fields]
@@ -62,14 +63,14 @@ def write_topic_replay(
     for k in range(segments):
         # Segments are written in order, so their files' modification times rise.
         part = staged.where(F.col("_segment") == k).select(*cols)
-        part.coalesce(files_per_segment).write.mode("append").parquet(stream_path)
-    if heartbeat_after_seconds is not None:
+        part.repartition(files_per_segment).write.mode("append").parquet(stream_path)
+    if heartbeat_after is not None:
         last = messages.agg(F.max("timestamp").alias("t"), F.first("topic", ignorenulls=True).alias("topic"))
         beat = last.select(
             F.col("topic"),
             F.lit(HEARTBEAT_PARTITION).alias("partition"),
             F.lit(0).cast("bigint").alias("offset"),
-            (F.col("t") + F.expr(f"INTERVAL {heartbeat_after_seconds} SECONDS")).alias("timestamp"),
+            (F.col("t") + F.expr(f"INTERVAL {heartbeat_after}") + F.expr("INTERVAL 1 HOUR")).alias("timestamp"),
             F.lit(0).alias("timestamp_type"),
             F.lit(None).cast("binary").alias("key"),
             F.lit(None).cast("binary").alias("value"),

@@ -24,11 +24,13 @@ class ConsoleSink:
     def write(self, lines: DataFrame, batch_id: int, line_col: str = "line") -> None:
         if self.enabled:
             # Defined here so that it travels by value to the executors.
-            def print_partition(rows) -> None:
-                for row in rows:
-                    print(row[0])
+            def print_lines(batches):
+                for batch in batches:
+                    if batch.num_rows:
+                        print("\n".join(map(str, batch.column(0).to_pylist())), flush=True)
+                yield from ()
 
-            lines.select(line_col).foreachPartition(print_partition)
+            lines.select(line_col).mapInArrow(print_lines, "line string").write.format("noop").mode("overwrite").save()
         if self.log:
             lines.write.mode("overwrite").parquet(f"{self.log.rstrip('/')}/batch_id={batch_id}")
 

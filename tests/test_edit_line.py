@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from pyspark.sql import functions as F
 
 from editstream.functions.edit_line import EDIT_LINE_PATTERN, edit_line_groups, with_edit_line_groups
@@ -44,3 +47,25 @@ def test_fast_extraction_equals_plain_search(spark, odd_dir):
     differ = checked.where(~F.col("fast").eqNullSafe(F.col("plain")) | ~F.col("one_pass").eqNullSafe(F.col("plain")))
     assert differ.count() == 0
     assert checked.count() > len(ODD_LINES)
+
+
+def test_random_lines_equal_plain_search(spark):
+    rng = random.Random(11)
+    parts = ["[[", "]]", " ", " * ", "(", ")", "+", "-", "5", "12", "x", "é", "*", "] ", "[[a]] ", "M ", "u", " * (+3) ", "(+", "]] ", "\t", "\u2028"]
+    lines = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(10_000)]
+    lines += [f"[[{rng.choice(parts)}]] {rng.choice(parts)} u{rng.choice(parts)} * {rng.choice(parts)} * ({rng.choice(parts)}{rng.choice(parts)}) {''.join(rng.choices(parts, k=9))}" for _ in range(20_000)]
+    df = spark.createDataFrame([(line,) for line in lines], "raw string")
+    checked = with_edit_line_groups(df, "raw", "fast").select("raw", "fast", plain_groups(F.col("raw")).alias("plain"))
+    assert checked.where(~F.col("fast").eqNullSafe(F.col("plain"))).limit(3).collect() == []
+    assert checked.where(F.col("fast").isNotNull()).count() > 5000
+
+
+def test_brackets_in_long_summaries_cost_little(spark):
+    def seconds(end):
+        df = spark.range(0, 2000, 1, 4).select(F.concat(F.lit("[[a]] M u * v * (+5) "), F.repeat(F.lit("word "), 1200), F.lit(end)).alias("raw"))
+        start = time.perf_counter()
+        assert with_edit_line_groups(df).where(F.col("_g")[4] == "5").count() == 2000
+        return time.perf_counter() - start
+
+    seconds("")
+    assert seconds("(see [[talk]] * x)") < 5 * seconds("") + 1

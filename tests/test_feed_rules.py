@@ -205,6 +205,9 @@ def test_strict_json_edge_cases(spark):
         f'  {{"raw":"{line}"}}\n': "ok",
         f'{{"raw":"{line}"}}{{"b":1}}': "bad_json",
         f'{{"raw":"{line}"}} x': "bad_json",
+        f'{{"raw":"{line}"}}]}}': "bad_json",
+        f'{{"raw":"{line}"}}}}': "bad_json",
+        f'{{"raw":"{line}"}}]junk[{{"a":1}}': "bad_json",
         f'{{"raw":"{line}"}},{{"raw":"{line}"}}': "bad_json",
         f"{{'raw':'{line}'}}": "bad_json",
         f'{{"raw":"{line}","time":NaN}}': "bad_json",
@@ -222,7 +225,7 @@ def test_strict_json_edge_cases(spark):
                                      "timestamp_type int, key binary, value binary")
     got = {r["offset"]: r["status"] for r in parse_feed(df).select("offset", "status").collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
-    times = parse_feed(df).where(F.col("offset") == 8).select("time_ms").first()
+    times = parse_feed(df).where(F.col("offset") == 11).select("time_ms").first()
     assert times["time_ms"] == 12
 
 

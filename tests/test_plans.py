@@ -3,6 +3,8 @@ and results that do not depend on how many shuffle partitions there are."""
 
 from __future__ import annotations
 
+from editstream.operators.running import window_user_running_total
+from editstream.operators.windows import window_counts
 from editstream.plans import archive, feed, topics
 
 
@@ -11,7 +13,7 @@ def plan_text(df) -> str:
 
 
 def test_flagship_plan_stays_in_the_jvm(spark, sf001_dir):
-    df = feed.edit_running_total(spark, sf001_dir)
+    df = window_user_running_total(window_counts(feed.ok_window_edits(spark, sf001_dir)))
     df.collect()
     plan = plan_text(df)
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):

@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+import time
+
 import pytest
 
-from editstream.plans import feed, streams
+from editstream.plans import delimited, feed, streams
+from editstream.sources.topic import TOPIC_SCHEMA, read_topic_stream
+from editstream.streaming.batch_state import read_committed
+from editstream.streaming.jobs import (
+    StreamPaths,
+    start_edit_running_total,
+    start_message_counter,
+    start_status_counts,
+    start_window_counts,
+    status_totals,
+)
+from editstream.streaming.replay import replay_stream_path, write_topic_replay
+from editstream.streaming.sinks import TopicSink
 
 
 def ordered(pdf):
@@ -84,7 +100,7 @@ def test_stream_survives_a_killed_process(spark, sf001_dir, tmp_path):
     from editstream.streaming.replay import replay_stream_path, write_topic_replay
     from editstream.streaming.sinks import ConsoleSink
 
-    write_topic_replay(feed_messages(spark, sf001_dir), str(tmp_path / "replay"), segments=8)
+    write_topic_replay(feed_messages(spark, sf001_dir), str(tmp_path / "replay"), segments=8, files_per_segment=1)
     paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
     env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]))
     child = subprocess.Popen(
@@ -114,7 +130,7 @@ def test_unsaved_stream_total_starts_again_after_restart(spark, tiny_dir, tmp_pa
     from editstream.streaming.replay import replay_stream_path, write_topic_replay
     from editstream.streaming.sinks import ConsoleSink
 
-    write_topic_replay(feed_messages(spark, tiny_dir), str(tmp_path / "replay"), segments=4)
+    write_topic_replay(feed_messages(spark, tiny_dir), str(tmp_path / "replay"), segments=4, files_per_segment=1)
     paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
 
     def run(failure):
@@ -134,12 +150,75 @@ def test_unsaved_stream_total_starts_again_after_restart(spark, tiny_dir, tmp_pa
     assert after["running_total"].max() < flagship["running_total"].max()
 
 
-def test_window_count_stream_drops_only_late_rows(spark, tiny_dir):
-    batch = ordered(feed.user_window_counts(spark, tiny_dir).toPandas())
-    generous = ordered(streams.user_window_counts_stream(spark, tiny_dir, lateness="40 minutes", segments=3).toPandas())
-    assert generous.equals(batch[generous.columns])
-    short = streams.user_window_counts_stream(spark, tiny_dir, segments=3).toPandas()
-    assert short["edits"].sum() <= batch["edits"].sum()
-    assert set(map(tuple, short[["window_start", "user_name"]].values.tolist())) <= set(
-        map(tuple, batch[["window_start", "user_name"]].values.tolist())
-    )
+def made_up_messages(spark, minutes):
+    """One edit per entry, made up for the tests, ``minutes`` after noon; offsets follow the list."""
+    start = datetime.datetime(2024, 5, 1, 12, tzinfo=datetime.UTC)
+    rows = [
+        ("t", 0, i, start + datetime.timedelta(minutes=m), 0, None, f'{{"raw":"[[P]] M u * user{i} * (+1) s"}}'.encode())
+        for i, m in enumerate(minutes)
+    ]
+    return spark.createDataFrame(rows, TOPIC_SCHEMA)
+
+
+def replayed(spark, messages, tmp_path, **options):
+    files = write_topic_replay(messages, str(tmp_path / "replay"), files_per_segment=1, **options)
+    return read_topic_stream(spark, replay_stream_path(str(tmp_path / "replay")), max_files_per_trigger=files)
+
+
+def test_counters_keep_very_late_messages_and_drop_repeats(spark, tmp_path):
+    minutes = [0, 50, 100, 101, 102, 103, 104, 105, 1, 106]
+    messages = made_up_messages(spark, minutes)
+    source = replayed(spark, messages.union(messages.where("offset > 5")), tmp_path, segments=5)
+    paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+    start_message_counter(source, paths).awaitTermination()
+    assert sorted(r.count_n for r in read_committed(spark, paths.output, paths.totals).collect()) == list(range(1, 11))
+    paths = StreamPaths(str(tmp_path / "checkpoint2"), str(tmp_path / "output2"))
+    start_status_counts(source, paths, quarantine=str(tmp_path / "errors")).awaitTermination()
+    assert [tuple(r) for r in status_totals(spark, paths.output).collect()] == [("ok", 10)]
+
+
+def test_long_allowance_closes_the_last_windows(spark, tiny_dir):
+    batch = feed.user_window_counts(spark, tiny_dir).toPandas()
+    streamed = streams.user_window_counts_stream(spark, tiny_dir, lateness="2 hours", segments=3).toPandas()
+    assert ordered(streamed).equals(ordered(batch)[streamed.columns])
+
+
+def test_short_allowance_drops_late_rows_and_reports_them(spark, tmp_path):
+    # The edit of minute 0 comes two batches after the one of minute 60.
+    source = replayed(spark, made_up_messages(spark, [50, 60, 61, 62, 0, 63]), tmp_path, segments=6, heartbeat_after="10 seconds")
+    paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+    start_window_counts(source, paths.output, paths.checkpoint, lateness="10 seconds").awaitTermination()
+    assert sorted(r.user_name for r in spark.read.parquet(paths.output).collect()) == ["user0", "user1", "user2", "user3", "user5"]
+    deadline = time.time() + 30
+    while not os.path.isdir(paths.late_rows) and time.time() < deadline:
+        time.sleep(0.5)  # progress is reported after the batch
+    time.sleep(2)
+    assert spark.read.parquet(paths.late_rows).agg({"rows_dropped_as_late": "sum"}).first()[0] == 1
+
+
+def test_other_feeds_as_streams_equal_their_batches(spark, tiny_dir):
+    for batch, stream, keys in (
+        (delimited.delimited_running_total, streams.delimited_running_total_stream, ["window_start", "user_name"]),
+        (feed.structured_edit_feed, streams.structured_edit_feed_stream, ["partition", "offset"]),
+        (delimited.topic_echo, streams.topic_echo_stream, ["partition", "offset"]),
+    ):
+        expected, found = (job(spark, tiny_dir).toPandas().sort_values(keys).reset_index(drop=True) for job in (batch, lambda *a, s=stream: s(*a, segments=3)))
+        assert found.equals(expected[found.columns]), stream.__name__
+
+
+def test_edit_time_stream_counts_every_edit(spark, tiny_dir):
+    rows = ordered(streams.edit_running_total_edit_time_stream(spark, tiny_dir, segments=3).toPandas())
+    assert rows["running_total"].tolist() == rows["edits"].cumsum().tolist()
+    assert rows["edits"].sum() == feed.edit_fields(spark, tiny_dir).count()
+
+
+def test_published_lines_rise(spark, tmp_path):
+    source = replayed(spark, made_up_messages(spark, [0, 1, 2, 3, 4, 5, 6, 7]), tmp_path, segments=2)
+    topic = TopicSink(str(tmp_path / "topic"))
+    paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+    start_edit_running_total(source, paths, topic=topic).awaitTermination()
+    lines = []
+    for folder in sorted((tmp_path / "topic").iterdir(), key=lambda p: int(p.name.split("=")[1])):
+        for part in sorted(folder.glob("part-*")):
+            lines += [r.value.decode() for r in spark.read.parquet(str(part)).collect()]
+    assert lines == [f"Count: {n}" for n in range(1, 9)]
