@@ -98,19 +98,21 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     name, seen = None, {}  # the different runs of the current name, with their least document id
     for batch in batches:
         ids, keys, at, names, runs = (batch[c].to_pylist() for c in ("id", "text_key", "at", "name", "run"))
-        out, groups, fresh = [], [seen], []
+        out, fresh = [], []
         for row in range(len(ids)):
             if names[row] != name:
                 name, seen = names[row], {}
-                groups.append(seen)
             first = seen.setdefault(runs[row], ids[row])
             if first < ids[row]:
                 out.append((ids[row], keys[row], at[row], at[row] + len(runs[row])))
             else:
                 fresh.append((row, seen))
-        fresh = [row for row, group in fresh if len(group) > 1]
+        # Ids come in order: a name's first one has no earlier document to be compared with.
+        fresh = [(row, group) for row, group in fresh if next(iter(group.values())) < ids[row]]
         if fresh:
-            strings = [(run, first) for group in groups if len(group) > 1 for run, first in group.items()]
+            rivals = {id(group): group for _, group in fresh}.values()
+            fresh = [row for row, _ in fresh]
+            strings = [(run, first) for group in rivals for run, first in group.items()]
             index = RunIndex([s[0] for s in strings], np.array([s[1] for s in strings], np.int64), LENGTH)
             firsts = index.first_owners([runs[row] for row in fresh], np.iinfo(np.int64).max)
             for row, owners in zip(fresh, firsts, strict=True):
