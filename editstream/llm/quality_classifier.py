@@ -65,8 +65,12 @@ def features(text: bytes | None, lexicon: dict[bytes, float]) -> list[float]:
     return [math.sqrt(min(x, 1.0)) for x in shares] + [1 / n, sum(found[:3])]
 
 
-def learn_lexicon(docs: DataFrame, least: int = 5, size: int = 5000) -> dict[bytes, float]:
-    """Words of ``docs(text, bad)`` in far more unwanted than wanted texts, with their log odds."""
+def learn_lexicon(docs: DataFrame, least: int = 5, share: float = 0.007, size: int = 5000) -> dict[bytes, float]:
+    """Words of ``docs(text, bad)`` in far more unwanted than wanted texts, with their log odds.
+
+    A word must be in ``least`` unwanted texts and in a ``share`` of them, so that rare
+    words which only happened to be there don't count.
+    """
 
     def count(batches):
         for batch in batches:
@@ -80,11 +84,11 @@ def learn_lexicon(docs: DataFrame, least: int = 5, size: int = 5000) -> dict[byt
     good, bad = docs.agg(F.sum(1 - F.col("bad")), F.sum("bad")).first()
     words = docs.mapInArrow(count, "word binary, good bigint, bad bigint").groupBy("word").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    telling = words.where(F.col("bad") >= least).withColumn("odds", odds).where(F.col("odds") > math.log(10))
+    telling = words.where(F.col("bad") >= max(least, share * bad)).withColumn("odds", odds).where(F.col("odds") > math.log(10))
     return {bytes(r.word): r.odds for r in telling.orderBy(F.desc("odds"), "word").limit(size).collect()}
 
 
-def fit_evidence(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 10_000) -> Evidence:
+def fit_evidence(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 20_000) -> Evidence:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has the document id and ``bad``, 1 for unwanted documents.
