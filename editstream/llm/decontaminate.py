@@ -17,7 +17,6 @@ documents are each judged, and extra columns are carried or ignored untouched.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
