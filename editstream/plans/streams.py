@@ -25,6 +25,7 @@ from editstream.streaming.jobs import (
     FailurePlan,
     StreamPaths,
     edit_clock,
+    punctual_counts,
     start_edit_running_total,
     start_lines,
     start_message_counter,
@@ -162,13 +163,25 @@ def feed_status_counts_stream(spark: SparkSession, tables_dir: str, segments: in
     return status_totals(spark, paths.output)
 
 
+def _window_counts(spark: SparkSession, tables_dir: str, job: str, lateness: str, segments: int) -> tuple[StreamPaths, str]:
+    folder = work_dir(spark, job)
+    files = write_topic_replay(feed_messages(spark, tables_dir), f"{folder}/replay", segments=segments, heartbeat_after=None)
+    paths, late = StreamPaths(f"{folder}/checkpoint", f"{folder}/output"), f"{folder}/late"
+    start_window_counts(_source(spark, folder, files), paths, late=late, lateness=lateness).awaitTermination()
+    return paths, late
+
+
 def user_window_counts_stream(
-    spark: SparkSession, tables_dir: str, lateness: str = "10 seconds", segments: int = 6
+    spark: SparkSession, tables_dir: str, lateness: str = "5 seconds", segments: int = 6
 ) -> DataFrame:
-    """Per-user window counts as a stream with a short lateness allowance; late rows are dropped and counted."""
-    folder, files = _replay(spark, feed_messages(spark, tables_dir), "user-window-counts-stream", segments, lateness)
-    start_window_counts(_source(spark, folder, files), f"{folder}/output", f"{folder}/checkpoint", lateness=lateness).awaitTermination()
-    return spark.read.parquet(f"{folder}/output")
+    """Per-user window counts as a stream with a short lateness allowance; late edits are dropped and listed."""
+    return punctual_counts(spark, _window_counts(spark, tables_dir, "user-window-counts-stream", lateness, segments)[0].output)
+
+
+def late_rows_report(spark: SparkSession, tables_dir: str, lateness: str = "5 seconds", segments: int = 6) -> DataFrame:
+    """The edits that the window counts drop as late, and how late each was, from the run that counts the rest."""
+    late = _window_counts(spark, tables_dir, "late-rows-report", lateness, segments)[1]
+    return spark.read.parquet(late).drop("batch_id")
 
 
 def edit_running_total_edit_time_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:

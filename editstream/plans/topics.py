@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editstream.functions.text import decode_utf8
 from editstream.operators.audit import max_before, previous_value
+from editstream.operators.counters import repair_counter
 from editstream.operators.windows import tumbling_start
 from editstream.plans.tables import counter_output, feed_messages
 from editstream.sources.topic import MESSAGE_KEY
@@ -59,16 +60,22 @@ def partition_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _counter_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages of the counter topic with their ``count``, null where unreadable."""
+    text = decode_utf8("value")
+    count = F.when(text.rlike(COUNT_LINE_PATTERN), F.regexp_extract(text, COUNT_LINE_PATTERN, 1).try_cast("bigint"))
+    return counter_output(spark, tables_dir).select(*MESSAGE_KEY, count.alias("count")).distinct()
+
+
+def counter_output_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One continuous total per producer from its counter lines, across replays, restarts and wrap-around."""
+    lines = _counter_lines(spark, tables_dir).where(F.col("count").between(-(1 << 31), (1 << 31) - 1))
+    return repair_counter(lines.withColumnRenamed("count", "count_n"), partition=["topic", "partition"], order="offset")
+
+
 def counter_output_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition of the counter topic: replayed lines, drops, wrap-around and unreadable lines."""
-    messages = counter_output(spark, tables_dir)
-    text = decode_utf8("value")
-    lines = messages.select(
-        *MESSAGE_KEY,
-        F.when(text.rlike(COUNT_LINE_PATTERN), F.regexp_extract(text, COUNT_LINE_PATTERN, 1).try_cast("bigint")).alias(
-            "count"
-        ),
-    ).distinct()
+    lines = _counter_lines(spark, tables_dir)
     parsed = lines.where(F.col("count").isNotNull())
     with_prev = previous_value(parsed, partition=["topic", "partition"], order="offset", value="count", out="_prev")
     per_partition = with_prev.groupBy("topic", "partition").agg(

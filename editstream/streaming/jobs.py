@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from editstream.functions.render import count_line
+from editstream.operators.audit import max_before
 from editstream.operators.running import offset_bucket, running_total, window_user_running_total
 from editstream.functions.envelope import ERROR_STATUSES
 from editstream.operators.structure import parse_feed
+from editstream.operators.windows import tumbling_start
 from editstream.sources.topic import MESSAGE_KEY
 from editstream.streaming.batch_state import BatchTotals
 from editstream.streaming.replay import is_heartbeat
@@ -398,32 +400,78 @@ def start_lines(
     )
 
 
+@dataclass
+class PunctualCountsWriter:
+    """``foreachBatch`` body of the window counts: edits in time are counted, late ones are listed.
+
+    An edit is late when an earlier message of its topic partition is stamped at or
+    after the end of the edit's window plus the allowance. The latest timestamp of
+    each partition is carried from batch to batch beside the checkpoint. Every step
+    replaces what an interrupted attempt of the same batch left.
+    """
+
+    paths: StreamPaths
+    late: str
+    lateness: str
+    failure: FailurePlan | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, source, seconds = batch.sparkSession, ["topic", "partition"], 5
+        clocks = f"{self.paths.checkpoint.rstrip('/')}/_clocks"
+        rows = batch.where(~is_heartbeat()).persist()
+        try:
+            latest = rows.groupBy(*source).agg(F.max("timestamp").alias("latest"))
+            seen = max_before(rows, partition=source, order="offset", value="timestamp", out="seen")
+            if batch_id:
+                before = spark.read.schema(latest.schema).parquet(f"{clocks}/batch_id={batch_id - 1}")
+                latest = latest.union(before).groupBy(*source).agg(F.max("latest").alias("latest"))
+                seen = seen.join(before, source, "left").withColumn("seen", F.greatest("seen", "latest"))
+            edits = seen.where(F.col("status") == "ok").withColumn("window_start", tumbling_start(F.col("timestamp"), seconds))
+            closed = F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS") + F.expr(f"INTERVAL {self.lateness}")
+            edits = edits.withColumn("is_late", F.coalesce(F.col("seen") >= closed, F.lit(False)))
+            behind = F.floor((F.unix_micros("seen") - F.unix_micros("timestamp")) / 1000).cast("bigint")
+            edits.where("is_late").select(
+                "partition", "offset", "timestamp", "user_name", "window_start", behind.alias("lateness_ms")
+            ).write.mode("overwrite").parquet(f"{self.late.rstrip('/')}/batch_id={batch_id}")
+            if self.failure:
+                self.failure.check(batch_id, "before_write")
+            edits.where("not is_late").groupBy("window_start", "user_name").agg(
+                F.min(F.struct("timestamp", "partition", "offset", "channel")).alias("first"), F.count(F.lit(1)).alias("edits")
+            ).write.mode("overwrite").parquet(f"{self.paths.output.rstrip('/')}/batch_id={batch_id}")
+            if self.failure:
+                self.failure.check(batch_id, "after_output")
+            latest.write.mode("overwrite").parquet(f"{clocks}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+
 def start_window_counts(
     messages: DataFrame,
-    output: str,
-    checkpoint: str,
+    paths: StreamPaths,
     *,
-    lateness: str = "10 seconds",
+    late: str,
+    lateness: str = "5 seconds",
+    horizon: str = "2 hours",
     trigger: dict | None = None,
+    failure: FailurePlan | None = None,
 ) -> StreamingQuery:
-    """Per-user window counts with a short lateness allowance, to a file sink.
+    """Per-user window counts with a short lateness allowance; edits dropped as late are listed in ``late``.
 
-    Rows later than the allowance behind the watermark are dropped by Spark and
-    counted per batch (see :class:`LateRows`).
+    Each batch adds its share of a window's count to ``paths.output``; read the sums
+    with :func:`punctual_counts`. See :func:`arrived_once` for ``horizon``.
     """
-    windows = windowed_user_counts(messages, lateness)
-    rows = windows.where(F.col("user_name").isNotNull()).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "user_name",
-        "channel",
-        "edits",
-    )
-    stream = (
-        rows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
+    parsed = parse_feed(arrived_once(messages, horizon)).select(*MESSAGE_KEY, "timestamp", "status", "user_name", "channel")
+    return (
+        parsed.writeStream.outputMode("append")
+        .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
+        .foreachBatch(PunctualCountsWriter(paths, late, lateness, failure))
+        .start()
     )
-    return _started_with_late_rows(messages.sparkSession, StreamPaths(checkpoint, output).late_rows, stream.start)
+
+
+def punctual_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Edits per user and window so far, with the channel of the earliest one."""
+    sums = spark.read.parquet(output).groupBy("window_start", "user_name").agg(F.min("first").alias("first"), F.sum("edits").alias("edits"))
+    end = F.col("window_start") + F.expr("INTERVAL 5 SECONDS")
+    return sums.select("window_start", end.alias("window_end"), "user_name", F.col("first.channel").alias("channel"), "edits")

@@ -6,13 +6,15 @@ import datetime
 import os
 import time
 
+import pandas as pd
 import pytest
 
-from editstream.plans import delimited, feed, streams
+from editstream.plans import delimited, feed, streams, tables
 from editstream.sources.topic import TOPIC_SCHEMA, read_topic_stream
 from editstream.streaming.batch_state import read_committed
 from editstream.streaming.jobs import (
     StreamPaths,
+    punctual_counts,
     start_edit_running_total,
     start_message_counter,
     start_status_counts,
@@ -183,17 +185,28 @@ def test_long_allowance_closes_the_last_windows(spark, tiny_dir):
     assert ordered(streamed).equals(ordered(batch)[streamed.columns])
 
 
-def test_short_allowance_drops_late_rows_and_reports_them(spark, tmp_path):
+def test_short_allowance_drops_late_rows_and_lists_them(spark, tmp_path):
     # The edit of minute 0 comes two batches after the one of minute 60.
-    source = replayed(spark, made_up_messages(spark, [50, 60, 61, 62, 0, 63]), tmp_path, segments=6, heartbeat_after="10 seconds")
-    paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
-    start_window_counts(source, paths.output, paths.checkpoint, lateness="10 seconds").awaitTermination()
-    assert sorted(r.user_name for r in spark.read.parquet(paths.output).collect()) == ["user0", "user1", "user2", "user3", "user5"]
-    deadline = time.time() + 30
-    while not os.path.isdir(paths.late_rows) and time.time() < deadline:
-        time.sleep(0.5)  # progress is reported after the batch
-    time.sleep(2)
-    assert spark.read.parquet(paths.late_rows).agg({"rows_dropped_as_late": "sum"}).first()[0] == 1
+    source = replayed(spark, made_up_messages(spark, [50, 60, 61, 62, 0, 63]), tmp_path, segments=6)
+    paths, late = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output")), str(tmp_path / "late")
+    start_window_counts(source, paths, late=late, lateness="10 seconds").awaitTermination()
+    assert sorted(r.user_name for r in punctual_counts(spark, paths.output).collect()) == ["user0", "user1", "user2", "user3", "user5"]
+    assert [(r.user_name, r.lateness_ms) for r in spark.read.parquet(late).collect()] == [("user4", 62 * 60_000)]
+
+
+def test_late_edits_and_counted_edits_make_up_the_feed(spark, tiny_dir):
+    edits = feed.edit_fields(spark, tiny_dir).select("partition", "offset", "user_name").toPandas()
+    messages = tables.feed_messages(spark, tiny_dir).select("partition", "offset", "timestamp").distinct().toPandas()
+    messages = messages.sort_values(["partition", "offset"])
+    messages["seen"] = messages.groupby("partition")["timestamp"].transform(lambda t: t.cummax().shift())
+    messages["window_start"] = messages["timestamp"].dt.floor("5s")
+    rows = edits.merge(messages, on=["partition", "offset"])
+    rows = rows[rows["seen"] >= rows["window_start"] + pd.Timedelta("10s")]
+    expected = sorted((r.partition, r.offset, r.user_name, (r.seen - r.timestamp) // pd.Timedelta("1ms")) for r in rows.itertuples())
+    late = streams.late_rows_report(spark, tiny_dir)
+    assert sorted((r.partition, r.offset, r.user_name, r.lateness_ms) for r in late.collect()) == expected != []
+    counted = streams.user_window_counts_stream(spark, tiny_dir).agg({"edits": "sum"}).first()[0]
+    assert counted + len(expected) == len(edits)
 
 
 def test_other_feeds_as_streams_equal_their_batches(spark, tiny_dir):
