@@ -115,8 +115,11 @@ def word_counts(docs: DataFrame, text: str, kind: Column, kinds: int, most: int
     return parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ["n", *names]])
 
 
-def fit_pieces(words: DataFrame, vocabulary: str, kinds: int, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability by kind of each piece, and of a character without one, from the training words."""
+def fit_pieces(words: DataFrame, vocabulary: str, kinds: int, rounds: int = 2, unseen: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability by kind of each piece, and of a character without one, from the training words.
+
+    Each piece has ``unseen`` uses on top of those found.
+    """
     pieces, names = load_pieces(vocabulary), _columns("c", kinds)
     scores, floor = np.repeat(pieces.scores[:, None], kinds, axis=1), np.full(kinds, pieces.floor)
     for _ in range(rounds):
@@ -135,7 +138,7 @@ def fit_pieces(words: DataFrame, vocabulary: str, kinds: int, rounds: int = 2) -
 
         found = words.select("word", *names).mapInArrow(expect, "piece bigint, uses double")
         found = found.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()  # at most one row per piece and kind
-        uses = np.full(scores.shape, 0.1)
+        uses = np.full(scores.shape, unseen)
         uses.ravel()[found["piece"].to_numpy()] += found["uses"].to_numpy()
         total = uses.sum(axis=0) + 1.0
         scores, floor = np.log(uses / total), np.log(1.0 / total) - math.log(0x110000)
