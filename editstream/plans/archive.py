@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editstream.functions.addresses import is_ip_address
 from editstream.functions.render import count_line
+from editstream.operators.audit import previous_value
 from editstream.operators.ranking import top_k, top_k_per_group
 from editstream.operators.running import hour_of, running_total, window_user_running_total
 from editstream.operators.sessions import gap_sessions
@@ -228,12 +229,13 @@ def revert_network(spark: SparkSession, tables_dir: str, terms: tuple[str, ...]
     the page. Reverts of one's own edits and pages without title or channel are left out.
     """
     edits = _edits(spark, tables_dir, ["timestamp", "channel", "title", "user_name", "summary"])
-    page = Window.partitionBy("channel", "title").orderBy("timestamp", "partition", "offset")
     summary = F.lower(F.coalesce("summary", F.lit("")))
     reverts = F.array_max(F.array(*[summary.contains(term.lower()) for term in terms]))
-    before = edits.where(F.col("channel").isNotNull() & F.col("title").isNotNull()).select(
-        "user_name", reverts.alias("reverts"), F.lag("user_name").over(page).alias("reverted_user")
+    placed = edits.where(F.col("channel").isNotNull() & F.col("title").isNotNull()).select(
+        "channel", "title", "user_name", reverts.alias("reverts"), F.struct("timestamp", "partition", "offset").alias("at")
     )
+    # Hour by hour, so that no task holds all edits of a busy page.
+    before = previous_value(placed, partition=["channel", "title"], order="at", value="user_name", out="reverted_user", chunk=hour_of(F.col("at.timestamp")))
     pairs = before.where(F.col("reverts") & (F.col("user_name") != F.col("reverted_user")))
     pairs = pairs.groupBy("user_name", "reverted_user").agg(F.count(F.lit(1)).alias("reverts"))
     back = pairs.select(F.col("reverted_user").alias("user_name"), F.col("user_name").alias("reverted_user"), F.lit(True).alias("back"))
