@@ -5,9 +5,10 @@ For each speaker the dialogue is written with that speaker's turns as
 ``trained`` holds the character spans of the speaker's own contents: the mask of
 what a model learns from.
 
-Dialogues longer than ``segment`` turns are cut at fixed turn numbers, so that no
-task holds a whole endless dialogue. A segment in which a speaker is silent has
-nothing to learn from and isn't rendered for that speaker.
+Every speaker sees the whole dialogue, however long it is, so a task must be able to
+hold one dialogue. Where a model reads only so many turns at once, ``segment`` cuts at
+fixed turn numbers: each segment is rendered for all speakers of the dialogue, the
+silent ones too, and starts with the system turns that came before it.
 
 Turns are in order of turn number, null first, then role and text. Repeated turns
 count once. Rows without a dialogue id are dialogues of their own. A null text is
@@ -28,19 +29,25 @@ def _plain(text: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", speaker: str = "role",
-                        text: str = "text", segment: int = 32, system: str = "system") -> DataFrame:
-    """One row per dialogue segment and speaker in it.
+                        text: str = "text", segment: int | None = None, system: str = "system") -> DataFrame:
+    """One row per dialogue and speaker in it or, with ``segment``, per segment of so many turn numbers.
 
-    Columns: ``conv_id``, ``segment`` (its number), ``speaker``, ``n_turns``,
+    Columns: ``conv_id``, ``segment`` (its number, 0 for a whole dialogue), ``speaker``, ``n_turns``,
     ``text``, and ``trained``, an array of ``start, end`` character positions.
     """
     name = F.when(F.coalesce(F.col(speaker), F.lit("")) == "", F.lit("unknown")).otherwise(F.col(speaker))
-    number = F.coalesce(F.floor(F.col(turn) / segment), F.lit(0))
     alone = F.when(F.col(conv_id).isNull(), F.xxhash64(turn, speaker, text))
-    grouped = turns.groupBy(F.col(conv_id).alias("conv_id"), alone.alias("alone"), number.alias("segment")).agg(
+    grouped = turns.groupBy(F.col(conv_id).alias("conv_id"), alone.alias("alone")).agg(
         F.sort_array(F.collect_set(F.struct(F.col(turn).alias("turn"), name.alias("name"), _plain(F.coalesce(F.col(text), F.lit(""))).alias("text")))).alias("turns"))
     speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["name"]), lambda n: n != system))
-    seen = grouped.select("conv_id", "segment", "turns", F.explode(speakers).alias("speaker"))
+    seen = grouped.select("conv_id", F.lit(0).cast("bigint").alias("segment"), "turns", speakers.alias("speakers"))
+    if segment is not None:
+        def number(t: Column) -> Column:
+            return F.coalesce(F.floor(t["turn"] / segment), F.lit(0))
+
+        seen = seen.withColumn("segment", F.explode(F.array_distinct(F.transform("turns", number))))
+        seen = seen.withColumn("turns", F.filter("turns", lambda t: (number(t) == F.col("segment")) | ((number(t) < F.col("segment")) & (t["name"] == system))))
+    seen = seen.select("conv_id", "segment", "turns", F.explode("speakers").alias("speaker"))
 
     def parts(t: Column) -> Column:
         own = t["name"] == F.col("speaker")
