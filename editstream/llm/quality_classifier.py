@@ -3,7 +3,8 @@
 1. Evidence. A logistic regression over a few shape measures and a lexicon of
    telling words gives each text's log odds of being unwanted (low quality or
    toxic). It is fitted on a bounded sample of labelled documents: the lexicon on
-   one half, the regression on the other.
+   one half, the regression on the other. Words tell by low-quality or by toxic
+   texts alone, so that neither kind is lost where the other is far more frequent.
 2. Sites. Mean probabilities of all documents are grouped by host and by path
    within the host. Each host's rate is shrunk toward the global rate, and each
    path's toward its host's, the more the fewer documents it has. How strongly is
@@ -66,40 +67,42 @@ def features(text: bytes | None, lexicon: dict[bytes, float]) -> list[float]:
 
 
 def learn_lexicon(docs: DataFrame, least: int = 5, share: float = 0.007, size: int = 5000) -> dict[bytes, float]:
-    """Words of ``docs(text, bad)`` in far more unwanted than wanted texts, with their log odds.
+    """Words of ``docs(text, kind)`` in far more texts of an unwanted kind than wanted ones, with their log odds.
 
-    A word must be in ``least`` unwanted texts and in a ``share`` of them, so that rare
-    words which only happened to be there don't count.
+    Kinds are 0 for wanted, 1 for low-quality and 2 for toxic texts. A word must be in
+    ``least`` texts of one unwanted kind and in a ``share`` of them, so that rare words
+    which only happened to be there don't count.
     """
+    names = ["n0", "n1", "n2"]
 
     def count(batches):
         for batch in batches:
-            counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
-            for text, bad in zip(batch["text"].cast(pa.binary()), batch["bad"], strict=True):
-                counts[bad.as_py()].update(set(plain_words(text.as_py())))
-            words = counts[0].keys() | counts[1].keys()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(words), pa.binary()), pa.array([counts[0][w] for w in words], pa.int64()), pa.array([counts[1][w] for w in words], pa.int64())], ["word", "good", "bad"])
-
-    good, bad = docs.agg(F.sum(1 - F.col("bad")), F.sum("bad")).first()
-    words = docs.mapInArrow(count, "word binary, good bigint, bad bigint").groupBy("word").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    telling = words.where(F.col("bad") >= max(least, share * bad)).withColumn("odds", odds).where(F.col("odds") > math.log(10))
+            counts = [Counter() for _ in names]
+            for text, kind in zip(batch["text"].cast(pa.binary()), batch["kind"], strict=True):
+                counts[kind.as_py()].update(set(plain_words(text.as_py())))
+            words = list(set().union(*counts))
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *[pa.array([c[w] for w in words], pa.int64()) for c in counts]], ["word", *names])
+
+    texts = docs.agg(*[F.count(F.when(F.col("kind") == k, 1)) for k in range(len(names))]).first()
+    words = docs.mapInArrow(count, "word binary, n0 bigint, n1 bigint, n2 bigint").groupBy("word").agg(*[F.sum(n).alias(n) for n in names])
+    rates = [F.log((F.col(n) + 0.5) / (total + 1)) for n, total in zip(names, texts, strict=True)]
+    odds = F.greatest(*[F.when(F.col(names[k]) >= max(least, share * texts[k]), rates[k] - rates[0]) for k in (1, 2)])
+    telling = words.withColumn("odds", odds).where(F.col("odds") > math.log(10))
     return {bytes(r.word): r.odds for r in telling.orderBy(F.desc("odds"), "word").limit(size).collect()}
 
 
 def fit_evidence(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 20_000) -> Evidence:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has the document id and ``bad``, 1 for unwanted documents.
+    ``labels`` has the document id, ``bad``, 1 for unwanted documents, and ``toxic``, 1 for the toxic ones among them.
     """
-    known = labels.where(F.col(doc_id).isNotNull() & F.col("bad").isNotNull()).groupBy(F.col(doc_id).alias("id_")).agg(F.max("bad").cast("int").alias("bad"))
+    known = labels.where(F.col(doc_id).isNotNull() & F.col("bad").isNotNull()).groupBy(F.col(doc_id).alias("id_")).agg(F.max(F.col("bad") + F.col("toxic")).cast("int").alias("kind"))
     known = known.orderBy(F.xxhash64("id_"), "id_").limit(sample)  # small enough to broadcast at any size of the corpus
     chosen = docs.select(F.col(doc_id).alias("id_"), F.col(text).alias("text")).join(F.broadcast(known), "id_")
-    chosen = written(chosen.withColumn("half", F.pmod(F.xxhash64("id_", F.lit("half")), F.lit(2))), "quality-sample")
+    chosen = written(chosen.withColumn("bad", (F.col("kind") > 0).cast("int")).withColumn("half", F.pmod(F.xxhash64("id_", F.lit("half")), F.lit(2))), "quality-sample")
     if chosen.groupBy("half", "bad").count().count() < 4:
         return Evidence({})
-    lexicon = learn_lexicon(chosen.where("half = 0").select("text", "bad"))
+    lexicon = learn_lexicon(chosen.where("half = 0").select("text", "kind"))
     measured = F.arrow_udf(lambda texts: pa.array([features(t.as_py(), lexicon) for t in texts.cast(pa.binary())], pa.list_(pa.float64())), "array<double>")
     rows = written(chosen.where("half = 1").select(measured("text").alias("x"), F.col("bad").cast("double").alias("label")), "quality-features")
     model = LogisticRegression(maxIter=50, regParam=1e-4).fit(rows.select(array_to_vector("x").alias("features"), "label"))
@@ -147,8 +150,8 @@ def classify(docs: DataFrame, model: Evidence, host: str = "source", path: str =
 
 
 def unwanted_labels(labels: DataFrame) -> DataFrame:
-    """``doc_id, bad`` from labels of quality and toxicity."""
-    return labels.select("doc_id", F.greatest(1 - F.col("quality"), F.col("toxic")).alias("bad"))
+    """``doc_id, bad, toxic`` from labels of quality and toxicity."""
+    return labels.select("doc_id", F.greatest(1 - F.col("quality"), F.col("toxic")).alias("bad"), F.coalesce("toxic", F.lit(0)).alias("toxic"))
 
 
 def keep_wanted(docs: DataFrame, labels: DataFrame) -> DataFrame:

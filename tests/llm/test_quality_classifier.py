@@ -36,3 +36,11 @@ def test_odd_rows(spark):
     assert keep_wanted(docs.limit(0), labels.limit(0)).count() == 0
     assert features(None, {}) == features(b"", {}) == pytest.approx([0, 0, 0, 0, 1, 0])
     assert Evidence({}).log_odds(b"x") < 0
+
+
+def test_words_of_rare_toxic_texts_are_learned(spark):
+    """Made-up texts: one in 200 unwanted ones is toxic."""
+    kind = F.when(F.col("id") < 24, "vile").when(F.col("id") < 4800, "junk").otherwise("fine")
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("some text that is"), kind).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") >= 4800).cast("int").alias("quality"), (F.col("doc_id") < 24).cast("int").alias("toxic"))
+    assert fit_evidence(docs, unwanted_labels(labels)).lexicon.keys() == {b"vile", b"junk"}
