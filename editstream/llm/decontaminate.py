@@ -5,9 +5,10 @@ streamed through it once while the length of the longest match that ends at the
 current word is kept. Where that length reaches the window (ten words, or the
 whole item if it is shorter), the matched words are marked.
 
-The automaton is broadcast, so its size is checked first: items are cut into
-blocks of at most ``block_words`` words (an item longer than that has a block of
-its own), and documents pass one automaton after another in the same stage.
+The automaton is broadcast, so its size is bounded: items are dealt into blocks of
+about ``block_words`` words, and a task builds the automaton of each. With several
+blocks, documents pass one automaton after another, each in a job of its own that
+writes its marks out, so that no process holds more than one automaton at a time.
 
 Null and empty texts have no words and no hits. Repeated items count once by
 their id; items without an id still mark words but are not listed. Repeated
@@ -16,14 +17,16 @@ documents are each judged, and extra columns are carried or ignored untouched.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editstream.llm.common import WORD_BYTES, fresh_name, plain_words
+from editstream.llm.common import WORD_BYTES, fresh_name, plain_words, written
 
 _MARKS = "struct<n_words: bigint, spans: array<int>, items: array<string>>"
 
@@ -141,18 +144,19 @@ def merge_spans(spans: list[int]) -> list[int]:
     return merged
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str, block_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """Items read one by one and handed out in blocks of a bounded number of words."""
-    block, size = [], 0
-    for name, value in items.select(F.col(item_id).cast("string"), F.encode(text, "UTF-8")).distinct().toLocalIterator():
-        words = plain_words(bytes(value) if value is not None else None)
-        if block and size + len(words) > block_words:
-            yield block
-            block, size = [], 0
-        block.append((name, words))
-        size += len(words)
-    if block:
-        yield block
+def item_automata(items: DataFrame, item_id: str, text: str, window: int, block_words: int) -> DataFrame:
+    """``block, automaton`` (pickled): the items dealt by a hash into blocks of about ``block_words`` words."""
+    count = F.arrow_udf(lambda texts: pa.array([len(plain_words(t.as_py())) for t in texts], pa.int64()), "bigint")
+    named = items.select(F.col(item_id).cast("string").alias("item"), F.encode(text, "UTF-8").alias("text")).distinct()
+    named = written(named.withColumn("n_words", count("text")), "leak-items").where("n_words > 0")
+    blocks = -(-(named.agg(F.sum("n_words")).first()[0] or 0) // block_words)
+
+    def build(block: pa.Table) -> pa.Table:
+        automaton = ItemAutomaton([(i.as_py(), plain_words(t.as_py())) for i, t in zip(block["item"], block["text"], strict=True)], window)
+        return pa.table({"block": block["block"][:1], "automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    dealt = named.select("item", "text", F.pmod(F.xxhash64("item", "text"), F.lit(max(blocks, 1))).alias("block"))
+    return written(dealt.groupBy("block").applyInArrow(build, "block bigint, automaton binary"), "leak-automata")
 
 
 def _matcher(spark: SparkSession, automaton: ItemAutomaton):
@@ -180,14 +184,24 @@ def mark_leaks(docs: DataFrame, items: DataFrame, out: str = "leak", window: int
 
     ``spans`` holds flat [start, end) word positions, ``items`` the sorted ids.
     """
-    marked = docs.withColumn(out, F.lit(None).cast(_MARKS))
-    blocks = 0
-    for block in item_blocks(items, item_id, item_text, block_words):
-        marked = marked.withColumn(out, _matcher(docs.sparkSession, ItemAutomaton(block, window))(F.col(text), F.col(out)))
-        blocks += 1
+    spark, none = docs.sparkSession, F.lit(None).cast(_MARKS)
+    automata = item_automata(items, item_id, item_text, window, block_words)
+    blocks = [r.block for r in automata.select("block").orderBy("block").collect()]
+
+    def matcher(block: int):
+        return _matcher(spark, pickle.loads(automata.where(F.col("block") == block).first().automaton))
+
+    if len(blocks) == 1:
+        return docs.withColumn(out, matcher(blocks[0])(F.col(text), none))
+    nothing = _matcher(spark, ItemAutomaton([], window))  # counts the words and joins earlier marks
     if not blocks:
-        marked = marked.withColumn(out, _matcher(docs.sparkSession, ItemAutomaton([], window))(F.col(text), F.col(out)))
-    return marked
+        return docs.withColumn(out, nothing(F.col(text), none))
+    row, before = fresh_name(docs, "row_"), fresh_name(docs, "before_")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "leak-documents")
+    found = [written(rows.select(row, matcher(block)(F.col(text), none).alias("m")).where(F.size("m.spans") > 0), "leak-marks") for block in blocks]
+    joined = F.struct(F.lit(0).cast("bigint").alias("n_words"), F.flatten(F.collect_list("m.spans")).alias("spans"), F.flatten(F.collect_list("m.items")).alias("items"))
+    marks = reduce(DataFrame.unionAll, found).groupBy(row).agg(joined.alias(before))
+    return rows.join(marks, row, "left").withColumn(out, nothing(F.col(text), F.col(before))).drop(row, before)
 
 
 def marked_words(spans):

@@ -55,3 +55,12 @@ def test_odd_rows_blocks_and_removal(spark):
 
 def test_words_keep_non_ascii_characters():
     assert plain_words("Ça VA-t-il? Él_99".encode()) == ["Ça".encode(), b"va", b"t", b"il", "Él".encode(), b"99"]
+
+
+def test_documents_pass_one_automaton_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, w) for i, w in enumerate(["one two", "two three", "five", "six seven"])], "item_id long, text string")
+    marked = mark_leaks(docs, items, block_words=1)
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    found = marked.first().leak
+    assert (found["n_words"], found["spans"], found["items"]) == (6, [0, 3, 4, 5], ["0", "1", "2"])
