@@ -26,12 +26,32 @@ from pyspark.sql import functions as F
 from editstream.llm.common import fresh_name, written
 
 
+#: numpy draws from fewer rows than this only.
+MOST_ROWS = 10**9
+
+
+def drawn(draw: np.random.Generator, left: np.ndarray, size: int) -> np.ndarray:
+    """How many of ``size`` rows, drawn without replacement, come from each of the groups ``left``.
+
+    From too many rows for numpy, each row is taken with the same chance first. Whatever
+    number that gives, all sets of so many rows are as likely; the surplus is then drawn
+    from the rows taken, or what is missing from the others, in the same way.
+    """
+    if size == 0:
+        return np.zeros_like(left)
+    if left.sum() < MOST_ROWS:
+        return draw.multivariate_hypergeometric(left, size, method="marginals")
+    taken = draw.binomial(left, size / left.sum())
+    surplus = int(taken.sum() - size)
+    return taken - drawn(draw, taken, surplus) if surplus > 0 else taken + drawn(draw, left - taken, -surplus)
+
+
 def communication_matrix(sizes: np.ndarray, capacities: np.ndarray, seed: int) -> np.ndarray:
     """Rows of each partition (down) that go to each block (across), drawn exactly."""
     draw, left = np.random.default_rng(seed), capacities.copy()
     matrix = np.zeros((len(sizes), len(left)), np.int64)
     for at, size in enumerate(sizes):
-        matrix[at] = draw.multivariate_hypergeometric(left, size, method="marginals")
+        matrix[at] = drawn(draw, left, size)
         left -= matrix[at]
     return matrix
 

@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from editstream.llm.sharding import communication_matrix, shuffle_to_shards
+from editstream.llm import sharding
+from editstream.llm.sharding import communication_matrix, drawn, shuffle_to_shards
 
 
 def test_matrix_margins():
@@ -34,3 +35,16 @@ def test_every_place_is_as_likely(spark):
     for seed in range(40):
         first.update(r.id // 4 for r in shuffle_to_shards(df, 3, seed).where("shard = 0").collect())
     assert all(35 <= n <= 72 for n in first.values())  # 160 / 3 from each input partition
+
+
+def test_matrix_of_billions_of_rows():
+    sizes, capacities = np.array([2_500_000_000, 0, 1_000_000_007, 3]), np.array([1_500_000_000, 2_000_000_000, 10])
+    matrix = communication_matrix(sizes, capacities, 1)
+    assert (matrix >= 0).all() and (matrix.sum(axis=1) == sizes).all() and (matrix.sum(axis=0) == capacities).all()
+
+
+def test_draws_beyond_the_limit_follow_the_same_law(monkeypatch):
+    monkeypatch.setattr(sharding, "MOST_ROWS", 0)
+    draw = np.random.default_rng(4)
+    found = Counter(int(drawn(draw, np.array([3, 2]), 2)[0]) for _ in range(10_000))
+    assert all(abs(found[k] - n) < 250 for k, n in {0: 1000, 1: 6000, 2: 3000}.items())
