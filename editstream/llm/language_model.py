@@ -2,7 +2,8 @@
 
 The pieces of an existing vocabulary get log probabilities by expectation
 maximisation over all distinct training words, each counted once: what the pieces
-have to spell are words not seen before. A word's probability is then the sum over all its segmentations, found by a forward
+have to spell are words not seen before. The vocabulary's own scores are where this
+starts and have no weight of their own in the result. A word's probability is then the sum over all its segmentations, found by a forward
 recursion in log space, with the training word itself as one more arc:
 
     P(word) = max(c - d, 0) / N + (d * V / N) * (m * A(word) + (1 - m) * sum over segmentations of their pieces)
@@ -24,7 +25,7 @@ by a join. So the driver and the tasks hold tables of bounded size only.
 
 Null and empty texts are one end token. Repeated rows are scored and, if they are
 for training, learned from once each. Without any training text the counts are
-zero and only the vocabulary's own scores remain.
+zero and all pieces are equally likely.
 """
 
 from __future__ import annotations
