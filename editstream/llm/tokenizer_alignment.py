@@ -23,9 +23,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -41,12 +41,26 @@ from tokenizers import Tokenizer
 from editstream.llm.common import fresh_name, written
 
 PIECES = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
-CHUNK_DOCS, CHUNK_LINKS, CACHED_PIECES = 4096, 2_000_000, 200_000
+CHUNK_DOCS, CHUNK_LINKS, CACHED_PIECES = 4096, 2_000_000, 300_000
+ID_BITS = 25  # a pair of ids and a document of the chunk share 62 bits
 _BYTE = np.dtype([("at", "<u2"), ("bits", "u1")])
 _FOUND = "row bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string"
 _PAIR = "chunk bigint, a int, b int, bitmaps binary, n_docs bigint, n_links bigint"
 
 
+class TokenBytes:
+    """The bytes of every token of a vocabulary, end to end."""
+
+    def __init__(self, texts: list[bytes]):
+        self.sizes = np.array(list(map(len, texts)))
+        self.starts, self.all = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(texts), np.uint8)
+
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of tokens in a row."""
+        sizes = self.sizes[ids]
+        return self.all[np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
 class TokenizerPair:
     """A byte-level tokenizer (A) and a SentencePiece model (B) with the bytes of their tokens."""
 
@@ -56,49 +70,62 @@ class TokenizerPair:
         # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-        self.bytes_a = {i: bytes(map(letters.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items() if set(t) <= letters.keys()}
-        self.bytes_b = {i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
-                        for i in range(self.b.get_piece_size())}
+        vocabulary = self.a.get_vocab(with_added_tokens=False)
+        texts = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            texts[i] = bytes(map(letters.__getitem__, token)) if set(token) <= letters.keys() else b""
+        self.bytes_a = TokenBytes(texts)
+        pieces = [(self.b.is_byte(i), self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.bytes_b = TokenBytes([bytes([int(piece[3:5], 16)]) if byte else piece.replace("▁", " ").encode() for byte, piece in pieces])
         self.space = self.b.piece_to_id("▁")
+        #: An id with each of the marks that can follow it in a group's text.
+        self.names = [f"{i}{mark}" for i in range(max(len(self.bytes_a.sizes), len(self.bytes_b.sizes))) for mark in ",|;"]
+
+    def encode(self, pieces: list[str]) -> Iterator[bytes]:
+        """A's ids, then B's inverted, packed, of pieces of text that start with a space or line feed."""
+        ids_a = self.a.encode_batch_fast(pieces, add_special_tokens=False)
+        # B adds a space in front by itself.
+        ids_b = self.b.encode([p[1:] if p[0] == " " else p for p in pieces], num_threads=1)
+        for piece, a, b in zip(pieces, ids_a, ids_b, strict=True):
+            yield array("i", a.ids + [~i for i in (b[1:] if piece[0] != " " else b or [self.space])]).tobytes()
 
-    def encode_b(self, pieces: list[str]) -> list[list[int]]:
-        """B's ids of pieces of text that start with a space or line feed. B itself adds a space in front."""
-        found = self.b.encode([p[1:] if p[0] == " " else p for p in pieces], num_threads=1)
-        return [ids[1:] if p[0] != " " else ids or [self.space] for p, ids in zip(pieces, found, strict=True)]
-
-    def align(self, pieces: list[str]) -> list[Aligned | None]:
-        encoded = zip(pieces, self.a.encode_batch(pieces, add_special_tokens=False), self.encode_b(pieces), strict=True)
-        return [self._aligned(piece.encode(), a.ids, b) for piece, a, b in encoded]
-
-    def _aligned(self, text: bytes, a: list[int], b: list[int]) -> Aligned | None:
-        tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(tokens_a) != text or b"".join(tokens_b) != text:
-            return None
-        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        end_a, end_b = len(tokens_a[0]), len(tokens_b[0])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                if i == len(a):
-                    return Aligned(len(a), len(b), len(groups), ";".join(groups), np.array(links))
-                from_a, from_b = i, j
-            if step_a:
-                end_a += len(tokens_a[i])
-            if step_b:
-                end_b += len(tokens_b[j])
+    def exact(self, text: str, a: np.ndarray, b: np.ndarray) -> bool:
+        """Whether the bytes of both tokenizers' tokens are a space and the text."""
+        wanted = np.frombuffer(f" {text}".encode(), np.uint8)
+        return all(np.array_equal(tokens.joined(ids), wanted) for tokens, ids in ((self.bytes_a, a), (self.bytes_b, b)))
 
 
 class Aligned(NamedTuple):
-    """The tokens of one piece of text: their numbers, the groups as text, and the links (A's id in the high half)."""
+    """What links the tokens of many texts: per link both ids and the text, per text its number of groups and their text."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
     links: np.ndarray
+    owners: np.ndarray
+    n_groups: list[int]
+    groups: list[str]
+
+
+def align(ids_a: list[np.ndarray], ids_b: list[np.ndarray], both: TokenizerPair) -> Aligned:
+    """Align the tokens of texts; A's and B's tokens of each text cover the same bytes, so all are laid end to end."""
+    a, b = np.concatenate(ids_a), np.concatenate(ids_b)
+    counts_a, counts_b = (np.array(list(map(len, ids))) for ids in (ids_a, ids_b))
+    ends_a, ends_b = np.cumsum(both.bytes_a.sizes[a]), np.cumsum(both.bytes_b.sizes[b])
+    # Per token of A, the first and the last token of B that overlap it.
+    first, last = np.searchsorted(ends_b, ends_a - both.bytes_a.sizes[a], "right"), np.searchsorted(ends_b, ends_a, "left")
+    times = last - first + 1
+    linked = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+    owners = np.repeat(np.arange(len(ids_a)), counts_a)
+    closes_a, closes_b = ends_b[last] == ends_a, np.zeros(len(b), bool)
+    closes_b[last[closes_a]] = True
+    # A group's text has its tokens of A, then those of B.
+    group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+    after_a, before_b = np.flatnonzero(closes_a) + 1, np.append(0, np.flatnonzero(closes_b) + 1)
+    marked = np.empty(len(a) + len(b), np.int64)
+    marked[np.arange(len(a)) + before_b[group_a]] = 3 * a + closes_a
+    marked[np.arange(len(b)) + after_a[group_b]] = 3 * b + 2 * closes_b
+    names, ends = both.names, np.cumsum(counts_a + counts_b).tolist()
+    texts = ["".join(map(names.__getitem__, marked[s:e].tolist()))[:-1] for s, e in zip([0, *ends], ends, strict=False)]
+    return Aligned(a[np.repeat(np.arange(len(a)), times)].astype(np.int64) << ID_BITS | b[linked], np.repeat(owners, times),
+                   np.bincount(owners[closes_a], minlength=len(ids_a)).tolist(), texts)
 
 
 @cache
@@ -112,9 +139,9 @@ def pair_bitmaps(links: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
 
     Plane 0 marks the documents; plane k + 1 holds bit k of a document's number of links less one.
     """
-    pairs, pair = np.unique(links, return_inverse=True)
-    found, times = np.unique(pair * CHUNK_DOCS + docs, return_counts=True)
-    pair, doc, more = found // CHUNK_DOCS, found % CHUNK_DOCS, times - 1
+    found, times = np.unique(links * CHUNK_DOCS + docs, return_counts=True)
+    doc, more = found % CHUNK_DOCS, times - 1
+    pairs, pair = np.unique(found // CHUNK_DOCS, return_inverse=True)
     planes = [np.arange(len(found)), *(np.flatnonzero(more >> k & 1) for k in range(int(more.max()).bit_length()))]
     key = np.concatenate([(pair[at] << 7 | plane) << 9 | doc[at] >> 3 for plane, at in enumerate(planes)])
     bits = np.concatenate([np.uint8(1) << (doc[at] & 7).astype(np.uint8) for at in planes])
@@ -147,29 +174,38 @@ class Chunks:
 
     def __init__(self, tokenizers: TokenizerPair, text: str, shape: pa.Schema, digest: bool):
         self.tokenizers, self.text, self.shape, self.digest = tokenizers, text, shape, digest
-        self.known: dict[str, Aligned | None] = {}
-        self.chunk, self.links = TaskContext.get().partitionId() << 31, []
+        self.known: dict[str, bytes] = {}
+        self.chunk = TaskContext.get().partitionId() << 31
+        self.size, self.links, self.docs = 0, [], []
 
-    def _pieces(self, texts: list[str | None]) -> list[list[Aligned]]:
-        cut = [PIECES.findall(" " + t) if t else [] for t in texts]
-        wanted = set(chain.from_iterable(cut))
+    def _encoded(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        cut = [PIECES.findall(" " + t) for t in texts]
+        wanted = set().union(*cut)
         new = list(wanted - self.known.keys())
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known, new = {}, list(wanted)
-        self.known.update(zip(new, self.tokenizers.align(new), strict=True))
-        found = [list(map(self.known.__getitem__, pieces)) for pieces in cut]
-        return [[] if None in pieces else pieces for pieces in found]
-
-    def _document(self, pieces: list[Aligned]) -> dict:
-        row = self.chunk * CHUNK_DOCS + len(self.links)
-        if not pieces:
-            self.links.append(np.empty(0, np.int64))
-            return {"row": row, "n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups": ""}
-        n_a, n_b, n_groups, groups, links = zip(*pieces, strict=True)
-        self.links.append(np.concatenate(links))
-        text = ";".join(groups)
-        return {"row": row, "n_a": sum(n_a), "n_b": sum(n_b), "n_groups": sum(n_groups), "n_links": len(self.links[-1]),
-                "groups": hashlib.sha256(text.encode()).hexdigest() if self.digest else text}
+        self.known.update(zip(new, self.tokenizers.encode(new), strict=True))
+        packed = (np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut)
+        return [(ids[ids >= 0], ~ids[ids < 0]) for ids in packed]
+
+    def _documents(self, texts: list[str | None]) -> list[dict]:
+        """What was found in each text; their links are kept for the chunk."""
+        row = self.chunk * CHUNK_DOCS + self.size
+        rows = [{"row": row + i, "n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups": ""} for i in range(len(texts))]
+        some = [i for i, t in enumerate(texts) if t]
+        encoded = zip(some, self._encoded([texts[i] for i in some]), strict=True)
+        whole = [(i, a, b) for i, (a, b) in encoded if self.tokenizers.exact(texts[i], a, b)]
+        if whole:
+            places, ids_a, ids_b = zip(*whole, strict=True)
+            aligned = align(ids_a, ids_b, self.tokenizers)
+            self.links.append(aligned.links)
+            self.docs.append(self.size + np.array(places)[aligned.owners])
+            n_links = np.bincount(aligned.owners, minlength=len(places)).tolist()
+            for i, a, b, n, links, groups in zip(places, ids_a, ids_b, aligned.n_groups, n_links, aligned.groups, strict=True):
+                text = hashlib.sha256(groups.encode()).hexdigest() if self.digest else groups
+                rows[i] |= {"n_a": len(a), "n_b": len(b), "n_groups": n, "n_links": links, "groups": text}
+        self.size += len(texts)
+        return rows
 
     def _batch(self, columns: list[pa.Array], size: int) -> pa.RecordBatch:
         nothing = [pa.nulls(size, f.type) for f in self.shape]
@@ -177,26 +213,26 @@ class Chunks:
 
     def finish(self) -> Iterator[pa.RecordBatch]:
         """The pairs of the documents since the last chunk, which ends here."""
-        links = np.concatenate([np.empty(0, np.int64), *self.links])
-        if len(links):
-            pairs, ends, n_docs, n_links, merged = pair_bitmaps(links, np.repeat(np.arange(len(self.links)), list(map(len, self.links))))
+        if self.links:
+            pairs, ends, n_docs, n_links, merged = pair_bitmaps(np.concatenate(self.links), np.concatenate(self.docs))
             offsets = np.append(0, ends * _BYTE.itemsize).astype(np.int32)
             bitmaps = pa.Array.from_buffers(pa.binary(), len(pairs), [None, pa.py_buffer(offsets), pa.py_buffer(merged)])
-            columns = [np.full(len(pairs), self.chunk), (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), bitmaps, n_docs, n_links]
+            columns = [np.full(len(pairs), self.chunk), (pairs >> ID_BITS).astype(np.int32), (pairs & (1 << ID_BITS) - 1).astype(np.int32), bitmaps, n_docs, n_links]
             pair = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(self.shape.types[-1]))
             for at in range(0, len(pair), 10_000):
                 part = pair[at:at + 10_000]
                 yield self._batch([None] * (len(self.shape) - 1) + [part], len(part))
-        self.chunk, self.links = self.chunk + 1, []
+        self.chunk += 1
+        self.size, self.links, self.docs = 0, [], []
 
     def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 docs = batch.slice(at, 64)
-                found = [self._document(p) for p in self._pieces(docs[self.text].to_pylist())]
+                found = self._documents(docs[self.text].to_pylist())
                 kept = [docs[name] for name in self.shape.names[:-2]]
                 yield self._batch([*kept, pa.array(found, self.shape.types[-2]), None], len(found))
-                if len(self.links) + 64 > CHUNK_DOCS or sum(map(len, self.links)) > CHUNK_LINKS:
+                if self.size + 64 > CHUNK_DOCS or sum(map(len, self.links)) > CHUNK_LINKS:
                     yield from self.finish()
         yield from self.finish()
 

@@ -14,10 +14,10 @@ from editstream.llm.tokenizer_alignment import align_tokenizers, alignment_repor
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
-def spans(ids, texts):
+def spans(ids, tokens):
     end, out = 0, []
     for i in ids:
-        out.append((end, end := end + len(texts[i])))
+        out.append((end, end := end + int(tokens.sizes[i])))
     return out
 
 
@@ -28,7 +28,7 @@ def whole(text):
         return [], [], [], []
     a, b = both.a.encode(" " + text, add_special_tokens=False).ids, both.b.encode(text)
     wanted = (" " + text).encode()
-    if b"".join(both.bytes_a[i] for i in a) != wanted or b"".join(both.bytes_b[i] for i in b) != wanted:
+    if both.bytes_a.joined(a).tobytes() != wanted or both.bytes_b.joined(b).tobytes() != wanted:
         return [], [], [], []
     at_a, at_b = spans(a, both.bytes_a), spans(b, both.bytes_b)
     cuts = sorted({e for _, e in at_a} & {e for _, e in at_b})
