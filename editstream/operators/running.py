@@ -11,10 +11,13 @@ bucket totals (one row per hour) pass through one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from editstream.session import checkpoint_root
 
@@ -115,3 +118,22 @@ def window_user_running_total(counts: DataFrame, *, value: str = "edits", out: s
         partition_by=partition_by,
         materialize=materialize,
     )
+
+
+def running_sum_in_order(rows: DataFrame, value: str, part: str, starts: dict[int, int], out: str) -> DataFrame:
+    """Running sums of sorted, persisted rows, without another shuffle.
+
+    ``part`` holds each row's partition, and ``starts`` the sum of ``value`` over all
+    earlier partitions. Rows keep their order.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                total = starts[batch[part][0].as_py()] if total is None else total
+                sums = total + np.cumsum(batch[value].to_numpy())
+                total = int(sums[-1])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, pa.int64())], names=[*batch.schema.names, out])
+
+    return rows.mapInArrow(add, StructType([*rows.schema.fields, StructField(out, LongType())]))

@@ -9,10 +9,13 @@ the shared checkpoint root.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
+from editstream.operators.offset_ranges import read_ranges
 from editstream.operators.structure import classify_lines, parse_feed
 from editstream.plans.delimited import echo_lines
 from editstream.plans.feed import edit_lines
@@ -23,6 +26,7 @@ from editstream.streaming.batch_state import read_committed
 from editstream.streaming.jobs import (
     WINDOW_COLUMNS,
     FailurePlan,
+    RunningTotalWriter,
     StreamPaths,
     edit_clock,
     punctual_counts,
@@ -33,7 +37,8 @@ from editstream.streaming.jobs import (
     start_window_counts,
     status_totals,
 )
-from editstream.streaming.replay import replay_stream_path, write_topic_replay
+from editstream.streaming.merging import merge_batches
+from editstream.streaming.replay import replay_stream_path, with_ticks, write_topic_replay
 from editstream.streaming.sinks import ConsoleSink, TopicSink
 
 
@@ -62,9 +67,27 @@ def _run_until_done(start, failure: FailurePlan | None) -> None:
             failure = None
 
 
+def run_until_settled(start, failure: FailurePlan | None = None) -> None:
+    """Run a stream with ticks until the feed is silent and every window is closed, restarting it after a drill's stop."""
+    while True:
+        writer, query = start(failure)
+        try:
+            while not writer.settled.wait(0.2) and query.isActive:
+                pass
+            if not writer.settled.is_set():
+                query.awaitTermination()  # raises what stopped it
+            while query.isActive and query.status["isTriggerActive"]:
+                time.sleep(0.05)  # let the batch at work finish
+            query.stop()
+            return
+        except StreamingQueryException:
+            if failure is None or not failure.fired:
+                raise
+            failure = None
+
+
 def _flagship(
-    spark, messages, job, *, threshold=None, failure=None, console_log=False, topic=False, segments=6,
-    lateness="35 minutes", **reading,
+    spark, messages, job, *, failure=None, console_log=False, topic=False, segments=6, lateness="35 minutes", **options,
 ):
     folder, files = _replay(spark, messages, job, segments, lateness)
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/output")
@@ -73,8 +96,7 @@ def _flagship(
 
     def start(plan):
         return start_edit_running_total(
-            _source(spark, folder, files), paths, console=console, topic=topic_sink, threshold=threshold, failure=plan,
-            lateness=lateness, **reading,
+            _source(spark, folder, files), paths, console=console, topic=topic_sink, failure=plan, lateness=lateness, **options
         )
 
     _run_until_done(start, failure)
@@ -225,3 +247,64 @@ def topic_echo_stream(spark: SparkSession, tables_dir: str, interpolate: bool =
         return echo_lines(messages, interpolate)
 
     return _lines(spark, line_messages(spark, tables_dir), "topic-echo-stream", to_lines, segments, once=False)
+
+
+def edit_running_total_arrival_stream(spark: SparkSession, tables_dir: str, segments: int = 6, silence: float = 3.0) -> DataFrame:
+    """The flagship stream on the arrival clock: no edit is late, and the last windows close when the feed falls silent.
+
+    The stream is stopped once after writing a batch and goes on from its checkpoint.
+    """
+    folder = work_dir(spark, "arrival-total-stream")
+    files = write_topic_replay(feed_messages(spark, tables_dir), f"{folder}/replay", segments=segments, heartbeat_after=None)
+    paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/output")
+    topic = TopicSink(f"{folder}/topic")
+
+    def start(failure):
+        writer = RunningTotalWriter(paths, topic=topic, failure=failure, clock="arrival", silence=silence)
+        source = with_ticks(_source(spark, folder, files))
+        return writer, start_edit_running_total(source, paths, trigger={"processingTime": "2 seconds"}, writer=writer)
+
+    run_until_settled(start, FailurePlan(min(2, segments - 1), "after_output"))
+    return read_committed(spark, paths.output, paths.totals).select(*WINDOW_COLUMNS)
+
+
+def edit_total_after_repartition(
+    spark: SparkSession, tables_dir: str, partitions: int = 4, new_partitions: int = 12, stop_batch: int = 3, segments: int = 6
+) -> DataFrame:
+    """Stop the flagship stream, and go on with a new checkpoint and another number of state partitions."""
+    folder, files = _replay(spark, feed_messages(spark, tables_dir), "total-after-repartition", segments)
+    old, new = (StreamPaths(f"{folder}/{run}/checkpoint", f"{folder}/{run}/output") for run in ("old", "new"))
+    stop = FailurePlan(stop_batch, "before_write")
+    query = start_edit_running_total(_source(spark, folder, files), old, failure=stop, state_partitions=partitions)
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if not stop.fired:
+            raise
+    saved = old.totals.saved_batches(spark)
+    start_from = old.totals.last(spark) if saved else None
+    start_edit_running_total(
+        _source(spark, folder, files), new, start_from=start_from, state_partitions=new_partitions
+    ).awaitTermination()
+    after = read_committed(spark, new.output, new.totals).select(*WINDOW_COLUMNS)
+    return read_committed(spark, old.output, old.totals).select(*WINDOW_COLUMNS).unionByName(after) if saved else after
+
+
+def stream_output_compaction(spark: SparkSession, tables_dir: str, merge_every: int = 2, segments: int = 6) -> DataFrame:
+    """The flagship stream with its committed batches merged into few pieces while it runs; returns the merged output."""
+    folder, rows = _flagship(spark, feed_messages(spark, tables_dir), "output-compaction", segments=segments, merge_every=merge_every)
+    paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/output")
+    merge_batches(spark, paths.output, paths.totals)
+    return read_committed(spark, paths.output, paths.totals).select(rows.columns)
+
+
+def topic_rewind_ledger(spark: SparkSession, tables_dir: str, segments: int = 3) -> DataFrame:
+    """The ranges of offsets read from a topic that is delivered twice, with how many messages were counted and ignored."""
+    folder = work_dir(spark, "rewind-ledger")
+    paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/counts")
+    for _ in range(2):
+        files = write_topic_replay(feed_messages(spark, tables_dir), f"{folder}/replay", segments=segments, heartbeat_after=None)
+        start_message_counter(_source(spark, folder, files), paths).awaitTermination()
+    last = paths.totals.last(spark).ranges
+    counted = (F.col("last_offset") - F.col("first_offset") + 1).alias("counted")
+    return read_ranges(spark, last).select("topic", "partition", "first_offset", "last_offset", counted, "ignored")

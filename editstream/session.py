@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -50,3 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/editstream/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A few rows from the driver as a local relation, which needs no job of its own to read.
+
+    ``columns`` is a DDL string; nested rows are dictionaries.
+    """
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -1,30 +1,36 @@
 """Checkpointed streaming jobs over a topic of edit messages.
 
 Every job takes its source, sinks and checkpoint location as arguments.
-Progress (read position, window and dedup state) lives in Spark's
-checkpoint; running totals live in per-batch files beside it
+The read position lives in Spark's checkpoint; totals, open windows and the
+ranges of offsets read so far live in per-batch files beside it
 (:mod:`editstream.streaming.batch_state`), so a restart on the same
 checkpoint resumes with the same read position and the same total.
 """
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.render import count_line
 from editstream.operators.audit import max_before
-from editstream.operators.running import offset_bucket, running_total, window_user_running_total
+from editstream.operators.offset_ranges import take_first_reads
+from editstream.operators.running import offset_bucket, running_sum_in_order, running_total
 from editstream.functions.envelope import ERROR_STATUSES
 from editstream.operators.structure import parse_feed
 from editstream.operators.windows import tumbling_start
+from editstream.session import small_table
 from editstream.sources.topic import MESSAGE_KEY
-from editstream.streaming.batch_state import BatchTotals
-from editstream.streaming.replay import is_heartbeat
+from editstream.streaming.batch_state import BatchTotals, Progress
+from editstream.streaming.merging import merge_batches
+from editstream.streaming.replay import HEARTBEAT_PARTITION, is_heartbeat
 from editstream.streaming.sinks import ConsoleSink, TopicSink
 
 WINDOW_COLUMNS = ["window_start", "user_name", "channel", "edits", "running_total", "line"]
@@ -55,34 +61,29 @@ class StreamPaths:
     checkpoint: str
     output: str
 
+    def beside(self, name: str) -> str:
+        """A folder of the job's own, beside Spark's checkpoint files."""
+        return f"{self.checkpoint.rstrip('/')}/_{name}"
+
     @property
     def totals(self) -> BatchTotals:
-        return BatchTotals(f"{self.checkpoint.rstrip('/')}/_totals")
+        return BatchTotals(self.beside("totals"))
 
     @property
     def late_rows(self) -> str:
         """Folder with the number of rows dropped as late, by batch; absent while there are none."""
-        return f"{self.checkpoint.rstrip('/')}/_late_rows"
-
-
-def deduplicated_messages(messages: DataFrame, lateness: str) -> DataFrame:
-    """Stream messages with a watermark and repeated reads removed.
-
-    Copies share their timestamp, so keying the dedup state on it as well
-    lets the state be dropped once the watermark passes.
-    """
-    return messages.withWatermark("timestamp", lateness).dropDuplicates([*MESSAGE_KEY, "timestamp"])
-
+        return self.beside("late_rows")
 
-def arrived_once(messages: DataFrame, horizon: str = "2 hours") -> DataFrame:
-    """Stream messages with repeated reads removed, however old the messages are.
+    @property
+    def quarantine(self) -> str:
+        """Folder with the messages that were set aside, by batch; absent while there are none."""
+        return f"{self.output.rstrip('/')}-quarantine"
 
-    Repeats are told by when they arrive, not by the message timestamp, so no message
-    is left out for being late. A repeat that arrives more than ``horizon`` after the
-    first read counts as a new message.
-    """
-    arriving = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
-    return arriving.dropDuplicatesWithinWatermark(MESSAGE_KEY).drop("_arrived")
+    def first_reads(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The messages of a batch that were never read before, however late a repeat comes."""
+        ranges = self.beside("ranges")
+        before = f"{ranges}/batch_id={batch_id - 1}" if batch_id else None
+        return take_first_reads(messages, before, f"{ranges}/batch_id={batch_id}")
 
 
 def edit_clock(within_ms: int = 600_000) -> Column:
@@ -92,75 +93,25 @@ def edit_clock(within_ms: int = 600_000) -> Column:
     return F.when(near, F.timestamp_millis(F.col("time_ms"))).otherwise(F.col("timestamp"))
 
 
-def windowed_user_counts(
-    messages: DataFrame, lateness: str = "35 minutes", seconds: int = 5,
-    parse: Callable[[DataFrame], DataFrame] = parse_feed, clock: Column | None = None,
-) -> DataFrame:
-    """Per-user tumbling-window counts of ok edits, emitted when a window closes.
-
-    ``parse`` turns messages into rows with ``channel`` and ``user_name``. Messages
-    that are not ok edits have a null ``user_name`` and fall in a group that is
-    dropped when emitted, so no filter is needed before the aggregate (a filter
-    there would be pushed below the watermark, and the end-of-input heartbeat would
-    never move it). ``clock`` is computed from the parsed row; by default it is the
-    message timestamp.
-    """
-    if clock is None:
-        parsed = parse(deduplicated_messages(messages, lateness)).withColumn("clock", F.col("timestamp"))
-    else:
-        parsed = parse(messages).withColumn("clock", clock).withWatermark("clock", lateness)
-        parsed = parsed.dropDuplicates([*MESSAGE_KEY, "clock"])
-    return parsed.groupBy(F.window("clock", f"{seconds} seconds"), "user_name").agg(
-        F.min_by("channel", F.struct("clock", "partition", "offset")).alias("channel"),
-        F.count(F.lit(1)).alias("edits"),
-    )
-
-
-class LateRows(StreamingQueryListener):
-    """Keeps, per batch, how many rows a stream dropped as late, in ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self.run = spark, folder.rstrip("/"), None
-
-    def watch(self, query: StreamingQuery) -> StreamingQuery:
-        self.run = str(query.runId)
-        return query
-
-    def save(self, batch_id: int, dropped: int) -> None:
-        rows = self.spark.createDataFrame([(dropped,)], "rows_dropped_as_late bigint")
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
-        if dropped and str(progress.runId) == self.run:
-            self.save(progress.batchId, dropped)
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        if str(event.runId) == self.run:
-            self.spark.streams.removeListener(self)
-
-
-def _started_with_late_rows(spark: SparkSession, folder: str, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    late = LateRows(spark, folder)
-    spark.streams.addListener(late)
-    return late.watch(start())
+_OPEN = "window_start timestamp, user_name string, first struct<clock: timestamp, partition: int, offset: bigint, channel: string>, edits bigint"
 
 
 @dataclass
 class RunningTotalWriter:
-    """``foreachBatch`` body of the flagship: running total with a saved carry.
-
-    For batch ``b``: read the total of ``b - 1``, number the closed windows
-    in ``(window_start, user_name)`` order, write the output of ``b``
-    (replacing what an interrupted earlier attempt of the same batch left),
-    publish, then save the total of ``b``.
+    """``foreachBatch`` body of the flagship: window counts and one running total.
+
+    A batch's new messages are parsed once; malformed ones are set aside, and the edits
+    are added to the windows that are still open. Windows that the clock has passed are
+    numbered in ``(window_start, user_name)`` order from the saved total on and delivered.
+    The batch's progress is saved last: total, clocks, and where the open windows and the
+    offsets read so far are stored. A batch that is run again starts from the same
+    progress and replaces its own output.
+
+    A window closes when every topic partition, or a heartbeat, is ``lateness`` past its
+    end. On the arrival clock (``clock="arrival"``) no edit is late, and no allowance is
+    needed. Either way all windows close once nothing has come for
+    ``silence`` seconds, if the stream has ticks
+    (:func:`editstream.streaming.replay.with_ticks`).
     """
 
     paths: StreamPaths
@@ -169,86 +120,173 @@ class RunningTotalWriter:
     threshold: int | None = None
     failure: FailurePlan | None = None
     durable: bool = True
+    parse: Callable[[DataFrame], DataFrame] = parse_feed
+    clock: Column | str | None = None
+    lateness: str = "35 minutes"
+    silence: float | None = None
+    start_from: Progress | None = None
+    state_partitions: int | None = None
+    merge_every: int | None = None
+    seconds: int = 5
+    #: Set when the feed is silent and no window is open.
+    settled: threading.Event = field(default_factory=threading.Event)
     _memory: int = 0
 
-    def _carry(self, spark, batch_id: int) -> int:
+    @property
+    def on_arrival(self) -> bool:
+        return isinstance(self.clock, str) and self.clock == "arrival"
+
+    def _fail(self, batch_id: int, step: str) -> None:
+        if self.failure:
+            self.failure.check(batch_id, step)
+
+    def _before(self, spark: SparkSession, batch_id: int) -> Progress:
+        before = self.paths.totals.progress(spark, batch_id - 1) if batch_id else self.start_from or Progress()
         # An unsaved counter keeps its total in memory only: a restarted job
         # starts again from zero, as a counter without saved state does.
-        return self.paths.totals.carry(spark, batch_id) if self.durable else self._memory
-
-    def _deliver(self, rows: DataFrame, carry: int, batch_id: int) -> None:
-        total = F.col("running_total") + F.lit(carry)
-        numbered = window_user_running_total(rows, materialize=False).withColumn("running_total", total)
-        out = numbered.select(*WINDOW_COLUMNS[:-1], count_line(F.col("running_total")).alias("line"))
-        out = out.orderBy("window_start", "user_name").persist()  # so that the lines rise
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.paths.output.rstrip('/')}/batch_id={batch_id}"
-        )
-        self.console.write(out.select("line", *WINDOW_COLUMNS[:2]), batch_id)
-        if self.topic is not None:
-            self.topic.write(out, batch_id)
-        out.unpersist()
+        return before if self.durable else replace(before, total=self._memory)
+
+    def _clocked(self, messages: DataFrame, before: Progress) -> DataFrame:
+        """Parsed messages with their ``clock`` and the start of its window."""
+        parsed = self.parse(messages)
+        if self.on_arrival:
+            seen = max_before(parsed, partition=["topic", "partition"], order="offset", value="timestamp", out="_seen")
+            saved = [(*source, at) for source, at in before.clocks.items()]
+            clocks = small_table(parsed.sparkSession, saved, "topic string, partition int, _saved bigint")  # one row per topic partition
+            seen = seen.join(F.broadcast(clocks), ["topic", "partition"], "left")
+            parsed = seen.withColumn("clock", F.greatest("timestamp", "_seen", F.timestamp_micros("_saved")))
+        else:
+            parsed = parsed.withColumn("clock", F.col("timestamp") if self.clock is None else self.clock)
+        kept = [c for c in ("status", "error_text") if c in parsed.columns]
+        start = tumbling_start(F.col("clock"), self.seconds)
+        return parsed.select(*MESSAGE_KEY, "timestamp", "clock", "channel", "user_name", *kept, start.alias("window_start"))
+
+    def _closing(self, clocks: dict, before: Progress, heard: bool) -> int:
+        """The clock, in microseconds, up to which windows are closed after this batch."""
+        feed = [clock for (_, partition), clock in clocks.items() if partition != HEARTBEAT_PARTITION]
+        silent = not heard and self.silence is not None and time.time() - before.heard >= self.silence
+        if feed and silent:
+            return max(feed) + self.seconds * 1_000_000
+        # A heartbeat stands for all partitions, as it comes when they have nothing.
+        reached = max(min(feed, default=before.closed), clocks.get((None, HEARTBEAT_PARTITION), before.closed))
+        allowance = 0 if self.on_arrival else pd.Timedelta(self.lateness) // pd.Timedelta("1us")
+        return max(before.closed, reached - allowance)
+
+    def _deliver(self, closed: DataFrame, carry: int, batch_id: int) -> int:
+        """Number closed windows from ``carry`` on, write and publish them; returns the new total."""
+        rows = closed.orderBy("window_start", "user_name").withColumn("_part", F.spark_partition_id()).persist()
+        try:
+            starts, total = {}, carry
+            for part in rows.groupBy("_part").agg(F.sum("edits").alias("edits")).orderBy("_part").collect():  # one row per task
+                starts[part["_part"]], total = total, total + part["edits"]
+            out = running_sum_in_order(rows, "edits", "_part", starts, "running_total").select(
+                *WINDOW_COLUMNS[:-1], count_line(F.col("running_total")).alias("line")
+            )
+            out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                f"{self.paths.output.rstrip('/')}/batch_id={batch_id}"
+            )
+            self.console.write(out.select("line", *WINDOW_COLUMNS[:2]), batch_id)
+            if self.topic is not None:
+                self.topic.write(out, batch_id)
+        finally:
+            rows.unpersist()
+        return total
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.where(F.col("user_name").isNotNull()).select(
-            F.col("window.start").alias("window_start"), "user_name", "channel", "edits"
-        )
-        if self.threshold is not None:
-            rows = rows.where(F.col("edits") > self.threshold)
-        rows = rows.persist()
+        spark, cached = batch.sparkSession, []
+
+        def keep(rows: DataFrame) -> DataFrame:
+            cached.append(rows.persist())
+            return rows
+
         try:
-            if self.failure:
-                self.failure.check(batch_id, "before_write")
-            carry = self._carry(spark, batch_id)
-            added = int(rows.agg(F.sum("edits").alias("n")).first()["n"] or 0)
-            # A batch that closes no window has nothing to number or deliver.
-            if added or batch_id == 0:
-                self._deliver(rows, carry, batch_id)
-            if self.failure:
-                self.failure.check(batch_id, "after_output")
-            self.paths.totals.save(spark, batch_id, carry + added)
-            self._memory = carry + added
-            if self.failure:
-                self.failure.check(batch_id, "after_total")
+            self._fail(batch_id, "before_write")
+            ranges = f"{self.paths.beside('ranges')}/batch_id={batch_id}"
+            after = self._batch(spark, keep(batch), batch_id, ranges, keep)
+            self._fail(batch_id, "after_output")
+            self.paths.totals.save(spark, batch_id, after)
+            self._memory = after.total
+            self._fail(batch_id, "after_total")
+            if after.ranges != ranges and after.windows is None:  # only ticks, and no window is open
+                self.settled.set()
+            if self.merge_every and (batch_id + 1) % self.merge_every == 0:
+                merge_batches(spark, self.paths.output, self.paths.totals)
         finally:
-            rows.unpersist()
+            for rows in cached:
+                rows.unpersist()
+
+    def _batch(self, spark: SparkSession, batch: DataFrame, batch_id: int, ranges: str, keep: Callable[[DataFrame], DataFrame]) -> Progress:
+        before = self._before(spark, batch_id)
+        n_messages, beat = batch.agg(F.count_if(~is_heartbeat()), F.unix_micros(F.max(F.when(is_heartbeat(), F.col("timestamp"))))).first()
+        messages = batch.where(~is_heartbeat())
+        heard = n_messages > 0
+        clocks, counts = dict(before.clocks), []
+        if heard:
+            parsed = keep(self._clocked(take_first_reads(messages, before.ranges, ranges), before))
+            is_edit = F.col("status") == "ok" if "status" in parsed.columns else F.col("user_name").isNotNull()
+            is_error = F.col("status").isin(*ERROR_STATUSES) if "status" in parsed.columns else F.lit(False)
+            is_late = is_edit & (F.unix_micros("window_start") + self.seconds * 1_000_000 <= before.closed)
+            # One row per topic partition.
+            counts = parsed.groupBy("topic", "partition").agg(
+                F.unix_micros(F.max("clock")).alias("clock"), F.count_if(is_late).alias("late"), F.count_if(is_error).alias("errors")
+            ).collect()
+            clocks |= {(r.topic, r.partition): max(r.clock, clocks.get((r.topic, r.partition), r.clock)) for r in counts}
+            if any(r.errors for r in counts):
+                errors = parsed.where(is_error).select("partition", "offset", "timestamp", "status", F.col("error_text").alias("text"))
+                errors.write.mode("overwrite").parquet(f"{self.paths.quarantine}/batch_id={batch_id}")
+            if dropped := sum(r.late for r in counts):
+                late = small_table(spark, [(dropped,)], "rows_dropped_as_late bigint")
+                late.coalesce(1).write.mode("overwrite").parquet(f"{self.paths.late_rows}/batch_id={batch_id}")
+        if beat is not None:
+            clocks[(None, HEARTBEAT_PARTITION)] = beat
+        closed_until = self._closing(clocks, before, heard)
+
+        windows = spark.read.schema(_OPEN).parquet(before.windows) if before.windows else small_table(spark, [], _OPEN)
+        if counts:
+            first = F.struct("clock", "partition", "offset", "channel").alias("first")
+            edits = parsed.where(is_edit & ~is_late).select("window_start", "user_name", first, F.lit(1).cast("bigint").alias("edits"))
+            windows = windows.unionByName(edits).groupBy("window_start", "user_name").agg(F.min("first").alias("first"), F.sum("edits").alias("edits"))
+        ends = F.unix_micros("window_start") + self.seconds * 1_000_000
+        windows = keep(windows.withColumn("closes", ends <= closed_until))
+        n_closed, n_open = windows.agg(F.count_if("closes"), F.count_if(~F.col("closes"))).first()
+        stored = before.windows
+        if counts or n_closed:
+            stored = f"{self.paths.beside('windows')}/batch_id={batch_id}" if n_open else None
+            if n_open:
+                still_open = windows.where(~F.col("closes")).drop("closes")
+                if self.state_partitions:
+                    still_open = still_open.repartition(self.state_partitions, "window_start", "user_name")
+                still_open.write.mode("overwrite").parquet(stored)
+        total = before.total
+        if n_closed or batch_id == 0:
+            closed = windows.where("closes").select("window_start", "user_name", F.col("first.channel").alias("channel"), "edits")
+            total = self._deliver(closed if self.threshold is None else closed.where(F.col("edits") > self.threshold), total, batch_id)
+        return Progress(total, closed_until, clocks, ranges if heard else before.ranges, stored, time.time() if heard or not before.heard else before.heard)
 
 
 def start_edit_running_total(
-    messages: DataFrame,
-    paths: StreamPaths,
-    *,
-    console: ConsoleSink | None = None,
-    topic: TopicSink | None = None,
-    threshold: int | None = None,
-    lateness: str = "35 minutes",
-    trigger: dict | None = None,
-    failure: FailurePlan | None = None,
-    durable: bool = True,
-    parse: Callable[[DataFrame], DataFrame] = parse_feed,
-    clock: Column | None = None,
+    messages: DataFrame, paths: StreamPaths, *, trigger: dict | None = None, writer: RunningTotalWriter | None = None, **options
 ) -> StreamingQuery:
     """Start the flagship stream: per-user window counts and one durable running total.
 
     ``messages`` is a streaming DataFrame of topic messages (see
-    :func:`editstream.sources.topic.read_topic_stream`). ``threshold`` keeps
-    only bursts (windows with more edits than it) before the total.
-    ``durable=False`` keeps the total in memory only, so it starts again from
-    zero when the job restarts. ``trigger`` defaults to ``availableNow``. ``parse``
-    reads another feed (:func:`editstream.operators.structure.classify_lines` the
-    delimited one) and ``clock`` sets another clock (see :func:`edit_clock`). Rows
-    dropped as late are reported per batch in ``paths.late_rows``.
+    :func:`editstream.sources.topic.read_topic_stream`). The options are those of
+    :class:`RunningTotalWriter`: ``threshold`` keeps only bursts (windows with more edits
+    than it) before the total; ``durable=False`` keeps the total in memory only, so it
+    starts again from zero when the job restarts; ``parse`` reads another feed
+    (:func:`editstream.operators.structure.classify_lines` the delimited one); ``clock``
+    sets another clock (see :func:`edit_clock`); ``start_from`` goes on from the progress
+    of another checkpoint. ``trigger`` defaults to ``availableNow``. Rows dropped as late
+    are counted per batch in ``paths.late_rows``, malformed messages are in
+    ``paths.quarantine``.
     """
-    windows = windowed_user_counts(messages, lateness, parse=parse, clock=clock)
-    writer = RunningTotalWriter(paths, console or ConsoleSink(), topic, threshold, failure, durable)
-    stream = (
-        windows.writeStream.outputMode("append")
+    return (
+        messages.writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .foreachBatch(writer)
+        .foreachBatch(writer or RunningTotalWriter(paths, **options))
+        .start()
     )
-    return _started_with_late_rows(messages.sparkSession, paths.late_rows, stream.start)
 
 
 @dataclass
@@ -261,7 +299,8 @@ class MessageCounterWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(~is_heartbeat()).select(*MESSAGE_KEY).withColumn("_one", F.lit(1).cast("bigint")).persist()
+        fresh = self.paths.first_reads(batch.where(~is_heartbeat()).select(*MESSAGE_KEY), batch_id)
+        rows = fresh.withColumn("_one", F.lit(1).cast("bigint")).persist()
         try:
             if self.failure:
                 self.failure.check(batch_id, "before_write")
@@ -280,7 +319,8 @@ class MessageCounterWriter:
                 self.topic.write(spark.read.parquet(f"{self.paths.output.rstrip('/')}/batch_id={batch_id}"), batch_id)
             if self.failure:
                 self.failure.check(batch_id, "after_output")
-            self.paths.totals.save(spark, batch_id, carry + rows.count())
+            ranges = f"{self.paths.beside('ranges')}/batch_id={batch_id}"
+            self.paths.totals.save(spark, batch_id, Progress(carry + rows.count(), ranges=ranges))
             if self.failure:
                 self.failure.check(batch_id, "after_total")
         finally:
@@ -292,18 +332,16 @@ def start_message_counter(
     paths: StreamPaths,
     *,
     topic: TopicSink | None = None,
-    horizon: str = "2 hours",
     trigger: dict | None = None,
     failure: FailurePlan | None = None,
 ) -> StreamingQuery:
     """Start the message counter: every distinct message gets the next ``Count: k``.
 
-    Any topic will do, the delimited one included. Late messages count too; see
-    :func:`arrived_once` for ``horizon``.
+    Any topic will do, the delimited one included. Late messages count too, and a
+    message that is read again never does.
     """
-    distinct = arrived_once(messages, horizon).select(*MESSAGE_KEY)
     return (
-        distinct.writeStream.outputMode("append")
+        messages.select(*MESSAGE_KEY).writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(MessageCounterWriter(paths, topic, failure))
@@ -315,14 +353,16 @@ def start_message_counter(
 class StatusWriter:
     """``foreachBatch`` body of the feed check: counts and errors of each batch."""
 
-    output: str
+    paths: StreamPaths
     quarantine: str
     failure: FailurePlan | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.failure:
             self.failure.check(batch_id, "before_write")
-        rows = batch.where(~is_heartbeat()).persist()
+        messages = batch.where(~is_heartbeat()).persist()
+        parsed = parse_feed(self.paths.first_reads(messages, batch_id))
+        rows = parsed.select("partition", "offset", "timestamp", "status", "error_text").persist()
         try:
             errors = rows.where(F.col("status").isin(*ERROR_STATUSES))
             errors.select("partition", "offset", "timestamp", "status", F.col("error_text").alias("text")).write.mode(
@@ -331,10 +371,11 @@ class StatusWriter:
             if self.failure:
                 self.failure.check(batch_id, "after_output")
             rows.groupBy("status").agg(F.count(F.lit(1)).alias("messages")).write.mode("overwrite").parquet(
-                f"{self.output.rstrip('/')}/batch_id={batch_id}"
+                f"{self.paths.output.rstrip('/')}/batch_id={batch_id}"
             )
         finally:
             rows.unpersist()
+            messages.unpersist()
 
 
 def start_status_counts(
@@ -342,22 +383,19 @@ def start_status_counts(
     paths: StreamPaths,
     *,
     quarantine: str,
-    horizon: str = "2 hours",
     trigger: dict | None = None,
     failure: FailurePlan | None = None,
 ) -> StreamingQuery:
     """Start the feed check: each message is parsed once, counted by status, and set aside if malformed.
 
     Every batch writes its own counts and errors, replacing those of an interrupted
-    attempt; :func:`status_totals` sums them up. Late messages count too; see
-    :func:`arrived_once` for ``horizon``.
+    attempt; :func:`status_totals` sums them up. Late messages count too, repeats never.
     """
-    parsed = parse_feed(arrived_once(messages, horizon)).select("partition", "offset", "timestamp", "status", "error_text")
     return (
-        parsed.writeStream.outputMode("append")
+        messages.writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .foreachBatch(StatusWriter(paths.output, quarantine, failure))
+        .foreachBatch(StatusWriter(paths, quarantine, failure))
         .start()
     )
 
@@ -374,25 +412,26 @@ def start_lines(
     *,
     console: ConsoleSink | None = None,
     once: bool = True,
-    horizon: str = "2 hours",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start a feed of text lines: each message is turned into its line and printed as it arrives.
 
     ``to_lines`` gives ``partition, offset, line``. With ``once`` a range that is read
-    twice gives each line once (see :func:`arrived_once`). Lines are kept per batch
+    twice gives each line once, however late it comes again. Lines are kept per batch
     in ``paths.output``.
     """
     console = console or ConsoleSink()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{paths.output.rstrip('/')}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
-        console.write(batch.sparkSession.read.schema(batch.schema).parquet(folder), batch_id)
+        messages = batch.persist() if once else batch
+        lines = to_lines(paths.first_reads(messages, batch_id) if once else messages)
+        lines.write.mode("overwrite").parquet(folder)
+        messages.unpersist()
+        console.write(batch.sparkSession.read.schema(lines.schema).parquet(folder), batch_id)
 
     return (
-        to_lines(arrived_once(messages, horizon) if once else messages)
-        .writeStream.outputMode("append")
+        messages.writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(write)
@@ -418,7 +457,9 @@ class PunctualCountsWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, source, seconds = batch.sparkSession, ["topic", "partition"], 5
         clocks = f"{self.paths.checkpoint.rstrip('/')}/_clocks"
-        rows = batch.where(~is_heartbeat()).persist()
+        messages = batch.where(~is_heartbeat()).persist()
+        parsed = parse_feed(self.paths.first_reads(messages, batch_id))
+        rows = parsed.select(*MESSAGE_KEY, "timestamp", "status", "user_name", "channel").persist()
         try:
             latest = rows.groupBy(*source).agg(F.max("timestamp").alias("latest"))
             seen = max_before(rows, partition=source, order="offset", value="timestamp", out="seen")
@@ -443,6 +484,7 @@ class PunctualCountsWriter:
             latest.write.mode("overwrite").parquet(f"{clocks}/batch_id={batch_id}")
         finally:
             rows.unpersist()
+            messages.unpersist()
 
 
 def start_window_counts(
@@ -451,18 +493,16 @@ def start_window_counts(
     *,
     late: str,
     lateness: str = "5 seconds",
-    horizon: str = "2 hours",
     trigger: dict | None = None,
     failure: FailurePlan | None = None,
 ) -> StreamingQuery:
     """Per-user window counts with a short lateness allowance; edits dropped as late are listed in ``late``.
 
     Each batch adds its share of a window's count to ``paths.output``; read the sums
-    with :func:`punctual_counts`. See :func:`arrived_once` for ``horizon``.
+    with :func:`punctual_counts`.
     """
-    parsed = parse_feed(arrived_once(messages, horizon)).select(*MESSAGE_KEY, "timestamp", "status", "user_name", "channel")
     return (
-        parsed.writeStream.outputMode("append")
+        messages.writeStream.outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(PunctualCountsWriter(paths, late, lateness, failure))

@@ -14,8 +14,11 @@ null value; jobs drop it before anything counts it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from editstream.sources.topic import TOPIC_SCHEMA
 
@@ -32,18 +35,19 @@ def write_topic_replay(
     folder: str,
     *,
     segments: int = 6,
-    files_per_segment: int = 8,
     heartbeat_after: str | None = "35 minutes",
+    rows_per_file: int = 500_000,
 ) -> int:
     """Write ``messages`` to ``folder`` as ``segments`` offset-ordered segments.
 
-    ``folder`` must be new: the writer adds files and never replaces any.
+    ``folder`` must be new, or hold an earlier replay that this one follows: the writer
+    adds files and never replaces any.
 
-    Returns the number of files per segment, which is the
-    ``maxFilesPerTrigger`` that replays about one segment per micro-batch; large
-    captures need more files, as each is written and read by one task. With
-    ``heartbeat_after`` set to the lateness allowance of the stream, a heartbeat
-    timestamped an hour beyond it is written last, so every window closes.
+    Returns the number of files per segment, which is the ``maxFilesPerTrigger`` that
+    replays exactly one segment per micro-batch: every segment has that many files, all
+    with rows. A segment without rows is left out, and a topic without messages gives
+    one empty file. With ``heartbeat_after`` set to the lateness allowance of the stream,
+    a heartbeat timestamped an hour beyond it is written last, so every window closes.
     """
     spark = messages.sparkSession
     cols = [f.name for f in TOPIC_SCHEMA.fields]
@@ -55,15 +59,21 @@ def write_topic_replay(
     segment = F.floor(
         (F.col("offset") - F.col("_lo")).cast("double") * segments / (F.col("_hi") - F.col("_lo") + 1)
     ).cast("int")
-    staged_path = f"{folder.rstrip('/')}/_staged"
+    staged_path = f"{folder.rstrip('/')}/_staged-{uuid.uuid4().hex[:8]}"
     tagged = messages.join(bounds, ["topic", "partition"]).withColumn("_segment", segment)
     tagged.drop("_lo", "_hi").write.mode("errorifexists").partitionBy("_segment").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    stream_path = f"{folder.rstrip('/')}/messages"
-    for k in range(segments):
+    staged = spark.read.schema(StructType([*TOPIC_SCHEMA.fields, StructField("_segment", IntegerType())])).parquet(staged_path)
+    stream_path = replay_stream_path(folder)
+    sizes = {r["_segment"]: r["count"] for r in staged.groupBy("_segment").count().collect()}  # one row per segment
+    if not sizes:
+        messages.limit(0).coalesce(1).write.mode("append").parquet(stream_path)
+        return 1
+    # Rows are dealt round robin, so with this many rows a file none stays empty.
+    files = max(1, min(sizes.values()) // rows_per_file)
+    for k in sorted(sizes):
         # Segments are written in order, so their files' modification times rise.
         part = staged.where(F.col("_segment") == k).select(*cols)
-        part.repartition(files_per_segment).write.mode("append").parquet(stream_path)
+        (part.repartition(files) if files > 1 else part.coalesce(1)).write.mode("append").parquet(stream_path)
     if heartbeat_after is not None:
         last = messages.agg(F.max("timestamp").alias("t"), F.first("topic", ignorenulls=True).alias("topic"))
         beat = last.select(
@@ -76,7 +86,17 @@ def write_topic_replay(
             F.lit(None).cast("binary").alias("value"),
         )
         beat.coalesce(1).write.mode("append").parquet(stream_path)
-    return files_per_segment
+    return files
+
+
+def with_ticks(messages: DataFrame, per_second: int = 1) -> DataFrame:
+    """A stream of messages, and a tick every second: a heartbeat without a timestamp.
+
+    Batches then go on coming when the feed falls silent, so that a job can act by the clock.
+    """
+    ticks = messages.sparkSession.readStream.format("rate").option("rowsPerSecond", per_second).option("numPartitions", 1).load()
+    columns = {"partition": F.lit(HEARTBEAT_PARTITION), "offset": F.col("value")}
+    return messages.unionByName(ticks.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields]))
 
 
 def replay_stream_path(folder: str) -> str:

@@ -9,11 +9,13 @@ import time
 import pandas as pd
 import pytest
 
+from editstream.operators.structure import parse_feed
 from editstream.plans import delimited, feed, streams, tables
 from editstream.sources.topic import TOPIC_SCHEMA, read_topic_stream
 from editstream.streaming.batch_state import read_committed
 from editstream.streaming.jobs import (
     StreamPaths,
+    edit_clock,
     punctual_counts,
     start_edit_running_total,
     start_message_counter,
@@ -21,6 +23,7 @@ from editstream.streaming.jobs import (
     start_window_counts,
     status_totals,
 )
+from editstream.streaming.merging import merge_batches, merged_pieces
 from editstream.streaming.replay import replay_stream_path, write_topic_replay
 from editstream.streaming.sinks import TopicSink
 
@@ -102,7 +105,7 @@ def test_stream_survives_a_killed_process(spark, sf001_dir, tmp_path):
     from editstream.streaming.replay import replay_stream_path, write_topic_replay
     from editstream.streaming.sinks import ConsoleSink
 
-    write_topic_replay(feed_messages(spark, sf001_dir), str(tmp_path / "replay"), segments=8, files_per_segment=1)
+    write_topic_replay(feed_messages(spark, sf001_dir), str(tmp_path / "replay"), segments=8)
     paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
     env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]))
     child = subprocess.Popen(
@@ -132,7 +135,7 @@ def test_unsaved_stream_total_starts_again_after_restart(spark, tiny_dir, tmp_pa
     from editstream.streaming.replay import replay_stream_path, write_topic_replay
     from editstream.streaming.sinks import ConsoleSink
 
-    write_topic_replay(feed_messages(spark, tiny_dir), str(tmp_path / "replay"), segments=4, files_per_segment=1)
+    write_topic_replay(feed_messages(spark, tiny_dir), str(tmp_path / "replay"), segments=4)
     paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
 
     def run(failure):
@@ -163,7 +166,7 @@ def made_up_messages(spark, minutes):
 
 
 def replayed(spark, messages, tmp_path, **options):
-    files = write_topic_replay(messages, str(tmp_path / "replay"), files_per_segment=1, **options)
+    files = write_topic_replay(messages, str(tmp_path / "replay"), **options)
     return read_topic_stream(spark, replay_stream_path(str(tmp_path / "replay")), max_files_per_trigger=files)
 
 
@@ -219,10 +222,14 @@ def test_other_feeds_as_streams_equal_their_batches(spark, tiny_dir):
         assert found.equals(expected[found.columns]), stream.__name__
 
 
-def test_edit_time_stream_counts_every_edit(spark, tiny_dir):
-    rows = ordered(streams.edit_running_total_edit_time_stream(spark, tiny_dir, segments=3).toPandas())
-    assert rows["running_total"].tolist() == rows["edits"].cumsum().tolist()
-    assert rows["edits"].sum() == feed.edit_fields(spark, tiny_dir).count()
+def test_edit_time_stream_equals_a_batch_on_that_clock(spark, tiny_dir):
+    found = ordered(streams.edit_running_total_edit_time_stream(spark, tiny_dir, segments=3).toPandas())
+    edits = parse_feed(tables.feed_messages(spark, tiny_dir)).where("status = 'ok'").withColumn("clock", edit_clock())
+    edits = edits.select("partition", "offset", "clock", "channel", "user_name").distinct().toPandas().sort_values(["clock", "partition", "offset"])
+    windows = edits.assign(window_start=edits["clock"].dt.floor("5s")).groupby(["window_start", "user_name"])
+    expected = ordered(windows.agg(channel=("channel", lambda c: c.iloc[0]), edits=("offset", "size")).reset_index())
+    expected["running_total"] = expected["edits"].cumsum()
+    assert found[expected.columns].equals(expected)
 
 
 def test_published_lines_rise(spark, tmp_path):
@@ -235,3 +242,79 @@ def test_published_lines_rise(spark, tmp_path):
         for part in sorted(folder.glob("part-*")):
             lines += [r.value.decode() for r in spark.read.parquet(str(part)).collect()]
     assert lines == [f"Count: {n}" for n in range(1, 9)]
+
+
+def late_by_walk(minutes):
+    """The edits behind their partition by more than window and allowance, one message after another."""
+    late, seen = [], None
+    for i, minute in enumerate(minutes):
+        if seen is not None and seen * 60 >= minute * 60 // 5 * 5 + 5 + 5:
+            late.append((f"user{i}", int((seen - minute) * 60_000)))
+        seen = minute if seen is None else max(seen, minute)
+    return late
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_late_rows_of_small_topics_equal_a_walk(spark, tmp_path, count):
+    minutes = [i * 7 % 40 for i in range(count)]
+    source = replayed(spark, made_up_messages(spark, minutes), tmp_path, heartbeat_after=None)
+    paths, late = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output")), str(tmp_path / "late")
+    start_window_counts(source, paths, late=late).awaitTermination()
+    found = sorted((r.user_name, r.lateness_ms) for r in spark.read.parquet(late).collect())
+    assert found == sorted(late_by_walk(minutes))
+    assert sum(r.edits for r in punctual_counts(spark, paths.output).collect()) == count - len(found)
+
+
+def test_streams_accept_an_empty_topic(spark, tmp_path):
+    for table in ("feed_messages", "line_messages"):
+        made_up_messages(spark, []).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for job in (streams.edit_running_total_stream, streams.message_counter_stream, streams.topic_echo_stream, streams.topic_rewind_ledger):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+def test_arrival_stream_equals_a_walk(spark, tiny_dir):
+    edits = feed.edit_fields(spark, tiny_dir).select("partition", "offset", "user_name").toPandas()
+    messages = tables.feed_messages(spark, tiny_dir).select("partition", "offset", "timestamp").distinct().toPandas().sort_values(["partition", "offset"])
+    messages["window_start"] = messages.groupby("partition")["timestamp"].cummax().dt.floor("5s")
+    expected = ordered(edits.merge(messages, on=["partition", "offset"]).groupby(["window_start", "user_name"]).size().rename("edits").reset_index())
+    expected["running_total"] = expected["edits"].cumsum()
+    found = ordered(streams.edit_running_total_arrival_stream(spark, tiny_dir, segments=3).toPandas())
+    assert found[expected.columns].equals(expected)
+
+
+def test_total_goes_on_with_other_state_partitions(spark, tiny_dir, flagship):
+    moved = ordered(streams.edit_total_after_repartition(spark, tiny_dir, stop_batch=2, segments=3).toPandas())
+    assert moved.equals(flagship[moved.columns])
+
+
+def test_merges_and_quarantine_of_the_flagship(spark, tiny_dir, tmp_path, flagship):
+    files = write_topic_replay(tables.feed_messages(spark, tiny_dir), str(tmp_path / "replay"), segments=4)
+    source = read_topic_stream(spark, replay_stream_path(str(tmp_path / "replay")), max_files_per_trigger=files)
+    paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+    start_edit_running_total(source, paths, merge_every=3).awaitTermination()
+
+    def check():
+        rows = ordered(read_committed(spark, paths.output, paths.totals).drop("batch_id").toPandas())
+        assert rows.equals(flagship[rows.columns])
+
+    def interrupt():
+        check()
+        raise KeyboardInterrupt
+
+    check()
+    assert len(merged_pieces(spark, paths.output)) == 1
+    with pytest.raises(KeyboardInterrupt):
+        merge_batches(spark, paths.output, paths.totals, before_listing=interrupt)
+    check()
+    assert merge_batches(spark, paths.output, paths.totals) == merge_batches(spark, paths.output, paths.totals) < 5
+    check()
+    keys = ["partition", "offset"]
+    aside, expected = (df.toPandas().sort_values(keys).reset_index(drop=True) for df in (spark.read.parquet(paths.quarantine), feed.feed_quarantine(spark, tiny_dir)))
+    assert len(expected) and aside[expected.columns].equals(expected)
+
+
+def test_rewound_topic_counts_once(spark, odd_dir):
+    rows = tables.feed_messages(spark, odd_dir).groupBy("topic", "partition", "offset").count().toPandas().sort_values(["partition", "offset"])
+    run = (rows["offset"].diff() != 1) | (rows["partition"].diff() != 0)
+    expected = [(g["partition"].iloc[0], g["offset"].iloc[0], g["offset"].iloc[-1], len(g), 2 * g["count"].sum() - len(g)) for _, g in rows.groupby(run.cumsum())]
+    assert sorted(tuple(r)[1:] for r in streams.topic_rewind_ledger(spark, odd_dir).collect()) == sorted(expected)
