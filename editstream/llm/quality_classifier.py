@@ -122,7 +122,10 @@ def _strength(spread: float, within: float, groups: int, rows: float, squares: f
 
 
 def site_rates(scored: DataFrame) -> tuple[DataFrame, float]:
-    """Shrunken rates per ``host, path`` of ``scored(host, path, p)``, and the global rate."""
+    """Shrunken rates per ``host, path`` of ``scored(host, path, p)``, and the global rate.
+
+    With every rate come the sums and strengths that it is made of.
+    """
     paths = written(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p").alias("bad")), "quality-sites")
     rows, bad = paths.agg(F.sum("n"), F.sum("bad")).first()
     rate = min(max((bad or 0) / max(rows or 0, 1), 1e-6), 1 - 1e-6)
@@ -131,22 +134,37 @@ def site_rates(scored: DataFrame) -> tuple[DataFrame, float]:
         found = sites.agg(F.sum(F.col(n) * (rate_ - center) ** 2), F.count("*"), F.sum(n), F.sum(F.col(n).cast("double") ** 2)).first()
         return _strength(found[0] or 0.0, rate * (1 - rate), found[1], found[2] or 0.0, found[3] or 0.0)
 
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
+    hosts = paths.groupBy(F.col("host").alias("of")).agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     strength = spread(hosts, "host_n", F.col("host_bad") / F.col("host_n"), F.lit(rate))
-    hosts = hosts.select(F.col("host").alias("of"), ((F.col("host_bad") + strength * rate) / (F.col("host_n") + strength)).alias("host_rate"))
-    both = paths.join(hosts, F.col("host").eqNullSafe(F.col("of")))
+    hosts = hosts.withColumn("host_strength", F.lit(strength)).withColumn("host_rate", _shrunken("host_bad", "host_n", strength, F.lit(rate)))
+    both = paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))).drop("of")
     strength = spread(both, "n", F.col("bad") / F.col("n"), F.col("host_rate"))
-    return written(both.select("host", "path", ((F.col("bad") + strength * F.col("host_rate")) / (F.col("n") + strength)).alias("rate")), "quality-rates"), rate
+    return written(both.withColumn("strength", F.lit(strength)).withColumn("rate", _shrunken("bad", "n", strength, F.col("host_rate"))), "quality-rates"), rate
+
+
+def _shrunken(bad: str | Column, n: str | Column, strength: float | Column, prior: Column) -> Column:
+    """A site's rate, moved toward that of the level above."""
+    bad, n = (F.col(c) if isinstance(c, str) else c for c in (bad, n))
+    return (F.greatest(bad, F.lit(0.0)) + strength * prior) / (n + strength)
 
 
 def classify(docs: DataFrame, model: Evidence, host: str = "source", path: str = "lang", text: str = "text", out: str = "log_odds") -> DataFrame:
-    """``docs`` with ``out``: log odds of being unwanted, given the text and its site."""
-    sites, rate = site_rates(docs.select(F.col(host).alias("host"), F.col(path).alias("path"), (1 / (1 + F.exp(-evidence(model, F.col(text))))).alias("p")))
-    names = [fresh_name(docs, c) for c in ("host_", "path_", "rate_")]
-    own, sites = F.col(names[2]), sites.toDF(*names)
-    joined = docs.withColumn(out, evidence(model, F.col(text))).join(
-        sites, F.col(host).eqNullSafe(F.col(names[0])) & F.col(path).eqNullSafe(F.col(names[1])), "left")
-    return joined.withColumn(out, F.col(out) + F.log(own / (1 - own)) - math.log(rate / (1 - rate))).drop(*names)
+    """``docs`` with ``out``: log odds of being unwanted, given the text and the other documents of its site.
+
+    A document's own share is left out of the rates of its path and host, so that its
+    evidence counts once; one that is alone on its site is judged by its text. Texts are
+    scored once, and the scored documents kept in the shared folder.
+    """
+    scored = written(docs.withColumn(out, evidence(model, F.col(text))), "quality-scores")
+    p = 1 / (1 + F.exp(-F.col(out)))
+    sites, rate = site_rates(scored.select(F.col(host).alias("host"), F.col(path).alias("path"), p.alias("p")))
+    site = fresh_name(scored, "site_")
+    sites = sites.select(F.struct("*").alias(site))
+    joined = scored.join(sites, F.col(host).eqNullSafe(F.col(site)["host"]) & F.col(path).eqNullSafe(F.col(site)["path"]), "left")
+    of = F.col(site)
+    others = _shrunken(of["host_bad"] - p, of["host_n"] - 1, of["host_strength"], F.lit(rate))
+    own = F.least(_shrunken(of["bad"] - p, of["n"] - 1, of["strength"], others), F.lit(1 - 1e-9))
+    return joined.withColumn(out, F.col(out) + F.log(own / (1 - own)) - math.log(rate / (1 - rate))).drop(site)
 
 
 def unwanted_labels(labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -28,6 +29,29 @@ def test_sparse_sites_move_toward_their_host(spark):
     assert found["a", "new"] > found["b", "x"] and rate < found["new", "x"] < 1.0
 
 
+def test_documents_are_judged_by_their_neighbours_only(spark):
+    """Made-up texts, scored by their share of capitals alone."""
+    model = Evidence({}, (0.0, 4.0, 0.0, 0.0, 0.0, 0.0), -1.0)
+    texts = ["AA BB cc dd", "AA bb cc", "aa bb", "AA BB CC"]
+    rows = [(i, texts[i % 4], f"h{i % 3}", f"p{i % 2}") for i in range(60)] + [(60, "AA bb cc dd", "alone", "p0"), (61, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = {r.doc_id: r.log_odds for r in classify(docs, model).collect()}
+    assert found[60] == pytest.approx(model.log_odds(b"AA bb cc dd")) and found[61] == pytest.approx(model.log_odds(None))
+
+    chance = {i: 1 / (1 + math.exp(-model.log_odds(t and t.encode()))) for i, t, _, _ in rows}
+    scored = spark.createDataFrame([(h, p, chance[i]) for i, _, h, p in rows], "host string, path string, p double")
+    sites, rate = site_rates(scored)
+    strengths = sites.first()
+    for i, text, host, path in rows:
+        def others(of, prior, strength):
+            held = [chance[j] for j, _, *site in rows if j != i and site[:len(of)] == of]
+            return (sum(held) + strength * prior) / (len(held) + strength)
+
+        own = others([host, path], others([host], rate, strengths.host_strength), strengths.strength)
+        expected = model.log_odds(text and text.encode()) + math.log(own / (1 - own)) - math.log(rate / (1 - rate))
+        assert found[i] == pytest.approx(expected)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None, "x"), (1, "", "s", "en", "x"), (None, "w " * 50_000, "s", None, None)], "doc_id long, text string, source string, lang string, log_odds string")
     labels = spark.createDataFrame([(1, 1, 0), (1, 0, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
