@@ -13,6 +13,10 @@ smaller id. Strings are judged on the texts as given; matches never cross docume
    those new to it are streamed through it: wherever 50 or more bytes match a run of a
    document with a smaller id, the window goes. This finds where repeats begin and end.
 
+A name that very many documents have is crowded: a common string in ever new surroundings.
+Comparing its runs in one task would take the square of their number, so they are cut into
+single windows, each with a name of its own, and equal ones meet wherever there is room.
+
 Runs are handled in batches; what a task keeps between batches are the different runs
 of one name, not their copies. Texts travel compressed.
 
@@ -22,7 +26,9 @@ have no bytes. Rows with one id, repeated or not, never remove each other's byte
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +39,7 @@ from pyspark.sql import functions as F
 from editstream.llm.common import text_key, written
 from editstream.llm.run_index import RunIndex
 
-LENGTH, PART, MOST_WINDOWS = 50, 20, 32
+LENGTH, PART, MOST_WINDOWS, MOST_IDS = 50, 20, 32, 50_000
 
 
 def _slide(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,28 +65,40 @@ def window_names(text: bytes) -> np.ndarray:
 
 
 def named_runs(text: bytes, wanted: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """Position, name and bytes of each run of windows whose name is wanted."""
+    """Position, name and bytes of each run of windows whose name is wanted.
+
+    A crowded name, which is wanted as its complement, gives single windows named by all their bytes.
+    """
     names = window_names(text)
     starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
     ends = np.append(starts[1:], len(names))
-    pick = np.isin(names[starts], wanted)
-    return [(at, int(names[start]), text[at:min(at + MOST_WINDOWS, end) + LENGTH - 1])
+    pick, crowded = np.isin(names[starts], wanted), np.isin(~names[starts], wanted[wanted < 0])
+    single = [at for start, end in zip(starts[crowded].tolist(), ends[crowded].tolist(), strict=True) for at in range(start, end)]
+    windows = [(at, ~(zlib.crc32(text[at:at + LENGTH]) << 16 | int(names[at]) & 0xFFFF), text[at:at + LENGTH]) for at in single]
+    return windows + [(at, int(names[start]), text[at:min(at + MOST_WINDOWS, end) + LENGTH - 1])
             for start, end in zip(starts[pick].tolist(), ends[pick].tolist(), strict=True) for at in range(start, end, MOST_WINDOWS)]
 
 
-def _shared_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose name has several ids, from rows in order of name and id; some come twice."""
-    held = np.empty((2, 0), np.int64)  # the last name with its first id
-    for batch in batches:
-        rows = np.concatenate((held, np.stack([batch["name"].to_numpy(), batch["id"].to_numpy()])), axis=1)
+def _shared_names(batches: Iterator[pa.RecordBatch], most_ids: int) -> Iterator[pa.RecordBatch]:
+    """Rows whose name has several ids, from rows in order of name and id; some come twice.
+
+    Names with more than ``most_ids`` rows are crowded and come as their complement.
+    """
+    held, crowded = np.empty((2, 0), np.int64), None  # the last name's rows, or its first one once it is crowded
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else np.concatenate((held, np.stack([batch["name"].to_numpy(), batch["id"].to_numpy()])), axis=1)
         if not rows.shape[1]:
             continue
         starts = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
-        first = np.repeat(rows[1, starts], np.diff(np.append(starts, rows.shape[1])))
-        later = rows[1] != first
+        sizes = np.diff(np.append(starts, rows.shape[1]))
+        many = (sizes > most_ids) | (rows[0, starts] == crowded)
+        later = rows[1] != np.repeat(rows[1, starts], sizes)
         later[starts] = np.logical_or.reduceat(later, starts)
-        held = rows[:, starts[-1:]]
-        yield pa.RecordBatch.from_arrays([pa.array(rows[1, later]), pa.array(rows[0, later])], ["id", "name"])
+        held, crowded = (rows[:, starts[-1]:][:, :1], rows[0, -1]) if many[-1] else (rows[:, starts[-1]:], None)
+        if batch is not None and not many[-1]:
+            later[starts[-1]:] = False  # more rows of this name may follow
+        names = np.where(np.repeat(many, sizes), ~rows[0], rows[0])
+        yield pa.RecordBatch.from_arrays([pa.array(rows[1, later]), pa.array(names[later])], ["id", "name"])
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +153,11 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long").alias("id"), text_key(F.col(text)).alias("text_key"), _packed(F.col(text)).alias("packed"))
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document id: ``spans``, structs of text key and the byte range to remove."""
+def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", most_ids: int = MOST_IDS) -> DataFrame:
+    """Per document id: ``spans``, structs of text key and the byte range to remove.
+
+    Names of more than ``most_ids`` documents are crowded; the bytes to remove are the same whatever it is.
+    """
     texts = docs.where(F.col(doc_id).isNotNull() & (F.octet_length(text) >= LENGTH)).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     keys = texts.select("id", text_key(F.col("text")).alias("text_key"), F.xxhash64(F.lit("second"), "text").alias("second"), F.octet_length("text").alias("size"))
     keys = written(keys.distinct(), "repeats-keys")
@@ -147,7 +168,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return pa.array([np.unique(window_names(t.as_py())) for t in values.cast(pa.binary())], pa.list_(pa.int64()))
 
     named = texts.select("id", F.explode(F.arrow_udf(names, "array<bigint>").asNondeterministic()("text")).alias("name"))
-    shared = named.repartition("name").sortWithinPartitions("name", "id").mapInArrow(_shared_names, "id bigint, name bigint")
+    shared = named.repartition("name").sortWithinPartitions("name", "id").mapInArrow(lambda batches: _shared_names(batches, most_ids), "id bigint, name bigint")
     wanted = shared.groupBy("id").agg(F.collect_set("name").alias("names"))
     # An id has one text as a rule; where it has more, only an id that is a copy in full is left out.
     whole = copies.groupBy("id").agg(F.countDistinct("text_key").alias("n")).join(keys.groupBy("id").agg(F.countDistinct("text_key").alias("n")), ["id", "n"]).select("id")

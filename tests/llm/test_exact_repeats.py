@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from editstream.llm.exact_repeats import remove_repeats
+from editstream.llm.exact_repeats import _shared_names, named_runs, remove_repeats, repeated_spans, window_names
 from editstream.llm.run_index import RunIndex
 
 
@@ -50,3 +51,28 @@ def test_against_brute_force(spark):
     found = sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(df).collect()), key=repr)
     assert found == brute(rows)
     assert remove_repeats(df.where(F.lit(False))).count() == 0
+
+
+def test_a_crowded_name_is_compared_by_window(spark):
+    """A very common string in ever new surroundings: its runs don't all meet in one task, and no byte is missed."""
+    rng = random.Random(11)
+
+    def letters(count):
+        return "".join(rng.choice("ab") for _ in range(count))
+
+    ends = [letters(30) for _ in range(6)]
+    rows = [(i, " ".join(rng.choice(ends)[rng.randint(0, 9):] + "a string that all texts have" + rng.choice(ends)[:rng.randint(9, 30)] + letters(3) for _ in range(3))) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for most_ids in (1, 5):
+        spans = {r.id: r.spans for r in repeated_spans(df, most_ids=most_ids).collect()}
+        removed = {i: len({at for span in spans.get(i) or () for at in range(span.start, span.end)}) for i, _ in rows}
+        assert removed == {i: gone for i, _, gone, _, _ in brute(rows)}
+
+    pairs = [(1, 5), (2, 5), (2, 6), *((3, i) for i in range(9)), (4, 1), (4, 2)]
+    for size in (1, 2, 4, 20):
+        batches = [pa.record_batch({"name": [n for n, _ in part], "id": [i for _, i in part]}) for part in (pairs[at:at + size] for at in range(0, len(pairs), size))]
+        shared = {(r["name"], r["id"]) for out in _shared_names(iter(batches), 4) for r in out.to_pylist()}
+        assert shared == {(2, 5), (2, 6), *((~3, i) for i in range(9)), (4, 1), (4, 2)}
+    texts = [(letters(30) + "a string that all texts have" + letters(30)).encode() for _ in range(50)]
+    found = [run for text in texts for run in named_runs(text, ~window_names(text))]
+    assert len({name for _, name, _ in found}) == len({window for _, _, window in found}) == sum(len(t) - 49 for t in texts)
