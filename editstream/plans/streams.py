@@ -18,7 +18,7 @@ from pyspark.sql.utils import StreamingQueryException
 from editstream.operators.offset_ranges import read_ranges
 from editstream.operators.structure import classify_lines, parse_feed
 from editstream.plans.delimited import echo_lines
-from editstream.plans.feed import edit_lines
+from editstream.plans.feed import FIELD_COLUMNS, edit_lines
 from editstream.plans.tables import feed_messages, line_messages
 from editstream.session import work_dir
 from editstream.sources.topic import read_topic_stream
@@ -222,22 +222,25 @@ def delimited_running_total_stream(spark: SparkSession, tables_dir: str, segment
     )[1]
 
 
-def _lines(spark: SparkSession, messages: DataFrame, job: str, to_lines, segments: int, once: bool = True) -> DataFrame:
+def _lines(spark: SparkSession, messages: DataFrame, job: str, to_lines, segments: int, **options) -> DataFrame:
     folder = work_dir(spark, job)
     # Lines need no window to close, so the replay ends without a heartbeat.
     files = write_topic_replay(messages, f"{folder}/replay", segments=segments, heartbeat_after=None)
     paths = StreamPaths(f"{folder}/checkpoint", f"{folder}/lines")
-    start_lines(_source(spark, folder, files), paths, to_lines, once=once).awaitTermination()
+    start_lines(_source(spark, folder, files), paths, to_lines, **options).awaitTermination()
     return spark.read.parquet(paths.output).select("partition", "offset", "line")
 
 
 def structured_edit_feed_stream(spark: SparkSession, tables_dir: str, segments: int = 6) -> DataFrame:
     """The structured edit feed run live: each ok edit's line is printed as its message arrives."""
 
-    def to_lines(messages: DataFrame) -> DataFrame:
-        return edit_lines(parse_feed(messages).where(F.col("status") == "ok"))
+    def parse(messages: DataFrame) -> DataFrame:
+        return parse_feed(messages).select("status", "raw", *FIELD_COLUMNS)
+
+    def to_lines(parsed: DataFrame) -> DataFrame:
+        return edit_lines(parsed.where(F.col("status") == "ok"))
 
-    return _lines(spark, feed_messages(spark, tables_dir), "structured-edit-feed-stream", to_lines, segments)
+    return _lines(spark, feed_messages(spark, tables_dir), "structured-edit-feed-stream", to_lines, segments, parse=parse)
 
 
 def topic_echo_stream(spark: SparkSession, tables_dir: str, interpolate: bool = True, segments: int = 6) -> DataFrame:

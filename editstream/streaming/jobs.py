@@ -410,13 +410,16 @@ def start_lines(
     paths: StreamPaths,
     to_lines: Callable[[DataFrame], DataFrame],
     *,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
     console: ConsoleSink | None = None,
     once: bool = True,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start a feed of text lines: each message is turned into its line and printed as it arrives.
 
-    ``to_lines`` gives ``partition, offset, line``. With ``once`` a range that is read
+    ``to_lines`` gives ``partition, offset, line``. It gets the messages, or with ``parse``
+    what that makes of them, kept for the batch: a test on the parsed columns would
+    otherwise parse every message once more. With ``once`` a range that is read
     twice gives each line once, however late it comes again. Lines are kept per batch
     in ``paths.output``.
     """
@@ -425,8 +428,11 @@ def start_lines(
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{paths.output.rstrip('/')}/batch_id={batch_id}"
         messages = batch.persist() if once else batch
-        lines = to_lines(paths.first_reads(messages, batch_id) if once else messages)
+        fresh = paths.first_reads(messages, batch_id) if once else messages
+        rows = parse(fresh).persist() if parse else fresh
+        lines = to_lines(rows)
         lines.write.mode("overwrite").parquet(folder)
+        rows.unpersist()
         messages.unpersist()
         console.write(batch.sparkSession.read.schema(lines.schema).parquet(folder), batch_id)
 

@@ -8,6 +8,7 @@ import time
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from editstream.operators.structure import parse_feed
 from editstream.plans import delimited, feed, streams, tables
@@ -18,6 +19,7 @@ from editstream.streaming.jobs import (
     edit_clock,
     punctual_counts,
     start_edit_running_total,
+    start_lines,
     start_message_counter,
     start_status_counts,
     start_window_counts,
@@ -222,6 +224,24 @@ def test_other_feeds_as_streams_equal_their_batches(spark, tiny_dir):
         assert found.equals(expected[found.columns]), stream.__name__
 
 
+def test_live_lines_parse_each_message_once(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def status(offset):
+        parsed.add(1)
+        return "ok" if offset % 2 else "not_edit"
+
+    def to_lines(rows):
+        return rows.where("status = 'ok'").select("partition", "offset", F.concat("status", F.lit("!")).alias("line"))
+
+    paths = StreamPaths(str(tmp_path / "checkpoint"), str(tmp_path / "lines"))
+    source = replayed(spark, made_up_messages(spark, range(10)), tmp_path, segments=2, heartbeat_after=None)
+    start_lines(source, paths, to_lines, parse=lambda rows: rows.select("partition", "offset", status("offset").alias("status"))).awaitTermination()
+    assert sorted((r.offset, r.line) for r in spark.read.parquet(paths.output).collect()) == [(i, "ok!") for i in range(1, 10, 2)]
+    assert parsed.value == 10
+
+
 def test_edit_time_stream_equals_a_batch_on_that_clock(spark, tiny_dir):
     found = ordered(streams.edit_running_total_edit_time_stream(spark, tiny_dir, segments=3).toPandas())
     edits = parse_feed(tables.feed_messages(spark, tiny_dir)).where("status = 'ok'").withColumn("clock", edit_clock())
