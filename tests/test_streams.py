@@ -224,6 +224,13 @@ def test_other_feeds_as_streams_equal_their_batches(spark, tiny_dir):
         assert found.equals(expected[found.columns]), stream.__name__
 
 
+def test_replay_gives_every_core_files_to_read(spark, tmp_path):
+    messages = spark.range(120_000).selectExpr("'t' topic", "0 partition", "id offset", "timestamp_seconds(id) timestamp", "0 timestamp_type", "binary(null) key", "binary(null) value")
+    files = write_topic_replay(messages, str(tmp_path / "replay"), segments=2, heartbeat_after=None)
+    written = spark.read.parquet(replay_stream_path(str(tmp_path / "replay")))
+    assert files == 2 and len(written.inputFiles()) == 4 and written.count() == 120_000
+
+
 def test_live_lines_parse_each_message_once(spark, tmp_path):
     parsed = spark.sparkContext.accumulator(0)
 
