@@ -52,7 +52,7 @@ def write_topic_replay(
     spark = messages.sparkSession
     cols = [f.name for f in TOPIC_SCHEMA.fields]
     messages = messages.select(*cols)
-    # One row per topic partition: small, and joined back by key.
+    # One row per topic partition: small enough to send to every task, so the messages stay where they are.
     bounds = messages.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
     )
@@ -60,7 +60,7 @@ def write_topic_replay(
         (F.col("offset") - F.col("_lo")).cast("double") * segments / (F.col("_hi") - F.col("_lo") + 1)
     ).cast("int")
     staged_path = f"{folder.rstrip('/')}/_staged-{uuid.uuid4().hex[:8]}"
-    tagged = messages.join(bounds, ["topic", "partition"]).withColumn("_segment", segment)
+    tagged = messages.join(F.broadcast(bounds), ["topic", "partition"]).withColumn("_segment", segment)
     tagged.drop("_lo", "_hi").write.mode("errorifexists").partitionBy("_segment").parquet(staged_path)
     staged = spark.read.schema(StructType([*TOPIC_SCHEMA.fields, StructField("_segment", IntegerType())])).parquet(staged_path)
     stream_path = replay_stream_path(folder)
