@@ -100,8 +100,9 @@ _OPEN = "window_start timestamp, user_name string, first struct<clock: timestamp
 class RunningTotalWriter:
     """``foreachBatch`` body of the flagship: window counts and one running total.
 
-    A batch's new messages are parsed once; malformed ones are set aside, and the edits
-    are added to the windows that are still open. Windows that the clock has passed are
+    A batch is parsed as it is read, and only the parsed columns are kept to find the
+    messages that are new. Malformed ones are set aside, and the edits are added to the
+    windows that are still open. Windows that the clock has passed are
     numbered in ``(window_start, user_name)`` order from the saved total on and delivered.
     The batch's progress is saved last: total, clocks, and where the open windows and the
     offsets read so far are stored. A batch that is run again starts from the same
@@ -146,20 +147,23 @@ class RunningTotalWriter:
         # starts again from zero, as a counter without saved state does.
         return before if self.durable else replace(before, total=self._memory)
 
-    def _clocked(self, messages: DataFrame, before: Progress) -> DataFrame:
-        """Parsed messages with their ``clock`` and the start of its window."""
+    def _parsed(self, messages: DataFrame) -> DataFrame:
+        """Parsed messages with their ``clock``, narrowed to what a batch needs."""
         parsed = self.parse(messages)
+        clock = F.col("timestamp") if self.clock is None or self.on_arrival else self.clock
+        kept = [c for c in ("status", "error_text") if c in parsed.columns]
+        return parsed.select(*MESSAGE_KEY, "timestamp", clock.alias("clock"), "channel", "user_name", *kept)
+
+    def _clocked(self, parsed: DataFrame, before: Progress) -> DataFrame:
+        """Distinct parsed messages with the start of their window; on the arrival clock they get that clock first."""
+        columns = parsed.columns
         if self.on_arrival:
             seen = max_before(parsed, partition=["topic", "partition"], order="offset", value="timestamp", out="_seen")
             saved = [(*source, at) for source, at in before.clocks.items()]
             clocks = small_table(parsed.sparkSession, saved, "topic string, partition int, _saved bigint")  # one row per topic partition
             seen = seen.join(F.broadcast(clocks), ["topic", "partition"], "left")
             parsed = seen.withColumn("clock", F.greatest("timestamp", "_seen", F.timestamp_micros("_saved")))
-        else:
-            parsed = parsed.withColumn("clock", F.col("timestamp") if self.clock is None else self.clock)
-        kept = [c for c in ("status", "error_text") if c in parsed.columns]
-        start = tumbling_start(F.col("clock"), self.seconds)
-        return parsed.select(*MESSAGE_KEY, "timestamp", "clock", "channel", "user_name", *kept, start.alias("window_start"))
+        return parsed.select(*columns, tumbling_start(F.col("clock"), self.seconds).alias("window_start"))
 
     def _closing(self, clocks: dict, before: Progress, heard: bool) -> int:
         """The clock, in microseconds, up to which windows are closed after this batch."""
@@ -175,13 +179,16 @@ class RunningTotalWriter:
     def _deliver(self, closed: DataFrame, carry: int, batch_id: int) -> int:
         """Number closed windows from ``carry`` on, write and publish them; returns the new total."""
         rows = closed.orderBy("window_start", "user_name").withColumn("_part", F.spark_partition_id()).persist()
+        cached = [rows]
         try:
             starts, total = {}, carry
             for part in rows.groupBy("_part").agg(F.sum("edits").alias("edits")).orderBy("_part").collect():  # one row per task
                 starts[part["_part"]], total = total, total + part["edits"]
+            # Kept for the folder, the console and the topic, so that rows are numbered once.
             out = running_sum_in_order(rows, "edits", "_part", starts, "running_total").select(
                 *WINDOW_COLUMNS[:-1], count_line(F.col("running_total")).alias("line")
-            )
+            ).persist()
+            cached.insert(0, out)
             out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
                 f"{self.paths.output.rstrip('/')}/batch_id={batch_id}"
             )
@@ -189,7 +196,8 @@ class RunningTotalWriter:
             if self.topic is not None:
                 self.topic.write(out, batch_id)
         finally:
-            rows.unpersist()
+            for kept in cached:
+                kept.unpersist()
         return total
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -202,7 +210,7 @@ class RunningTotalWriter:
         try:
             self._fail(batch_id, "before_write")
             ranges = f"{self.paths.beside('ranges')}/batch_id={batch_id}"
-            after = self._batch(spark, keep(batch), batch_id, ranges, keep)
+            after = self._batch(spark, keep(self._parsed(batch)), batch_id, ranges, keep)
             self._fail(batch_id, "after_output")
             self.paths.totals.save(spark, batch_id, after)
             self._memory = after.total
@@ -215,10 +223,10 @@ class RunningTotalWriter:
             for rows in cached:
                 rows.unpersist()
 
-    def _batch(self, spark: SparkSession, batch: DataFrame, batch_id: int, ranges: str, keep: Callable[[DataFrame], DataFrame]) -> Progress:
+    def _batch(self, spark: SparkSession, rows: DataFrame, batch_id: int, ranges: str, keep: Callable[[DataFrame], DataFrame]) -> Progress:
         before = self._before(spark, batch_id)
-        n_messages, beat = batch.agg(F.count_if(~is_heartbeat()), F.unix_micros(F.max(F.when(is_heartbeat(), F.col("timestamp"))))).first()
-        messages = batch.where(~is_heartbeat())
+        n_messages, beat = rows.agg(F.count_if(~is_heartbeat()), F.unix_micros(F.max(F.when(is_heartbeat(), F.col("timestamp"))))).first()
+        messages = rows.where(~is_heartbeat())
         heard = n_messages > 0
         clocks, counts = dict(before.clocks), []
         if heard:
@@ -360,9 +368,8 @@ class StatusWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.failure:
             self.failure.check(batch_id, "before_write")
-        messages = batch.where(~is_heartbeat()).persist()
-        parsed = parse_feed(self.paths.first_reads(messages, batch_id))
-        rows = parsed.select("partition", "offset", "timestamp", "status", "error_text").persist()
+        parsed = parse_feed(batch.where(~is_heartbeat())).select(*MESSAGE_KEY, "timestamp", "status", "error_text").persist()
+        rows = self.paths.first_reads(parsed, batch_id)
         try:
             errors = rows.where(F.col("status").isin(*ERROR_STATUSES))
             errors.select("partition", "offset", "timestamp", "status", F.col("error_text").alias("text")).write.mode(
@@ -374,8 +381,7 @@ class StatusWriter:
                 f"{self.paths.output.rstrip('/')}/batch_id={batch_id}"
             )
         finally:
-            rows.unpersist()
-            messages.unpersist()
+            parsed.unpersist()
 
 
 def start_status_counts(
@@ -463,9 +469,8 @@ class PunctualCountsWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, source, seconds = batch.sparkSession, ["topic", "partition"], 5
         clocks = f"{self.paths.checkpoint.rstrip('/')}/_clocks"
-        messages = batch.where(~is_heartbeat()).persist()
-        parsed = parse_feed(self.paths.first_reads(messages, batch_id))
-        rows = parsed.select(*MESSAGE_KEY, "timestamp", "status", "user_name", "channel").persist()
+        parsed = parse_feed(batch.where(~is_heartbeat())).select(*MESSAGE_KEY, "timestamp", "status", "user_name", "channel").persist()
+        rows = self.paths.first_reads(parsed, batch_id).persist()
         try:
             latest = rows.groupBy(*source).agg(F.max("timestamp").alias("latest"))
             seen = max_before(rows, partition=source, order="offset", value="timestamp", out="seen")
@@ -490,7 +495,7 @@ class PunctualCountsWriter:
             latest.write.mode("overwrite").parquet(f"{clocks}/batch_id={batch_id}")
         finally:
             rows.unpersist()
-            messages.unpersist()
+            parsed.unpersist()
 
 
 def start_window_counts(

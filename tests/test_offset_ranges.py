@@ -38,3 +38,11 @@ def test_long_ranges_stay_one_row(spark):
     marked = mark_repeats(messages, ranges)
     assert {r.offset: r.seen for r in marked.collect()} == {5: True, 9_999_999: True, 10_000_001: False, 10_000_003: False}
     assert sorted(tuple(r)[2:] for r in extend_ranges(ranges, marked).collect()) == [(0, 10_000_001, 2), (10_000_003, 10_000_003, 0)]
+
+
+def test_first_reads_do_not_mark_the_messages_again(spark, tmp_path):
+    messages = spark.createDataFrame([("t", 0, o) for o in (1, 2, 2, 3)], "topic string, partition int, offset bigint")
+    fresh = take_first_reads(messages, None, str(tmp_path / "ranges"))
+    assert sorted(r.offset for r in fresh.collect()) == [1, 2, 3]
+    # Marking takes a window over the offsets of a chunk.
+    assert "Window" not in fresh._jdf.queryExecution().executedPlan().toString()
