@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ REVERSED_LINE = (
     r"^(?>(.*?)\s\)(\d*.)(\+?)\(\s\*\s)(?>(.*?)\s\*\s)(?>(.*?)\s)(?>(.*?)\s\]\])(.*)\[\[.*$"
 )
 _REVERSED_GROUPS = _SEP + _SEP.join(f"${i}" for i in range(1, 8))
-_LINE_BREAK = r"[\n\r\u0085\u2028\u2029]"
+_LINE_BREAKS = "\n\r\u0085\u2028\u2029"
 
 
 def _by_group(raw: Column) -> Column:
@@ -53,24 +55,36 @@ def edit_line_groups(raw: Column) -> Column:
     return F.when(raw.contains(_SEP), _by_group(raw)).otherwise(one_pass)
 
 
-def with_edit_line_groups(df: DataFrame, raw: str = "raw", out: str = "_g") -> DataFrame:
-    """Add ``out``: the six groups of the edit line in ``raw`` (null when not an edit).
+def match_edit_line(df: DataFrame, raw: str = "raw") -> tuple[DataFrame, Column, list[Column]]:
+    """``df`` with two helper columns, whether ``raw`` is an edit line, and the line's six groups.
 
     Lines are matched from right to left (see :data:`REVERSED_LINE`); the few with
     line breaks, which end a group, take the search from the left instead. Each step
-    is its own projection, so every regex runs once.
+    is its own projection, so every regex runs once. A group is turned round again only
+    where it is used: select the ones a job needs, then drop ``_back`` and ``_searched``.
     """
     col = F.col(raw)
-    plain = ~(col.contains(_SEP) | col.rlike(_LINE_BREAK))
-    step = df.select("*", F.when(plain, F.regexp_replace(F.reverse(col), REVERSED_LINE, _REVERSED_GROUPS)).alias("_rep"))
-    # Reversed as a whole, the groups read forward again, the title first.
-    step = step.select("*", F.when(F.col("_rep").startswith(_SEP), F.split(F.reverse("_rep"), _SEP, -1)).alias("_parts"))
-    p = F.col("_parts")
+    # One search per character is much cheaper than a regex with all of them.
+    odd = reduce(Column.__or__, [col.contains(c) for c in _SEP + _LINE_BREAKS])
+    step = df.select("*", F.when(~odd, F.regexp_replace(F.reverse(col), REVERSED_LINE, _REVERSED_GROUPS)).alias("_rep"))
+    step = step.select(
+        *df.columns,
+        F.when(F.col("_rep").startswith(_SEP), F.split("_rep", _SEP, -1)).alias("_back"),
+        F.when(F.col("_rep").isNull() & col.isNotNull(), edit_line_groups(col)).alias("_searched"),
+    )
+    summary, size, plus, user, url, flags, title = (F.col("_back")[i] for i in range(1, 8))
+    size = F.reverse(size)
     # The plus before a size isn't part of it, unless it is all there is.
-    size = F.when((p[4] == "") & p[5].startswith("+") & (F.length(p[5]) > 1), F.substring(p[5], 2, 1 << 30)).otherwise(p[5])
-    fast = F.when(p.isNotNull(), F.array(p[0], p[1], p[2], p[3], size, p[6]))
-    groups = F.when(F.col("_rep").isNull() & col.isNotNull(), edit_line_groups(col)).otherwise(fast)
-    return step.select("*", groups.alias(out)).drop("_rep", "_parts")
+    size = F.when((plus == "") & size.startswith("+") & (F.length(size) > 1), F.substring(size, 2, 1 << 30)).otherwise(size)
+    matched = [F.reverse(title), F.reverse(flags), F.reverse(url), F.reverse(user), size, F.reverse(summary)]
+    is_edit = F.col("_back").isNotNull() | F.col("_searched").isNotNull()
+    return step, is_edit, [F.coalesce(F.col("_searched")[i], group) for i, group in enumerate(matched)]
+
+
+def with_edit_line_groups(df: DataFrame, raw: str = "raw", out: str = "_g") -> DataFrame:
+    """Add ``out``: the six groups of the edit line in ``raw`` (null when not an edit)."""
+    step, is_edit, groups = match_edit_line(df, raw)
+    return step.select(*df.columns, F.when(is_edit, F.array(*groups)).alias(out))
 
 
 def size_value(size_text: Column) -> Column:

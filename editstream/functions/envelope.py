@@ -50,9 +50,11 @@ def is_json_object(text: Column, envelope: Column) -> Column:
     ``{`` and end with ``}`` once JSON white space is stripped. Wrapped in
     brackets it must be an array of exactly one element, and as the value of a
     key it must leave an object of exactly that key: nothing may follow the
-    object, be it a second one, a closing bracket or both.
+    object, be it a second one, a closing bracket or both. Where the only closing
+    brace is the last character, the object ends there and needs neither test.
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    ends_last = F.instr(trimmed, "}") == F.length(trimmed)
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     alone = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
     return (
@@ -61,6 +63,5 @@ def is_json_object(text: Column, envelope: Column) -> Column:
         & envelope[CORRUPT_FIELD].isNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
-        & F.coalesce(single, F.lit(False))
-        & F.coalesce(alone, F.lit(False))
+        & (ends_last | (F.coalesce(single, F.lit(False)) & F.coalesce(alone, F.lit(False))))
     )

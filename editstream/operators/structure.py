@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editstream.functions.edit_line import size_value, with_edit_line_groups
+from editstream.functions.edit_line import match_edit_line, size_value
 from editstream.functions.envelope import (
     ERROR_STATUSES,
     STATUSES,
@@ -52,23 +52,20 @@ def parse_feed(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
         parse_envelope(F.col("_text")).alias("_j"),
         F.json_object_keys("_text").alias("_keys"),
     )
-    is_object = is_json_object(F.col("_text"), F.col("_j"))
+    step = step.select("*", is_json_object(F.col("_text"), F.col("_j")).alias("_obj"))
+    is_object = F.col("_obj")
     known = F.array(*[F.lit(k) for k in KNOWN_ENVELOPE_KEYS])
     step = step.select(
         *carried,
-        is_object.alias("_obj"),
+        "_obj",
         F.when(is_object, F.array_except("_keys", known)).alias("unknown_keys"),
         *[F.when(is_object, F.col(f"_j.{n}")).alias(n) for n in ("channel", "raw", "source")],
         F.when(is_object, F.coalesce(F.col("_j.time").try_cast("bigint"), F.lit(0).cast("bigint"))).alias(
             "time_ms"
         ),
     )
-    step = with_edit_line_groups(step, "raw", "_g")
-    step = step.select(
-        "*",
-        F.col("_g").isNotNull().alias("_edit"),
-        *[F.col("_g")[i].alias(name) for i, name in enumerate(_GROUP_NAMES)],
-    )
+    step, is_edit, groups = match_edit_line(step, "raw")
+    step = step.select("*", is_edit.alias("_edit"), *[group.alias(name) for group, name in zip(groups, _GROUP_NAMES)])
     step = step.select("*", size_value(F.col("_size")).alias("diff_bytes"))
     status = (
         F.when(~F.col("_obj"), "bad_json")
