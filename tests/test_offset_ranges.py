@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from editstream.operators import offset_ranges
 from editstream.operators.offset_ranges import RANGES, extend_ranges, mark_repeats, next_offsets, take_first_reads
 
 
@@ -46,3 +47,25 @@ def test_first_reads_do_not_mark_the_messages_again(spark, tmp_path):
     assert sorted(r.offset for r in fresh.collect()) == [1, 2, 3]
     # Marking takes a window over the offsets of a chunk.
     assert "Window" not in fresh._jdf.queryExecution().executedPlan().toString()
+
+
+def test_single_offsets_are_compared_only_where_a_message_came_three_times(spark, tmp_path, monkeypatch):
+    compared = []
+    monkeypatch.setattr(offset_ranges, "mark_repeats", lambda rows, ranges: compared.append(rows.count()) or mark_repeats(rows, ranges))
+    columns = "topic string, partition int, offset bigint"
+    once = [("t", 0, o) for o in range(1_000) if o != 130]
+    for name, extra, expected in (("twice", [5, 63, 64], []), ("thrice", [5, 5, 700], [66])):
+        compared.clear()
+        messages = spark.createDataFrame(once + [("t", 0, o) for o in extra], columns)
+        fresh = take_first_reads(messages, None, str(tmp_path / name))
+        assert sorted(r.offset for r in fresh.collect()) == [o for _, _, o in once]
+        assert compared == expected
+        ranges = sorted(tuple(r)[2:] for r in spark.read.schema(RANGES).parquet(str(tmp_path / name)).collect())
+        assert ranges == [(0, 129, sum(o < 130 for o in extra)), (131, 999, sum(o > 130 for o in extra))]
+
+
+def test_blocks_with_one_gap_at_either_end(spark, tmp_path):
+    messages = spark.createDataFrame([("t", 0, o) for o in range(512) if o not in (192, 319)], "topic string, partition int, offset bigint")
+    take_first_reads(messages, None, str(tmp_path / "ranges"))
+    ranges = sorted(tuple(r)[2:] for r in spark.read.schema(RANGES).parquet(str(tmp_path / "ranges")).collect())
+    assert ranges == [(0, 191, 0), (193, 318, 0), (320, 511, 0)]
