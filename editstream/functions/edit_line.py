@@ -35,10 +35,10 @@ _LINE_BREAKS = "\n\r\u0085\u2028\u2029"
 
 
 def _by_group(raw: Column) -> Column:
-    return F.when(
-        raw.rlike(EDIT_LINE_PATTERN),
-        F.array(*[F.regexp_extract(raw, EDIT_LINE_PATTERN, i) for i in range(1, 7)]),
-    )
+    # One expression for all groups: written out six times, the code that Spark generates for
+    # a whole parse grows beyond the size that the JVM compiles, and every row is interpreted.
+    groups = F.transform(F.sequence(F.lit(1), F.lit(6)), lambda i: F.call_function("regexp_extract", raw, F.lit(EDIT_LINE_PATTERN), i))
+    return F.when(raw.rlike(EDIT_LINE_PATTERN), groups)
 
 
 def edit_line_groups(raw: Column) -> Column:

@@ -51,17 +51,17 @@ def is_json_object(text: Column, envelope: Column) -> Column:
     brackets it must be an array of exactly one element, and as the value of a
     key it must leave an object of exactly that key: nothing may follow the
     object, be it a second one, a closing bracket or both. Where the only closing
-    brace is the last character, the object ends there and needs neither test.
+    brace is the last character, the object ends there and needs neither test; most
+    texts are like that without white space around them, and aren't trimmed either.
     """
+    plain = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     ends_last = F.instr(trimmed, "}") == F.length(trimmed)
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     alone = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
-    return (
-        text.isNotNull()
-        & envelope.isNotNull()
-        & envelope[CORRUPT_FIELD].isNull()
-        & trimmed.startswith("{")
+    whole = (
+        trimmed.startswith("{")
         & trimmed.endswith("}")
         & (ends_last | (F.coalesce(single, F.lit(False)) & F.coalesce(alone, F.lit(False))))
     )
+    return text.isNotNull() & envelope.isNotNull() & envelope[CORRUPT_FIELD].isNull() & F.when(plain, True).otherwise(whole)

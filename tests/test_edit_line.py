@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from editstream.functions.edit_line import EDIT_LINE_PATTERN, edit_line_groups, with_edit_line_groups
 from editstream.functions.envelope import parse_envelope
 from editstream.functions.text import decode_utf8
+from editstream.operators.structure import parse_feed
 from editstream.plans.tables import feed_messages
+from editstream.sources.topic import TOPIC_SCHEMA
 
 # Hand-made lines: a second edit after a line break, the separator character,
 # tabs, a carriage return, summaries that look like edit lines or end in a
@@ -69,3 +72,11 @@ def test_brackets_in_long_summaries_cost_little(spark):
 
     seconds("")
     assert seconds("(see [[talk]] * x)") < 5 * seconds("") + 1
+
+
+def test_generated_code_of_a_parse_is_small_enough_to_compile(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes for ever."""
+    messages = spark.createDataFrame([], TOPIC_SCHEMA)
+    parse_feed(messages).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
