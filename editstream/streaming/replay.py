@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from editstream.session import small_table
 from editstream.sources.topic import TOPIC_SCHEMA
 
 HEARTBEAT_PARTITION = -1
@@ -45,7 +46,8 @@ def write_topic_replay(
 
     Returns the number of files per segment, which is the ``maxFilesPerTrigger`` that
     replays exactly one segment per micro-batch: every segment has that many files, all
-    with rows. A segment without rows is left out, and a topic without messages gives
+    with rows. Where there are more files than cores, each core gets the same number, so
+    that none is left to read the rest of a segment alone. A segment without rows is left out, and a topic without messages gives
     one empty file. With ``heartbeat_after`` set to the lateness allowance of the stream,
     a heartbeat timestamped an hour beyond it is written last, so every window closes.
     """
@@ -53,15 +55,17 @@ def write_topic_replay(
     cols = [f.name for f in TOPIC_SCHEMA.fields]
     messages = messages.select(*cols)
     # One row per topic partition: small enough to send to every task, so the messages stay where they are.
-    bounds = messages.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
-    )
+    sources = messages.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset"), F.unix_micros(F.max("timestamp"))).collect()
+    bounds = small_table(spark, [tuple(r) for r in sources], "topic string, partition int, _lo bigint, _hi bigint, _latest bigint")
     segment = F.floor(
         (F.col("offset") - F.col("_lo")).cast("double") * segments / (F.col("_hi") - F.col("_lo") + 1)
     ).cast("int")
     staged_path = f"{folder.rstrip('/')}/_staged-{uuid.uuid4().hex[:8]}"
     tagged = messages.join(F.broadcast(bounds), ["topic", "partition"]).withColumn("_segment", segment)
-    tagged.drop("_lo", "_hi").write.mode("errorifexists").partitionBy("_segment").parquet(staged_path)
+    # Small files, as a topic captured in order has each segment in few tasks, and many are to read it again.
+    tagged.drop("_lo", "_hi", "_latest").write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).partitionBy(
+        "_segment"
+    ).parquet(staged_path)
     staged = spark.read.schema(StructType([*TOPIC_SCHEMA.fields, StructField("_segment", IntegerType())])).parquet(staged_path)
     stream_path = replay_stream_path(folder)
     sizes = {r["_segment"]: r["count"] for r in staged.groupBy("_segment").count().collect()}  # one row per segment
@@ -70,12 +74,14 @@ def write_topic_replay(
         return 1
     # Rows are dealt round robin, so with this many rows a file none stays empty.
     files = max(1, min(sizes.values()) // rows_per_file)
+    cores = spark.sparkContext.defaultParallelism
+    files -= files % cores if files > cores else 0
     for k in sorted(sizes):
         # Segments are written in order, so their files' modification times rise.
         part = staged.where(F.col("_segment") == k).select(*cols)
         (part.repartition(files) if files > 1 else part.coalesce(1)).write.mode("append").parquet(stream_path)
     if heartbeat_after is not None:
-        last = messages.agg(F.max("timestamp").alias("t"), F.first("topic", ignorenulls=True).alias("topic"))
+        last = bounds.agg(F.timestamp_micros(F.max("_latest")).alias("t"), F.first("topic", ignorenulls=True).alias("topic"))
         beat = last.select(
             F.col("topic"),
             F.lit(HEARTBEAT_PARTITION).alias("partition"),

@@ -167,6 +167,16 @@ def made_up_messages(spark, minutes):
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
 
 
+def test_replay_gives_each_core_as_many_files_and_keeps_every_message(spark, tmp_path):
+    messages = made_up_messages(spark, [i / 60 for i in range(600)])
+    cores = spark.sparkContext.defaultParallelism
+    files = write_topic_replay(messages, str(tmp_path), segments=2, heartbeat_after=None, rows_per_file=300 // (2 * cores + 1))
+    assert files > cores and files % cores == 0
+    written = spark.read.parquet(replay_stream_path(str(tmp_path)))
+    assert len(written.inputFiles()) == 2 * files
+    assert written.exceptAll(messages.select(written.columns)).isEmpty() and written.count() == 600
+
+
 def replayed(spark, messages, tmp_path, **options):
     files = write_topic_replay(messages, str(tmp_path / "replay"), **options)
     return read_topic_stream(spark, replay_stream_path(str(tmp_path / "replay")), max_files_per_trigger=files)
